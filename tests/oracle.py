@@ -26,7 +26,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -73,7 +73,8 @@ def rows_of_spark(df, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v).__name__), str(v)) for v in row)
+    return tuple((v is None, str(type(v).__name__), str(round(v, 6) if isinstance(v, float) else v))
+                 for v in row)
 
 
 def assert_same_rows(spark_df, sql: str, sf_dir: str, columns: list[str] | None = None,
