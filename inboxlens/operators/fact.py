@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from inboxlens.config import DEFAULT_AS_OF, as_date
 from inboxlens.functions.times import hour_boundaries_between, utc_date, utc_instant
 from inboxlens.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
-from inboxlens.sources.extracts import EmailExtracts, event_time
+from inboxlens.sources.extracts import EVENT_TIME_SQL, EmailExtracts, event_time
 
 JOIN_KEYS = ["subscriberid", "sendid"]
 ROLLUP_KEYS = ["subscriberkey", "subscriberid", "sendid"]
@@ -138,17 +138,6 @@ def time_to_first_open(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _parse_sql(col: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match(trim({col}), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?') "
-        f"THEN try_cast(trim({col}) AS TIMESTAMP) "
-        f"WHEN regexp_full_match(trim({col}), '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} (AM|PM)') "
-        f"THEN try_strptime(trim({col}), '%m/%d/%Y %I:%M:%S %p') END"
-    )
-
-
-EVENT_TIME_SQL = _parse_sql("eventdate")
-
 SEND_BASE_CTES = f"""
 sends_parsed AS (
   SELECT subscriberkey, subscriberid, sendid, {EVENT_TIME_SQL} AS send_time FROM email_sends

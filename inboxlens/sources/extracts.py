@@ -219,3 +219,46 @@ def purchase_load_report(purchases: DataFrame) -> DataFrame:
         repeated_ids.select(
             *[F.lit(None).cast("long").alias(c) for c in whole.columns], "repeated_txn_ids"))
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over views named after the extract tables.
+# ---------------------------------------------------------------------------
+
+
+def _parse_sql(col: str) -> str:
+    """DuckDB statement of :func:`inboxlens.functions.times.parse_event_time`."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({col}), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?') "
+        f"THEN try_cast(trim({col}) AS TIMESTAMP) "
+        f"WHEN regexp_full_match(trim({col}), '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} (AM|PM)') "
+        f"THEN try_strptime(trim({col}), '%m/%d/%Y %I:%M:%S %p') END"
+    )
+
+
+EVENT_TIME_SQL = _parse_sql("eventdate")
+
+LOAD_EMAIL_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT '{t}' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE ({EVENT_TIME_SQL}) IS NOT NULL) AS rows_parsed,
+       count(*) FILTER (WHERE ({EVENT_TIME_SQL}) IS NULL) AS rows_rejected,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_repeated
+FROM {t}""" for t in EVENT_TABLES]
+    + [f"""SELECT '{SEND_JOBS}', count(*), count(*), 0,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {SEND_JOBS}))
+FROM {SEND_JOBS}"""])
+
+EVENT_TIME_REJECTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, subscriberkey, subscriberid, sendid, eventdate
+FROM {t} WHERE ({EVENT_TIME_SQL}) IS NULL""" for t in EVENT_TABLES)
+
+LOAD_PURCHASES_SQL = """
+SELECT count(*) AS rows_read,
+       count(*) FILTER (WHERE member_id IS NULL) AS null_member,
+       count(*) FILTER (WHERE checkdate IS NULL) AS null_date,
+       count(*) FILTER (WHERE netsalesamount IS NULL) AS null_amount,
+       count(*) FILTER (WHERE netsalesamount < 0) AS returns,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM purchases)) AS rows_repeated,
+       (SELECT count(*) FROM (SELECT txn_id FROM purchases WHERE txn_id IS NOT NULL
+                              GROUP BY txn_id HAVING count(*) > 1)) AS repeated_txn_ids
+FROM purchases"""
