@@ -27,7 +27,7 @@ from inboxlens.config import DEFAULT_AS_OF, WINDOWS
 from inboxlens.functions.times import date_lit, days_between, in_lookback, utc_date
 from inboxlens.operators.campaigns import CAMPAIGN_SUMMARY_CTES
 from inboxlens.operators.fact import FACT_COLUMNS
-from inboxlens.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
+from inboxlens.operators.sizing import DEFAULT_BROADCAST_BYTES, payload_bytes, salted_left_join
 
 
 def last_unsubscribe_dates(fact: DataFrame) -> DataFrame:
@@ -38,10 +38,18 @@ def last_unsubscribe_dates(fact: DataFrame) -> DataFrame:
 
 
 def _with_last_unsubscribe(fact: DataFrame, broadcast_bytes: int) -> DataFrame:
-    # Equi-join on subscriberkey: a NULL key never matches, so those rows keep
-    # no unsubscribe date and all stay.
-    return fact.join(broadcast_if_small(last_unsubscribe_dates(fact), broadcast_bytes),
-                     "subscriberkey", "left")
+    """Attach each row's latest unsubscribe date of its key.
+
+    The per-key dates are measured first: within ``broadcast_bytes`` they are
+    broadcast and the fact is not shuffled at all; beyond it the join is salted
+    on sendid, so a hot key still spreads over many tasks. Equi-joins never
+    match a NULL key, so those rows keep no date and all stay. Pass a stored or
+    checkpointed fact: it is read twice (dates, then rows).
+    """
+    dates = last_unsubscribe_dates(fact)
+    if payload_bytes(dates) <= broadcast_bytes:
+        return fact.join(F.broadcast(dates), "subscriberkey", "left")
+    return salted_left_join(fact, dates, "subscriberkey", "sendid")
 
 
 def _kept() -> F.Column:

@@ -34,7 +34,7 @@ from inboxlens.operators import subscribers as S
 from inboxlens.operators import tiers as T
 from inboxlens.operators import value as V
 from inboxlens.sources import extracts as X
-from inboxlens.sources.store import materialize
+from inboxlens.sources.store import cut_lineage, materialize
 
 T1, T2 = DEFAULT_TIER_THRESHOLDS
 
@@ -164,12 +164,17 @@ def run_campaign_reach_approx(spark: SparkSession, base_dir: str, as_of=DEFAULT_
 
 # -- subscribers and tiers ----------------------------------------------------
 
+def _stored_fact(spark, base_dir, as_of):
+    """The fact with its lineage cut: the subscriber operators read it twice."""
+    return cut_lineage(_fact(spark, base_dir, as_of))
+
+
 def run_unsubscribe_exclusion(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return S.unsubscribe_exclusion(_fact(spark, base_dir, as_of))
+    return S.unsubscribe_exclusion(_stored_fact(spark, base_dir, as_of))
 
 
 def _activity(spark, base_dir, as_of):
-    return S.subscriber_activity(_fact(spark, base_dir, as_of), as_of)
+    return S.subscriber_activity(_stored_fact(spark, base_dir, as_of), as_of)
 
 
 def run_windowed_engagement(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,

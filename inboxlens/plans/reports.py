@@ -28,7 +28,7 @@ from inboxlens.operators import tiers as T
 from inboxlens.operators import value as V
 from inboxlens.plans.jobs import CURVE_DEFAULT_THRESHOLDS, PURCHASE_COLUMNS
 from inboxlens.sources import extracts as X
-from inboxlens.sources.store import materialize
+from inboxlens.sources.store import cut_lineage, materialize
 
 T1, T2 = DEFAULT_TIER_THRESHOLDS
 _MANIFEST_SCHEMA = "table_name string, rows bigint"
@@ -111,7 +111,7 @@ def email_ltv_segments(extracts: X.EmailExtracts, purchases: DataFrame, as_of=DE
     with two keys in different email segments counts once in each. Members
     without purchases have recency segment NULL and zero sales.
     """
-    fact = FA.engagement_fact(extracts, as_of)
+    fact = cut_lineage(FA.engagement_fact(extracts, as_of))
     activity = S.subscriber_activity(fact, as_of)
     profile = LC.subscriber_profile(activity, t1, t2, fix_never_opened).where(F.col("subscriberkey").isNotNull())
     key_to_id = fact.select("subscriberkey", "subscriberid").where(F.col("subscriberkey").isNotNull()).distinct()
