@@ -2,8 +2,8 @@
 
 Plan shape (per as-of date):
 
-* each event table is filtered to parsed times at or before as-of 00:00 UTC and
-  rolled up on its natural key with map-side partial aggregation, so a hot
+* each event table is rolled up on its natural key over parsed times at or
+  before as-of 00:00 UTC, with map-side partial aggregation, so a hot
   subscriber or send collapses before the shuffle;
 * the send base joins the send jobs through a size-checked broadcast;
 * the four roll-ups join the send base on (subscriberid, sendid). All four joins
@@ -53,47 +53,58 @@ def send_base(sends: DataFrame, send_jobs: DataFrame, as_of=DEFAULT_AS_OF,
     )
 
 
-def _events_until(events: DataFrame, as_of, *extra: str) -> DataFrame:
-    """Event rows whose parsed time is at or before as_of 00:00 UTC."""
-    t = event_time(events).alias("_t")
-    return events.select(*ROLLUP_KEYS, *extra, t).where(F.col("_t") <= utc_instant(as_of))
+def _timed_events(events: DataFrame, *extra: str) -> DataFrame:
+    """Event rows with their parsed time ``_t`` (NULL when it does not parse)."""
+    return events.select(*ROLLUP_KEYS, *extra, event_time(events).alias("_t"))
+
+
+def _until(as_of) -> F.Column:
+    # Events count at or before as_of 00:00 UTC. The condition is folded into the
+    # aggregates (and empty groups dropped after them) rather than filtered first:
+    # a filter on the parsed time makes Spark parse every row twice, once for the
+    # filter and once for the projection.
+    return F.col("_t") <= utc_instant(as_of)
+
+
+def _rollup(events: DataFrame, as_of, keys: list[str], aggs) -> DataFrame:
+    inside = _until(as_of)
+    out = events.groupBy(*keys).agg(F.count_if(inside).alias("_n"), *[a(inside) for a in aggs])
+    return out.where(F.col("_n") > 0)
 
 
 def open_rollup(opens: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per (subscriberkey, subscriberid, sendid): open count, first and last open."""
-    return _events_until(opens, as_of).groupBy(*ROLLUP_KEYS).agg(
-        F.count(F.lit(1)).alias("total_opens"),
-        F.min("_t").alias("first_open_time"),
-        F.max("_t").alias("last_open_time"),
-    )
+    return _rollup(_timed_events(opens), as_of, ROLLUP_KEYS, [
+        lambda c: F.min(F.when(c, F.col("_t"))).alias("first_open_time"),
+        lambda c: F.max(F.when(c, F.col("_t"))).alias("last_open_time"),
+    ]).select(*ROLLUP_KEYS, F.col("_n").alias("total_opens"), "first_open_time", "last_open_time")
 
 
 def click_rollup(clicks: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per (subscriberkey, subscriberid, sendid): click count, first and last click."""
-    return _events_until(clicks, as_of).groupBy(*ROLLUP_KEYS).agg(
-        F.count(F.lit(1)).alias("total_clicks"),
-        F.min("_t").alias("first_click_time"),
-        F.max("_t").alias("last_click_time"),
-    )
+    return _rollup(_timed_events(clicks), as_of, ROLLUP_KEYS, [
+        lambda c: F.min(F.when(c, F.col("_t"))).alias("first_click_time"),
+        lambda c: F.max(F.when(c, F.col("_t"))).alias("last_click_time"),
+    ]).select(*ROLLUP_KEYS, F.col("_n").alias("total_clicks"), "first_click_time", "last_click_time")
 
 
 def bounce_rollup(bounces: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per (subscriberkey, subscriberid, sendid, bouncecategory): first bounce and the
     greatest non-null reason (code-point order)."""
-    reason = ["bouncereason"] if "bouncereason" in bounces.columns else []
-    rows = _events_until(bounces, as_of, "bouncecategory", *reason)
-    if not reason:
-        rows = rows.withColumn("bouncereason", F.lit(None).cast("string"))
-    return rows.groupBy(*ROLLUP_KEYS, "bouncecategory").agg(
-        F.min("_t").alias("bounce_time"),
-        F.max("bouncereason").alias("bouncereason"),
-    )
+    if "bouncereason" not in bounces.columns:
+        bounces = bounces.withColumn("bouncereason", F.lit(None).cast("string"))
+    keys = ROLLUP_KEYS + ["bouncecategory"]
+    return _rollup(_timed_events(bounces, "bouncecategory", "bouncereason"), as_of, keys, [
+        lambda c: F.min(F.when(c, F.col("_t"))).alias("bounce_time"),
+        lambda c: F.max(F.when(c, F.col("bouncereason"))).alias("bouncereason"),
+    ]).select(*keys, "bounce_time", "bouncereason")
 
 
 def unsubscribe_rollup(unsubscribes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per (subscriberkey, subscriberid, sendid): first unsubscribe time."""
-    return _events_until(unsubscribes, as_of).groupBy(*ROLLUP_KEYS).agg(
-        F.min("_t").alias("unsubscribed_time"))
+    return _rollup(_timed_events(unsubscribes), as_of, ROLLUP_KEYS, [
+        lambda c: F.min(F.when(c, F.col("_t"))).alias("unsubscribed_time"),
+    ]).select(*ROLLUP_KEYS, "unsubscribed_time")
 
 
 def engagement_fact(extracts: EmailExtracts, as_of=DEFAULT_AS_OF,
