@@ -142,6 +142,43 @@ def time_to_first_open(fact: DataFrame) -> DataFrame:
     )
 
 
+# Bands of hours from send to first open: (order, label, lowest hour, highest hour).
+OPEN_DELAY_BANDS = (
+    (1, "before send", None, -1),
+    (2, "same hour", 0, 0),
+    (3, "1 hour", 1, 1),
+    (4, "2-3 hours", 2, 3),
+    (5, "4-23 hours", 4, 23),
+    (6, "1-2 days", 24, 71),
+    (7, "3 days or more", 72, None),
+)
+
+
+def time_to_first_open_hist(fact: DataFrame) -> DataFrame:
+    """Opened sends and distinct subscribers per band of hours to first open.
+
+    Two aggregation levels (per band and subscriber, then per band) so the
+    distinct count merges map-side; the bands are a fixed list of seven.
+    """
+    hours = hour_boundaries_between("send_time", "first_open_time")
+    band = None
+    order = None
+    for pos, label, lo, hi in OPEN_DELAY_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (hours >= lo)
+        if hi is not None:
+            cond = cond & (hours <= hi)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+        order = F.when(cond, pos) if order is None else order.when(cond, pos)
+    opened = fact.where(F.col("first_open_time").isNotNull()).select(
+        order.cast("int").alias("band_order"), band.alias("band"), "subscriberkey")
+    per_key = opened.groupBy("band_order", "band", "subscriberkey").agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.groupBy("band_order", "band").agg(
+        F.sum("_n").cast("long").alias("opened_sends"),
+        F.count("subscriberkey").alias("subscribers"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the operators above, over views named after the
 # extract tables, with the default as-of date. Used by the tests as an
@@ -226,3 +263,21 @@ TIME_TO_FIRST_OPEN_SQL = "WITH " + ENGAGEMENT_FACT_CTES + """
 SELECT sendid, subscriberkey, subscriberid, send_time, first_open_time,
        date_diff('hour', send_time, first_open_time) AS hours
 FROM engagement_fact WHERE first_open_time IS NOT NULL"""
+
+TIME_TO_FIRST_OPEN_HIST_SQL = "WITH " + ENGAGEMENT_FACT_CTES + """,
+opened AS (
+  SELECT subscriberkey, date_diff('hour', send_time, first_open_time) AS h
+  FROM engagement_fact WHERE first_open_time IS NOT NULL
+),
+banded AS (
+  SELECT subscriberkey,
+         CASE WHEN h < 0 THEN 1 WHEN h = 0 THEN 2 WHEN h = 1 THEN 3 WHEN h <= 3 THEN 4
+              WHEN h <= 23 THEN 5 WHEN h <= 71 THEN 6 ELSE 7 END AS band_order
+  FROM opened
+)
+SELECT band_order::INTEGER AS band_order,
+       CASE band_order WHEN 1 THEN 'before send' WHEN 2 THEN 'same hour' WHEN 3 THEN '1 hour'
+            WHEN 4 THEN '2-3 hours' WHEN 5 THEN '4-23 hours' WHEN 6 THEN '1-2 days'
+            ELSE '3 days or more' END AS band,
+       count(*) AS opened_sends, count(DISTINCT subscriberkey) AS subscribers
+FROM banded GROUP BY band_order"""

@@ -107,6 +107,10 @@ def run_time_to_first_open(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     return FA.time_to_first_open(_fact(spark, base_dir, as_of))
 
 
+def run_time_to_first_open_hist(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return FA.time_to_first_open_hist(_fact(spark, base_dir, as_of))
+
+
 # -- campaigns --------------------------------------------------------------
 
 def run_campaign_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
