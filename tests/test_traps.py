@@ -252,3 +252,31 @@ def test_missing_required_column_fails_before_rows(spark):
     df = spark.createDataFrame([("k", 1)], "subscriberkey string, subscriberid bigint")
     with pytest.raises(ValueError, match="sendid"):
         require_columns(df, "email_opens")
+
+
+def test_caller_named_transaction_columns_and_as_of_cap(spark):
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2022, 12, 1), 10.0), (1, dt.datetime(2023, 1, 1), 30.0), (1, dt.datetime(2023, 3, 1), 5.0)],
+        "cust bigint, bought_at timestamp, paid double")
+    cols = {"customer": "cust", "date": "bought_at", "amount": "paid"}
+    rev = V.revenue_rollup(V.transaction_flags(df, as_of=AS_OF, **cols)).first()
+    assert (rev["customer_id"], rev["p12m_txns"], rev["avg_rev_12m"]) == (1, 2, 20.0)
+    uncapped = V.recency_segment(V.recency_base(V.recency_rollup(df, **cols), AS_OF)).first()
+    capped = V.recency_segment(V.recency_base(V.recency_rollup(df, cap_at_as_of=AS_OF, **cols), AS_OF)).first()
+    assert uncapped["days_since_last_purchase"] < 0 and uncapped["segment_recency"] is None
+    assert capped["days_since_last_purchase"] == 30 and capped["segment_recency"] == L.ACTIVE  # 30 / 31
+
+
+def test_catalog_source(spark):
+    from inboxlens.sources.warehouse import extracts_from_catalog
+
+    names = {}
+    for t, extra in (("email_sends", ""), ("email_opens", ""), ("email_clicks", ""),
+                     ("email_bounces", ", bouncecategory string, bouncereason string"),
+                     ("email_unsubscribes", "")):
+        spark.createDataFrame([], EVENT_SCHEMA + extra).createOrReplaceTempView(f"t_{t}")
+        names[t] = f"t_{t}"
+    spark.createDataFrame([(1, "A", "s")], JOBS_SCHEMA).createOrReplaceTempView("t_send_jobs")
+    names["send_jobs"] = "t_send_jobs"
+    ex = extracts_from_catalog(spark, names)
+    assert FA.engagement_fact(ex).count() == 0
