@@ -18,16 +18,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from inboxlens.config import DEFAULT_AS_OF, as_date
+from inboxlens.config import CLUSTER_DEFAULTS, DEFAULT_AS_OF, as_date
 
 
 def session(app: str) -> SparkSession:
-    """The job's session: adaptive execution with skew handling, UTC wall time."""
-    return (SparkSession.builder.appName(app)
-            .config("spark.sql.adaptive.enabled", "true")
-            .config("spark.sql.adaptive.skewJoin.enabled", "true")
-            .config("spark.sql.session.timeZone", "UTC")
-            .getOrCreate())
+    """The job's session: the cluster's settings, plus ``CLUSTER_DEFAULTS`` for
+    any key it leaves unset (adaptive execution, skew handling, UTC display)."""
+    from pyspark import SparkConf
+
+    submitted = SparkConf()
+    builder = SparkSession.builder.appName(app)
+    for key, value in CLUSTER_DEFAULTS.items():
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def main(argv=None) -> int:

@@ -58,3 +58,18 @@ def check_thresholds(t1: float, t2: float) -> tuple[float, float]:
     if t1 is None or t2 is None or not float(t1) < float(t2):
         raise ValueError(f"thresholds must satisfy t1 < t2, got t1={t1!r}, t2={t2!r}")
     return float(t1), float(t2)
+
+
+# Session settings the jobs are designed for; applied only where the cluster
+# has not set them. Adaptive execution coalesces the generous initial shuffle
+# partitioning to ~256 MB partitions, splits skewed join partitions, and turns
+# joins whose measured side is small into broadcasts at run time.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
