@@ -1,6 +1,6 @@
 """Command line: run a report job over a folder of extract tables.
 
-    spark-submit -m inboxlens email-report --input /data/extracts --as-of 2023-01-31
+    spark-submit --py-files inboxlens.zip inboxlens/__main__.py email-report --input /data/extracts
     python -m inboxlens ltv-report --input /data/extracts --output /data/reports
     python -m inboxlens refresh-fact --input /data/extracts --state /data/state --up-to 2023-02-01T03:00:00
     python -m inboxlens stream-summary --landing /data/landing --input /data/extracts --state /data/state
