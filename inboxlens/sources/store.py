@@ -10,6 +10,7 @@ warehouse folder, which a cluster points at shared storage.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared checkpoint folder (survives lost executors)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and
+    return the stored copy.
+
+    Later reads see the same rows whatever happens to executors, and being
+    columnar they read only the columns a query needs (a size check of two
+    columns does not deserialise whole rows, as an RDD checkpoint would). Each
+    call writes a new folder, never one that exists.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/inboxlens-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
