@@ -14,6 +14,8 @@ email.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,22 @@ def _manifest(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame([(name, df.count()) for name, df in stored.items()], _MANIFEST_SCHEMA)
 
 
+def _run_concurrently(tasks, workers: int = 4) -> None:
+    """Run independent store steps as concurrent Spark jobs (one driver thread
+    each), so small report tables do not wait on one another."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
+
+
 def email_segments_report(extracts: X.EmailExtracts, as_of=DEFAULT_AS_OF, start=DEFAULT_REPORT_START,
                           end=DEFAULT_REPORT_END, t1: float = T1, t2: float = T2, n: int = DEFAULT_TOP_N,
                           fix_never_opened: bool = False, root: str | None = None) -> dict[str, DataFrame]:
-    """Build and store every table of the email report; returns them by name."""
+    """Build and store every table of the email report; returns them by name.
+
+    The fact is stored first; the campaign branch and the subscriber branch
+    then run side by side, and the small per-window reports run concurrently.
+    """
     out: dict[str, DataFrame] = {}
 
     def keep(name: str, df: DataFrame) -> DataFrame:
@@ -50,29 +64,45 @@ def email_segments_report(extracts: X.EmailExtracts, as_of=DEFAULT_AS_OF, start=
         return out[name]
 
     fact = keep("engagement_fact", FA.engagement_fact(extracts, as_of))
-    summary = keep("campaign_summary", C.campaign_summary(fact))
-    keep("campaign_kpis", C.campaign_kpis(summary, start, end))
-    keep("daily_trend", C.daily_trend(summary, start, end))
-    perf = keep("campaign_performance", C.campaign_performance(summary, start, end))
-    keep("campaign_rankings", C.campaign_rankings(perf, n))
-
-    activity = keep("subscriber_activity", S.subscriber_activity(fact, as_of))
-    keep("windowed_engagement", S.windowed_engagement(activity))
-    lifetime = keep("lifetime_engagement", S.lifetime_engagement(activity))
-    for w in WINDOWS:
-        hist = keep(f"open_rate_hist_{w}", T.open_rate_hist(activity, w))
-        keep(f"open_rate_zero_bands_{w}", T.open_rate_zero_bands(hist))
-        cdf = keep(f"open_rate_cdf_{w}", T.open_rate_cdf(hist))
-        keep(f"open_rate_thresholds_{w}", D.curve_threshold_percentile(cdf, "open_rate", t1, t2))
-        keep(f"tier_report_{w}", T.tier_report(T.tier_summary(activity, w, t1, t2)))
-    keep("tier_summary_all_windows", T.tier_summary_all_windows(activity, t1, t2))
-    gap_hist = keep("open_gap_hist", LC.open_gap_hist(lifetime))
-    gap_cdf = keep("open_gap_cdf", LC.open_gap_cdf(gap_hist))
-    g1, g2 = CURVE_DEFAULT_THRESHOLDS["open_gap"]
-    keep("open_gap_thresholds", D.curve_threshold_percentile(gap_cdf, "gap", g1, g2))
-    keep("lifecycle_summary", LC.lifecycle_summary(lifetime, fix_never_opened))
-    keep("segment_pivot_all_windows", LC.segment_pivot_all_windows(activity, t1, t2, fix_never_opened))
-    keep("subscriber_profile", LC.subscriber_profile(activity, t1, t2, fix_never_opened))
+
+    def campaign_branch():
+        summary = keep("campaign_summary", C.campaign_summary(fact))
+        keep("campaign_kpis", C.campaign_kpis(summary, start, end))
+        keep("daily_trend", C.daily_trend(summary, start, end))
+        perf = keep("campaign_performance", C.campaign_performance(summary, start, end))
+        keep("campaign_rankings", C.campaign_rankings(perf, n))
+
+    def subscriber_branch():
+        activity = keep("subscriber_activity", S.subscriber_activity(fact, as_of))
+        lifetime = keep("lifetime_engagement", S.lifetime_engagement(activity))
+
+        def window_reports(w):
+            def run():
+                hist = keep(f"open_rate_hist_{w}", T.open_rate_hist(activity, w))
+                keep(f"open_rate_zero_bands_{w}", T.open_rate_zero_bands(hist))
+                cdf = keep(f"open_rate_cdf_{w}", T.open_rate_cdf(hist))
+                keep(f"open_rate_thresholds_{w}", D.curve_threshold_percentile(cdf, "open_rate", t1, t2))
+                keep(f"tier_report_{w}", T.tier_report(T.tier_summary(activity, w, t1, t2)))
+            return run
+
+        def gap_reports():
+            gap_hist = keep("open_gap_hist", LC.open_gap_hist(lifetime))
+            gap_cdf = keep("open_gap_cdf", LC.open_gap_cdf(gap_hist))
+            g1, g2 = CURVE_DEFAULT_THRESHOLDS["open_gap"]
+            keep("open_gap_thresholds", D.curve_threshold_percentile(gap_cdf, "gap", g1, g2))
+
+        _run_concurrently([
+            lambda: keep("windowed_engagement", S.windowed_engagement(activity)),
+            *[window_reports(w) for w in WINDOWS],
+            lambda: keep("tier_summary_all_windows", T.tier_summary_all_windows(activity, t1, t2)),
+            gap_reports,
+            lambda: keep("lifecycle_summary", LC.lifecycle_summary(lifetime, fix_never_opened)),
+            lambda: keep("segment_pivot_all_windows",
+                         LC.segment_pivot_all_windows(activity, t1, t2, fix_never_opened)),
+            lambda: keep("subscriber_profile", LC.subscriber_profile(activity, t1, t2, fix_never_opened)),
+        ])
+
+    _run_concurrently([campaign_branch, subscriber_branch], workers=2)
     return out
 
 
@@ -87,16 +117,30 @@ def ltv_segments_report(purchases: DataFrame, as_of=DEFAULT_AS_OF, customer: str
         return out[name]
 
     cols = {"customer": customer, "date": date, "amount": amount}
-    revenue = keep("revenue_rollup", V.revenue_rollup(V.transaction_flags(purchases, as_of=as_of, **cols)))
-    fhist = keep("frequency_hist", V.frequency_hist(revenue))
-    fcdf = keep("frequency_cdf", V.frequency_cdf(fhist))
-    keep("frequency_thresholds", D.curve_threshold_percentile(
-        fcdf, "p12m_txns", *CURVE_DEFAULT_THRESHOLDS["frequency"]))
-    rhist = keep("revenue_hist", V.revenue_hist(revenue))
-    rcdf = keep("revenue_cdf", V.revenue_cdf(rhist))
-    keep("revenue_thresholds", D.curve_threshold_percentile(rcdf, "avg_rev", *CURVE_DEFAULT_THRESHOLDS["revenue"]))
-    segments = keep("recency_segment", V.recency_segment(V.recency_base(V.recency_rollup(purchases, **cols), as_of)))
-    keep("recency_index_cdf", V.recency_index_cdf(segments))
+
+    def revenue_branch():
+        revenue = keep("revenue_rollup", V.revenue_rollup(V.transaction_flags(purchases, as_of=as_of, **cols)))
+
+        def frequency():
+            fhist = keep("frequency_hist", V.frequency_hist(revenue))
+            fcdf = keep("frequency_cdf", V.frequency_cdf(fhist))
+            keep("frequency_thresholds", D.curve_threshold_percentile(
+                fcdf, "p12m_txns", *CURVE_DEFAULT_THRESHOLDS["frequency"]))
+
+        def revenue_curve():
+            rhist = keep("revenue_hist", V.revenue_hist(revenue))
+            rcdf = keep("revenue_cdf", V.revenue_cdf(rhist))
+            keep("revenue_thresholds", D.curve_threshold_percentile(
+                rcdf, "avg_rev", *CURVE_DEFAULT_THRESHOLDS["revenue"]))
+
+        _run_concurrently([frequency, revenue_curve], workers=2)
+
+    def recency_branch():
+        segments = keep("recency_segment",
+                        V.recency_segment(V.recency_base(V.recency_rollup(purchases, **cols), as_of)))
+        keep("recency_index_cdf", V.recency_index_cdf(segments))
+
+    _run_concurrently([revenue_branch, recency_branch], workers=2)
     return out
 
 

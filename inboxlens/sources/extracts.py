@@ -83,10 +83,25 @@ def declare(df: DataFrame) -> DataFrame:
     )
 
 
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread an input that splits into fewer scan tasks than the session has cores
+    (a few large unsplittable files) over all cores, round-robin. Inputs of many
+    file splits, as at scale, and tiny ones are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < min_bytes:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one extract; the schema check only touches the file footer."""
     df = spark.read.parquet(table_path(base_dir, name))
-    return declare(require_columns(df, name))
+    return spread(declare(require_columns(df, name)))
 
 
 @dataclass(frozen=True)
