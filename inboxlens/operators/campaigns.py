@@ -19,8 +19,6 @@ from inboxlens.functions.rates import percent, report_rate
 from inboxlens.operators.fact import ENGAGEMENT_FACT_CTES
 
 CAMPAIGN_KEYS = ["sendid", "emailname", "subject", "send_date"]
-SUMMARY_COUNTS = ["ttl_sent_mails", "ttl_delivered", "ttl_bounced", "unique_opens", "unique_clicks",
-                  "ttl_unsubscribes"]
 METRICS = ("delivery", "open", "click", "unsubscribe")
 
 

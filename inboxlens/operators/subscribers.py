@@ -143,13 +143,6 @@ def windowed_columns(windows=WINDOWS) -> list[str]:
     return cols
 
 
-LIFETIME_COLUMNS = [
-    "subscriberkey", "ttl_sent_mails", "ttl_delivered", "unique_opens", "unique_clicks",
-    "days_on_file", "days_since_last_sent", "days_since_last_open", "days_since_last_click",
-    "last_email_send_date", "last_email_open_date", "diff_btw_last_send_last_open",
-]
-
-
 def windowed_engagement(activity: DataFrame, windows=WINDOWS) -> DataFrame:
     """Per subscriber: days on file and, per look-back window, mails sent and
     delivered and distinct sends opened and clicked."""

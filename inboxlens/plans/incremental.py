@@ -50,6 +50,19 @@ _LANDED_TYPES = {"table_name": "string", "subscriberkey": "string", "subscriberi
                  "bouncereason": "string", "extracted_at": "timestamp"}
 
 
+FACT_SCHEMA = (
+    "sendid bigint, emailname string, subject string, send_date date, send_time timestamp, "
+    "subscriberkey string, subscriberid bigint, isbounced int, bouncetype string, bounce_time timestamp, "
+    "total_opens bigint, first_open_time timestamp, last_open_time timestamp, total_clicks bigint, "
+    "first_click_time timestamp, last_click_time timestamp, time_to_first_open bigint, "
+    "unsubscribed_time timestamp, has_unsubscribed int"
+)
+SUMMARY_SCHEMA = (
+    "sendid bigint, emailname string, subject string, send_date date, ttl_sent_mails bigint, "
+    "ttl_delivered bigint, ttl_bounced bigint, unique_opens bigint, unique_clicks bigint, ttl_unsubscribes bigint"
+)
+
+
 def landed_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """The five event tables in one frame with a table_name column (raw eventdate)."""
     out = None
@@ -130,9 +143,15 @@ class IncrementalEngagement:
         return self.spark.read.parquet(self.landed_path)
 
     def stored_fact(self) -> DataFrame:
+        """The stored fact; empty (with its columns) before any send has landed."""
+        if not self._exists(self.fact_path):
+            return self.spark.createDataFrame([], FACT_SCHEMA)
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
 
     def stored_summary(self) -> DataFrame:
+        """The stored campaign summary; empty before any send has landed."""
+        if not self._exists(self.summary_path):
+            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
         return self.spark.read.parquet(self.summary_path).drop("send_month")
 
     def _extracts(self, landed: DataFrame, send_jobs: DataFrame) -> EmailExtracts:

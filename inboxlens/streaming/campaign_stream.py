@@ -43,8 +43,19 @@ STREAM_SCHEMAS = {
 }
 
 
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a landing folder that does not exist yet (a table with no file so far)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
 def event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Union of the five landing streams in the landed-row layout."""
+    for name in EVENT_TABLES:
+        _ensure_folder(spark, f"{landing_dir.rstrip('/')}/{name}")
     streams = {
         name: spark.readStream.schema(STREAM_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)

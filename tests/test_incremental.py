@@ -116,3 +116,13 @@ def test_stream_catches_up_and_resumes(spark, scratch_dir):
     land(day(47), day(200))
     resumed = run_campaign_summary_stream(spark, landing, jobs, state)
     assert rows(resumed.select(*summary.columns)) == rows(summary)
+
+
+def test_nothing_landed_gives_empty_tables(spark, scratch_dir):
+    from inboxlens.plans.incremental import IncrementalEngagement
+
+    inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "empty"))
+    _, summary = full(spark)
+    assert inc.stored_summary().count() == 0
+    assert inc.stored_summary().columns == summary.columns
+    assert inc.stored_fact().count() == 0
