@@ -202,3 +202,39 @@ def run_materialize_result(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     return the stored copy as reports reread it."""
     summary = C.campaign_summary(FA.engagement_fact(X.read_email_extracts(spark, base_dir), as_of))
     return materialize(summary, "campaign_summary_stored", root)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the combined segments, default parameters.
+# ---------------------------------------------------------------------------
+
+EMAIL_LTV_SEGMENTS_SQL = "WITH " + LC.LIFECYCLE_CTES + "," + V.VALUE_CTES + """,
+profile AS (
+  SELECT t.subscriberkey, t.tier AS tier_90, l.lifecycle
+  FROM tiered_fa_90 t LEFT JOIN lifecycle_segment l ON t.subscriberkey = l.subscriberkey
+  WHERE t.subscriberkey IS NOT NULL
+),
+segments AS (
+  SELECT subscriberkey, 'lifecycle' AS segment_type, lifecycle AS segment FROM profile
+  UNION ALL
+  SELECT subscriberkey, 'tier_90', tier_90 FROM profile
+),
+key_to_id AS (
+  SELECT DISTINCT subscriberkey, subscriberid FROM engagement_fact WHERE subscriberkey IS NOT NULL
+),
+member_value AS (
+  SELECT coalesce(r.customer_id, s.customer_id) AS customer_id, r.p12m_txns, r.p12m_netsales, s.segment_recency
+  FROM (SELECT * FROM revenue_rollup WHERE customer_id IS NOT NULL) r
+  FULL OUTER JOIN recency_segment s ON r.customer_id = s.customer_id
+),
+per_member AS (
+  SELECT DISTINCT g.segment_type, g.segment, k.subscriberid AS customer_id
+  FROM segments g JOIN key_to_id k ON g.subscriberkey = k.subscriberkey
+)
+SELECT p.segment_type, p.segment, v.segment_recency,
+       count(*) AS members,
+       coalesce(sum(v.p12m_txns), 0)::BIGINT AS p12m_txns,
+       coalesce(sum(v.p12m_netsales), 0.0)::DOUBLE AS p12m_netsales,
+       coalesce(sum(v.p12m_netsales), 0.0)::DOUBLE / count(*) AS netsales_per_member
+FROM per_member p LEFT JOIN member_value v ON p.customer_id = v.customer_id
+GROUP BY 1, 2, 3"""

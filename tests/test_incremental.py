@@ -119,8 +119,6 @@ def test_stream_catches_up_and_resumes(spark, scratch_dir):
 
 
 def test_nothing_landed_gives_empty_tables(spark, scratch_dir):
-    from inboxlens.plans.incremental import IncrementalEngagement
-
     inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "empty"))
     _, summary = full(spark)
     assert inc.stored_summary().count() == 0

@@ -26,3 +26,16 @@ def test_cut_lineage_writes_a_new_copy_each_time(spark):
     assert a.inputFiles() and b.inputFiles()
     assert set(a.inputFiles()).isdisjoint(b.inputFiles())
     assert sorted(r["id"] for r in a.collect()) == list(range(5))
+
+
+def test_load_extracts_writes_parsed_tables_and_quarantine(spark, sf0001, scratch_dir):
+    from inboxlens.plans.jobs import run_load_email_extracts
+
+    report = {r["table_name"]: r for r in run_load_email_extracts(spark, sf0001, root=scratch_dir).collect()}
+    rejects = read_result(spark, "event_time_rejects", scratch_dir)
+    for name in ("email_sends", "email_opens", "email_clicks", "email_bounces", "email_unsubscribes"):
+        loaded = read_result(spark, f"loaded_{name}", scratch_dir)
+        assert dict(loaded.dtypes)["eventdate"] == "timestamp"
+        assert loaded.count() == report[name]["rows_parsed"]
+        assert rejects.where(F.col("table_name") == name).count() == report[name]["rows_rejected"]
+        assert report[name]["rows_parsed"] + report[name]["rows_rejected"] == report[name]["rows_read"]
