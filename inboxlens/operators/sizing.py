@@ -38,16 +38,17 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
 DEFAULT_SALTS = 32
 
 
-def salted_left_join(big: DataFrame, small: DataFrame, key: str, spread_by: str,
-                     salts: int = DEFAULT_SALTS) -> DataFrame:
+def salted_left_join(big: DataFrame, small: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Left join of ``big`` to ``small`` on ``key`` that spreads each key of ``big``
     over ``salts`` tasks.
 
-    ``big`` gets a salt from a hash of ``spread_by`` (deterministic, so a retried
-    task sees the same rows); every row of ``small`` is repeated once per salt.
-    A key holding a third of ``big`` is then split across ``salts`` tasks
-    instead of one, for ``salts`` copies of the (much smaller) ``small`` side.
+    ``big`` gets a salt from each row's position in its input partition, so even
+    identical copies of one row spread out (pass a stored or checkpointed
+    ``big``: its partitions are fixed, so a retried task salts the same rows the
+    same way); every row of ``small`` is repeated once per salt. A key holding
+    a third of ``big`` is then split across ``salts`` tasks instead of one, for
+    ``salts`` copies of the (much smaller) ``small`` side.
     """
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)).cast("int"))
+    salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, [key, "_salt"], "left").drop("_salt")

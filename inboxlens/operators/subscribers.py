@@ -42,14 +42,15 @@ def _with_last_unsubscribe(fact: DataFrame, broadcast_bytes: int) -> DataFrame:
 
     The per-key dates are measured first: within ``broadcast_bytes`` they are
     broadcast and the fact is not shuffled at all; beyond it the join is salted
-    on sendid, so a hot key still spreads over many tasks. Equi-joins never
+    by row position, so a hot key (even one made of repeated rows) still
+    spreads over many tasks. Equi-joins never
     match a NULL key, so those rows keep no date and all stay. Pass a stored or
     checkpointed fact: it is read twice (dates, then rows).
     """
     dates = last_unsubscribe_dates(fact)
     if payload_bytes(dates) <= broadcast_bytes:
         return fact.join(F.broadcast(dates), "subscriberkey", "left")
-    return salted_left_join(fact, dates, "subscriberkey", "sendid")
+    return salted_left_join(fact, dates, "subscriberkey")
 
 
 def _kept() -> F.Column:

@@ -103,6 +103,7 @@ def test_purchase_gaps_with_a_hot_customer_match_window_lag(spark):
     rows = [(1 if i % 3 else rnd.randint(2, 40), i, base + dt.timedelta(hours=rnd.randint(0, 5000)), 1.0)
             for i in range(3000)]
     rows += [(1, 5000 + i, None, 1.0) for i in range(3)]
+    rows += [(1, 9999, base + dt.timedelta(hours=77), 1.0)] * 800  # many copies of one row
     df = spark.createDataFrame(rows, "member_id bigint, txn_id bigint, checkdate timestamp, netsalesamount double")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
