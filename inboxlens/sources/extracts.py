@@ -90,10 +90,14 @@ def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Spread an input that splits into fewer scan tasks than the session has cores
     (a few large unsplittable files) over all cores, round-robin. Inputs of many
     file splits, as at scale, and tiny ones are returned unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        # Sessions without access to the planner (Spark Connect): read as is.
         return df
-    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < min_bytes:
+    if splits >= cores or size < min_bytes:
         return df
     return df.repartition(cores)
 
