@@ -8,7 +8,11 @@ Plan shape (per as-of date):
 * the send base joins the send jobs through a size-checked broadcast;
 * the four roll-ups join the send base on (subscriberid, sendid). All four joins
   share that hash partitioning, so the send base is shuffled once and adaptive
-  execution can split a skewed partition or broadcast a small roll-up.
+  execution can broadcast a small roll-up;
+* a chain of joins is out of reach of adaptive skew splitting, so a pair
+  holding a large share of the sends (repeated rows, one address mailed many
+  times by one send) and a large share of NULL pairs are found in a sample
+  and salted over many tasks.
 
 Roll-ups keep subscriberkey in their grouping but the joins ignore it, so a
 subscriber id carrying two keys, or a send bounced under two categories,
@@ -24,7 +28,14 @@ from pyspark.sql import functions as F
 
 from inboxlens.config import DEFAULT_AS_OF, as_date
 from inboxlens.functions.times import hour_boundaries_between, utc_date, utc_instant
-from inboxlens.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
+from inboxlens.operators.sizing import (
+    DEFAULT_BROADCAST_BYTES,
+    MIN_ROWS_TO_CHECK,
+    broadcast_if_small,
+    measure_key_skew,
+    salt_big_side,
+    salt_small_side,
+)
 from inboxlens.sources.extracts import EVENT_TIME_SQL, EmailExtracts, event_time
 
 JOIN_KEYS = ["subscriberid", "sendid"]
@@ -42,14 +53,22 @@ def send_base(sends: DataFrame, send_jobs: DataFrame, as_of=DEFAULT_AS_OF,
               broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Sends whose time parses and whose UTC date is on or before ``as_of`` (the whole
     day in), paired with every send job of the same sendid (none: NULL name)."""
+    return _send_base(sends, send_jobs, as_of, broadcast_bytes, with_position=False)
+
+
+def _send_base(sends: DataFrame, send_jobs: DataFrame, as_of, broadcast_bytes: int,
+               with_position: bool) -> DataFrame:
     day_after = as_date(as_of) + _dt.timedelta(days=1)
-    s = sends.select("subscriberkey", "subscriberid", "sendid", event_time(sends).alias("send_time"))
+    # The position is taken on the extract as read, before any shuffle, so a
+    # retried task numbers its rows the same way.
+    position = [F.monotonically_increasing_id().alias("_pos")] if with_position else []
+    s = sends.select("subscriberkey", "subscriberid", "sendid", event_time(sends).alias("send_time"), *position)
     s = s.where(F.col("send_time") < utc_instant(day_after))
     jobs = send_jobs.select("sendid", "emailname", "subject")
     joined = s.join(broadcast_if_small(jobs, broadcast_bytes), "sendid", "left")
     return joined.select(
         "subscriberkey", "subscriberid", "sendid", "emailname", "subject", "send_time",
-        utc_date("send_time").alias("send_date"),
+        utc_date("send_time").alias("send_date"), *(["_pos"] if with_position else []),
     )
 
 
@@ -108,9 +127,21 @@ def unsubscribe_rollup(unsubscribes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
 
 
 def engagement_fact(extracts: EmailExtracts, as_of=DEFAULT_AS_OF,
-                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """One row per send (times fan-out) with opens, clicks, bounce and unsubscribe."""
-    base = send_base(extracts.sends, extracts.send_jobs, as_of, broadcast_bytes)
+                    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                    skew_check_rows: int | None = MIN_ROWS_TO_CHECK) -> DataFrame:
+    """One row per send (times fan-out) with opens, clicks, bounce and unsubscribe.
+
+    When the sends have at least ``skew_check_rows`` rows (``None``: never), a
+    sample of their (subscriberid, sendid) pairs is checked for pairs holding
+    more than one shuffle partition's share, and for a large share of NULL
+    pairs. Those rows are salted over many tasks (see ``sizing``); without
+    any, the plan is the plain chain of joins.
+    """
+    skew = None
+    if skew_check_rows is not None:
+        skew = measure_key_skew(extracts.sends, JOIN_KEYS, min_rows=skew_check_rows)
+    salted = skew is not None and skew.any
+    base = _send_base(extracts.sends, extracts.send_jobs, as_of, broadcast_bytes, with_position=salted)
     opens = open_rollup(extracts.opens, as_of).drop("subscriberkey")
     clicks = click_rollup(extracts.clicks, as_of).drop("subscriberkey")
     bounces = (bounce_rollup(extracts.bounces, as_of)
@@ -118,10 +149,15 @@ def engagement_fact(extracts: EmailExtracts, as_of=DEFAULT_AS_OF,
                        F.lit(1).alias("_bounced")))
     unsubs = (unsubscribe_rollup(extracts.unsubscribes, as_of)
               .select(*JOIN_KEYS, "unsubscribed_time", F.lit(1).alias("_unsub")))
-    joined = (base.join(opens, JOIN_KEYS, "left")
-              .join(clicks, JOIN_KEYS, "left")
-              .join(bounces, JOIN_KEYS, "left")
-              .join(unsubs, JOIN_KEYS, "left"))
+    keys = JOIN_KEYS
+    if salted:
+        keys = JOIN_KEYS + ["_salt"]
+        base = salt_big_side(base, skew, "_pos").drop("_pos")
+        opens, clicks, bounces, unsubs = (salt_small_side(r, skew) for r in (opens, clicks, bounces, unsubs))
+    joined = (base.join(opens, keys, "left")
+              .join(clicks, keys, "left")
+              .join(bounces, keys, "left")
+              .join(unsubs, keys, "left"))
     return joined.select(
         "sendid", "emailname", "subject", "send_date", "send_time", "subscriberkey", "subscriberid",
         F.coalesce(F.col("_bounced"), F.lit(0)).cast("int").alias("isbounced"),
