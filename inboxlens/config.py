@@ -26,6 +26,10 @@ NEW_CUSTOMER_DAYS = 30
 DEFAULT_REPORT_START = _dt.date(2022, 2, 1)
 DEFAULT_REPORT_END = _dt.date(2023, 1, 31)
 
+# Days between the earlier and the later as-of date of the lifecycle
+# transition report when no earlier date is given (one quarter).
+DEFAULT_TRANSITION_DAYS = 91
+
 # Default number of names in a top or bottom campaign list.
 DEFAULT_TOP_N = 5
 

@@ -107,6 +107,29 @@ def subscriber_profile(activity: DataFrame, t1: float = T1, t2: float = T2,
     return activity.select(*cols)
 
 
+
+def lifecycle_transition(earlier: DataFrame, later: DataFrame, from_as_of, to_as_of,
+                         fix_never_opened: bool = False) -> DataFrame:
+    """Subscribers per (lifecycle label at an earlier as-of date, label at a later
+    one), from the per-subscriber activity rows computed at each date.
+
+    A NULL label on one side means the subscriber had no kept send at that date
+    (not yet on file, or every send excluded). The NULL key is not a subscriber
+    and is left out. Each side holds one row per key, so the full outer join has
+    no hot keys; both sides come out of an aggregation on subscriberkey, so the
+    join can reuse that partitioning, and the final count merges map-side.
+    """
+    def labels(activity: DataFrame, name: str) -> DataFrame:
+        return activity.where(F.col("subscriberkey").isNotNull()).select(
+            "subscriberkey", lifecycle_of(fix_never_opened).alias(name))
+
+    pairs = labels(earlier, "from_lifecycle").join(labels(later, "to_lifecycle"), "subscriberkey", "full")
+    return (pairs.groupBy("from_lifecycle", "to_lifecycle")
+            .agg(F.count("subscriberkey").alias("customers"))
+            .select(F.lit(from_as_of).cast("date").alias("from_as_of"),
+                    F.lit(to_as_of).cast("date").alias("to_as_of"),
+                    "from_lifecycle", "to_lifecycle", "customers"))
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), default as-of date and thresholds.
 # ---------------------------------------------------------------------------
@@ -167,3 +190,17 @@ FROM tiered_fa_90 t90
 JOIN tiered_fa_180 t180 ON t90.subscriberkey IS NOT DISTINCT FROM t180.subscriberkey
 JOIN tiered_fa_365 t365 ON t90.subscriberkey IS NOT DISTINCT FROM t365.subscriberkey
 LEFT JOIN lifecycle_segment l ON t90.subscriberkey = l.subscriberkey"""
+
+
+# Transition between a quarter before the as-of date (2022-11-01) and the
+# as-of date: the lifecycle statement run at both dates.
+_EARLIER_LIFECYCLE_CTES = LIFECYCLE_CTES.replace("2023-01-31", "2022-11-01")
+LIFECYCLE_TRANSITION_SQL = f"""
+SELECT DATE '2022-11-01' AS from_as_of, DATE '2023-01-31' AS to_as_of,
+       e.lifecycle AS from_lifecycle, l.lifecycle AS to_lifecycle, count(*)::BIGINT AS customers
+FROM (WITH {_EARLIER_LIFECYCLE_CTES}
+      SELECT subscriberkey, lifecycle FROM lifecycle_segment WHERE subscriberkey IS NOT NULL) e
+FULL OUTER JOIN (WITH {LIFECYCLE_CTES}
+      SELECT subscriberkey, lifecycle FROM lifecycle_segment WHERE subscriberkey IS NOT NULL) l
+  ON e.subscriberkey = l.subscriberkey
+GROUP BY ALL"""

@@ -13,6 +13,8 @@ as-of date 2023-01-31, report range 2022-02-01..2023-01-31, tier thresholds
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from inboxlens.config import (
@@ -24,6 +26,8 @@ from inboxlens.config import (
     DEFAULT_REVENUE_THRESHOLDS,
     DEFAULT_TIER_THRESHOLDS,
     DEFAULT_TOP_N,
+    DEFAULT_TRANSITION_DAYS,
+    as_date,
 )
 from inboxlens.operators import campaigns as C
 from inboxlens.operators import distribution as D
@@ -283,6 +287,19 @@ def run_subscriber_profile(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     return materialize(profile, "subscriber_profile", root)
 
 
+
+def run_lifecycle_transition(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, earlier_as_of=None,
+                             fix_never_opened: bool = False) -> DataFrame:
+    """Subscribers per (lifecycle label at the earlier date, label at as_of); the
+    earlier date defaults to one quarter (91 days) before as_of."""
+    later = as_date(as_of)
+    earlier = as_date(earlier_as_of) if earlier_as_of is not None else later - dt.timedelta(
+        days=DEFAULT_TRANSITION_DAYS)
+    if not earlier < later:
+        raise ValueError(f"earlier_as_of must precede as_of, got {earlier} and {later}")
+    return LC.lifecycle_transition(_activity(spark, base_dir, earlier), _activity(spark, base_dir, later),
+                                   earlier, later, fix_never_opened)
+
 # -- customer value -----------------------------------------------------------
 
 def _purchases(spark, base_dir):

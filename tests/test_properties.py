@@ -185,3 +185,18 @@ def test_curves_and_thresholds(spark, sf0001):
             assert 0 <= r["percentile"] <= 100
     with pytest.raises(ValueError):
         jobs.run_curve_threshold_percentile(spark, sf0001, "frequency", 10, 3)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_transition_margins_equal_lifecycle_counts(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    earlier, later = dt.date(2022, 11, 1), dt.date(2023, 1, 31)
+    moves = jobs.run_lifecycle_transition(spark, sf_dir, later, earlier).cache()
+    for side, as_of in (("from_lifecycle", earlier), ("to_lifecycle", later)):
+        margin = moves.where(F.col(side).isNotNull()).groupBy(side).agg(F.sum("customers").cast("long"))
+        summary = jobs.run_lifecycle_summary(spark, sf_dir, as_of).where(F.col("customers") > 0)
+        assert _rows(margin) == _rows(summary.select("lifecycle", "customers"))
+    # Every pair comes from a subscriber labelled at one date at least.
+    assert moves.where(F.col("from_lifecycle").isNull() & F.col("to_lifecycle").isNull()).count() == 0
+    with pytest.raises(ValueError):
+        jobs.run_lifecycle_transition(spark, sf_dir, earlier, later)
