@@ -44,26 +44,40 @@ def subscriber_key_conflicts(extracts: EmailExtracts) -> DataFrame:
 def orphan_events(extracts: EmailExtracts,
                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Per table: all rows and rows the engagement fact cannot attach. Events need a
-    send with the same (subscriberid, sendid); sends need a send job."""
-    pairs = (extracts.sends.select("subscriberid", "sendid").distinct()
-             .withColumn("_sent", F.lit(True)))
+    send with the same (subscriberid, sendid); sends need a send job.
+
+    No event table is joined to the sends. Sends and events go into one
+    aggregation per (subscriberid, sendid) that counts each table's rows and
+    notes whether a send exists; partial counts merge map-side, so a pair
+    repeated millions of times costs one row per map task. Sends are counted
+    per sendid before meeting the send jobs, so that join has one row per key.
+    """
+    names = [name for name in extracts.events() if name != SENDS]
+    keyed = F.col("subscriberid").isNotNull() & F.col("sendid").isNotNull()
+    tagged = extracts.sends.select("subscriberid", "sendid", F.lit(SENDS).alias("_table"))
+    for name in names:
+        df = extracts.events()[name]
+        tagged = tagged.unionByName(df.select("subscriberid", "sendid", F.lit(name).alias("_table")))
+    per_pair = tagged.groupBy("subscriberid", "sendid").agg(
+        F.max(F.when((F.col("_table") == SENDS) & keyed, 1).otherwise(0)).alias("_sent"),
+        *[F.count_if(F.col("_table") == name).alias(f"_n{i}") for i, name in enumerate(names)])
+    totals = []
+    for i, _ in enumerate(names):
+        totals += [F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_rows{i}"),
+                   F.coalesce(F.sum(F.when(F.col("_sent") == 0, F.col(f"_n{i}"))), F.lit(0)).alias(f"_orph{i}")]
+    events = per_pair.agg(*totals).select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.col(f"_rows{i}").alias("rows"),
+                 F.col(f"_orph{i}").alias("orphan_rows"))
+        for i, name in enumerate(names)])).alias("_r")).select("_r.*")
+
     jobs = extracts.send_jobs.select("sendid").distinct().withColumn("_job", F.lit(True))
-    sends = (extracts.sends.select("sendid")
-             .join(broadcast_if_small(jobs, broadcast_bytes), "sendid", "left")
-             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_job").isNull()).alias("orphan_rows"))
+    per_send = extracts.sends.groupBy("sendid").agg(F.count(F.lit(1)).alias("_n"))
+    sends = (per_send.join(broadcast_if_small(jobs, broadcast_bytes), "sendid", "left")
+             .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                  F.coalesce(F.sum(F.when(F.col("_job").isNull(), F.col("_n"))), F.lit(0)).alias("orphan_rows"))
              .select(F.lit(SENDS).alias("table_name"), "rows", "orphan_rows"))
-    parts = [sends]
-    for name, df in extracts.events().items():
-        if name == SENDS:
-            continue
-        parts.append(
-            df.select("subscriberid", "sendid").join(pairs, ["subscriberid", "sendid"], "left")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_sent").isNull()).alias("orphan_rows"))
-            .select(F.lit(name).alias("table_name"), "rows", "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", F.col("rows").cast("long"), F.col("orphan_rows").cast("long"))
+    return sends.unionByName(events).select(
+        "table_name", F.col("rows").cast("long"), F.col("orphan_rows").cast("long"))
 
 
 # ---------------------------------------------------------------------------

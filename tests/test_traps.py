@@ -280,3 +280,21 @@ def test_catalog_source(spark):
     names["send_jobs"] = "t_send_jobs"
     ex = extracts_from_catalog(spark, names)
     assert FA.engagement_fact(ex).count() == 0
+
+
+def test_orphan_rows_null_ids_and_repeated_pairs(spark):
+    from inboxlens.operators.quality import orphan_events
+    t = "2022-06-01 10:00:00"
+    sends = [("a", 1, 1, t), ("a", 1, 1, t), ("b", None, 1, t), ("c", 3, 2, t), ("d", 4, None, t)]
+    opens = [("a", 1, 1, t)] * 5 + [("b", None, 1, t), ("x", 9, 1, t), ("c", 3, 2, t), ("d", 4, None, t)]
+    clicks = [("a", 1, 1, t), ("c", 3, 2, t)]
+    unsubs = [("z", 8, 8, t)]
+    ex = extracts(spark, sends, opens, clicks, (), unsubs)
+    got = {r["table_name"]: (r["rows"], r["orphan_rows"]) for r in orphan_events(ex).collect()}
+    # Send job 1 exists, send 2 and the NULL send id have none.
+    assert got["email_sends"] == (5, 2)
+    # NULL ids never attach, even where a send carries the same NULL.
+    assert got["email_opens"] == (9, 3)
+    assert got["email_clicks"] == (2, 0)
+    assert got["email_bounces"] == (0, 0)
+    assert got["email_unsubscribes"] == (1, 1)
