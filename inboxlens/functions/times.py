@@ -66,6 +66,11 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(secs / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_hour(ts) -> Column:
+    """Hour of the day (0-23, UTC) of a timestamp, independent of the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / _SECONDS_PER_HOUR), F.lit(24)).cast("int")
+
+
 def hour_boundaries_between(start, end) -> Column:
     """Clock-hour boundaries crossed from start to end (both truncated to the hour).
 

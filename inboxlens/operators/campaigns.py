@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.config import DEFAULT_REPORT_END, DEFAULT_REPORT_START, DEFAULT_TOP_N, as_date
 from inboxlens.functions.rates import percent, report_rate
+from inboxlens.functions.times import utc_hour
 from inboxlens.operators.fact import ENGAGEMENT_FACT_CTES
 
 CAMPAIGN_KEYS = ["sendid", "emailname", "subject", "send_date"]
@@ -157,6 +158,33 @@ def campaign_reach_approx(fact: DataFrame, relative_sd: float = 0.01) -> DataFra
     )
 
 
+def send_hour_engagement(fact: DataFrame, start=DEFAULT_REPORT_START,
+                         end=DEFAULT_REPORT_END) -> DataFrame:
+    """Per UTC weekday (1 Monday .. 7 Sunday) and hour of sending, over sends dated
+    in [start, end]: mails sent and delivered, sends opened and clicked, and the
+    unrounded open and click rates per delivered mail, for choosing send times.
+
+    Every count is of fact rows with a subscriberkey, so the counts add up across
+    tasks: one aggregation with map-side partial sums, and at most 168 groups per
+    task reach the shuffle however the sends concentrate on a few hours.
+    """
+    key = F.col("subscriberkey").isNotNull()
+    in_range = fact.where(F.col("send_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    per_hour = in_range.groupBy(
+        (F.weekday("send_date") + 1).cast("int").alias("send_weekday"),
+        utc_hour("send_time").alias("send_hour"),
+    ).agg(
+        F.count_if(key).alias("ttl_sent_mails"),
+        F.count_if(key & (F.col("isbounced") == 0)).alias("ttl_delivered"),
+        F.count_if(key & (F.col("total_opens") > 0)).alias("opened_sends"),
+        F.count_if(key & (F.col("total_clicks") > 0)).alias("clicked_sends"),
+    )
+    return per_hour.withColumns({
+        "open_rate": percent("opened_sends", "ttl_delivered"),
+        "click_rate": percent("clicked_sends", "ttl_delivered"),
+    })
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), default as-of date and report range.
 # ---------------------------------------------------------------------------
@@ -230,3 +258,17 @@ CAMPAIGN_RANKINGS_SQL = "WITH " + CAMPAIGN_SUMMARY_CTES + "\n" + "\nUNION ALL\n"
     for m in METRICS
     for side, o_rate, o_name in (("top", "DESC NULLS LAST", "ASC"), ("bottom", "ASC NULLS FIRST", "DESC"))
 )
+
+SEND_HOUR_ENGAGEMENT_SQL = "WITH " + CAMPAIGN_SUMMARY_CTES + """
+SELECT isodow(send_date)::INTEGER AS send_weekday, hour(send_time)::INTEGER AS send_hour,
+       count(subscriberkey) AS ttl_sent_mails,
+       count(CASE WHEN isbounced = 0 THEN subscriberkey END) AS ttl_delivered,
+       count(CASE WHEN total_opens > 0 THEN subscriberkey END) AS opened_sends,
+       count(CASE WHEN total_clicks > 0 THEN subscriberkey END) AS clicked_sends,
+       count(CASE WHEN total_opens > 0 THEN subscriberkey END)::DOUBLE * 100
+         / nullif(count(CASE WHEN isbounced = 0 THEN subscriberkey END), 0)::DOUBLE AS open_rate,
+       count(CASE WHEN total_clicks > 0 THEN subscriberkey END)::DOUBLE * 100
+         / nullif(count(CASE WHEN isbounced = 0 THEN subscriberkey END), 0)::DOUBLE AS click_rate
+FROM engagement_fact
+WHERE send_date BETWEEN DATE '2022-02-01' AND DATE '2023-01-31'
+GROUP BY ALL"""

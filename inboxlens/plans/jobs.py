@@ -166,6 +166,12 @@ def run_campaign_rankings(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     return C.campaign_rankings(perf, n)
 
 
+def run_send_hour_engagement(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                             start=DEFAULT_REPORT_START, end=DEFAULT_REPORT_END) -> DataFrame:
+    """Sends, deliveries, opens and clicks per UTC weekday and hour of sending."""
+    return C.send_hour_engagement(_fact(spark, base_dir, as_of), start, end)
+
+
 def run_campaign_reach_approx(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return C.campaign_reach_approx(_fact(spark, base_dir, as_of))
 

@@ -201,6 +201,29 @@ def test_pivot_cells_are_zero_not_null(spark):
     assert all(v is not None for r in rows.values() for v in r.values())
 
 
+def test_send_hour_is_utc_whatever_the_session_zone(spark):
+    # 2022-06-05 is a Sunday; 23:30 UTC is still Sunday in UTC but Sunday 16:30 in Los Angeles
+    # and Monday in Tokyo, so a zone-dependent hour or weekday would move the rows.
+    ex = extracts(
+        spark,
+        sends=[("k1", 1, 1, "2022-06-05 23:30:00"), ("k2", 2, 1, "2022-06-05 23:59:59"),
+               ("k3", 3, 1, "06/06/2022 12:15:00 AM"), (None, 4, 1, "2022-06-05 23:00:00")],
+        opens=[("k1", 1, 1, "2022-06-06 08:00:00")],
+        bounces=[("k2", 2, 1, "2022-06-06 00:00:05", "Hard bounce", None)],
+    )
+    f = FA.engagement_fact(ex, AS_OF)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    got = {}
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got[zone] = sorted(tuple(r) for r in C.send_hour_engagement(f).collect())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert got["UTC"] == got["America/Los_Angeles"] == got["Asia/Tokyo"]
+    assert got["UTC"] == [(1, 0, 1, 1, 0, 0, 0.0, 0.0), (7, 23, 2, 1, 1, 0, 100.0, 0.0)]
+
+
 def test_top_bottom_with_undefined_rates(spark):
     perf = spark.createDataFrame(
         [("a", 50.0), ("b", None), ("c", 70.0), ("d", 50.0), ("e", None)], "emailname string, open_rate double")
