@@ -185,6 +185,25 @@ def send_hour_engagement(fact: DataFrame, start=DEFAULT_REPORT_START,
     })
 
 
+def bounce_category_summary(fact: DataFrame, start=DEFAULT_REPORT_START,
+                            end=DEFAULT_REPORT_END) -> DataFrame:
+    """Per bounce category, over sends dated in [start, end]: bounced mails (fact
+    rows with a subscriberkey) and distinct subscribers who bounced, for telling
+    hard from soft delivery failures. A NULL category is kept as its own row.
+
+    The distinct count takes two aggregation levels (per category and
+    subscriber, then per category), both partial on the map side, so a category
+    holding most of the bounces is still counted in parallel.
+    """
+    bounced = (fact.where(F.col("send_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+               .where((F.col("isbounced") == 1) & F.col("subscriberkey").isNotNull()))
+    per_subscriber = bounced.groupBy("bouncetype", "subscriberkey").agg(F.count(F.lit(1)).alias("_n"))
+    return per_subscriber.groupBy("bouncetype").agg(
+        F.sum("_n").cast("long").alias("bounced_mails"),
+        F.count(F.lit(1)).alias("bounced_subscribers"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), default as-of date and report range.
 # ---------------------------------------------------------------------------
@@ -272,3 +291,10 @@ SELECT isodow(send_date)::INTEGER AS send_weekday, hour(send_time)::INTEGER AS s
 FROM engagement_fact
 WHERE send_date BETWEEN DATE '2022-02-01' AND DATE '2023-01-31'
 GROUP BY ALL"""
+
+BOUNCE_CATEGORY_SUMMARY_SQL = "WITH " + CAMPAIGN_SUMMARY_CTES + """
+SELECT bouncetype, count(*) AS bounced_mails, count(DISTINCT subscriberkey) AS bounced_subscribers
+FROM engagement_fact
+WHERE send_date BETWEEN DATE '2022-02-01' AND DATE '2023-01-31'
+  AND isbounced = 1 AND subscriberkey IS NOT NULL
+GROUP BY bouncetype"""

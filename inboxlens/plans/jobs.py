@@ -172,6 +172,12 @@ def run_send_hour_engagement(spark: SparkSession, base_dir: str, as_of=DEFAULT_A
     return C.send_hour_engagement(_fact(spark, base_dir, as_of), start, end)
 
 
+def run_bounce_category_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                                start=DEFAULT_REPORT_START, end=DEFAULT_REPORT_END) -> DataFrame:
+    """Bounced mails and distinct bounced subscribers per bounce category."""
+    return C.bounce_category_summary(_fact(spark, base_dir, as_of), start, end)
+
+
 def run_campaign_reach_approx(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return C.campaign_reach_approx(_fact(spark, base_dir, as_of))
 

@@ -70,6 +70,7 @@ def email_segments_report(extracts: X.EmailExtracts, as_of=DEFAULT_AS_OF, start=
         keep("campaign_kpis", C.campaign_kpis(summary, start, end))
         keep("daily_trend", C.daily_trend(summary, start, end))
         keep("send_hour_engagement", C.send_hour_engagement(fact, start, end))
+        keep("bounce_category_summary", C.bounce_category_summary(fact, start, end))
         perf = keep("campaign_performance", C.campaign_performance(summary, start, end))
         keep("campaign_rankings", C.campaign_rankings(perf, n))
 

@@ -224,6 +224,25 @@ def test_send_hour_is_utc_whatever_the_session_zone(spark):
     assert got["UTC"] == [(1, 0, 1, 1, 0, 0, 0.0, 0.0), (7, 23, 2, 1, 1, 0, 100.0, 0.0)]
 
 
+def test_bounce_categories_fan_out_and_null_category(spark):
+    # One send bounced under two categories counts in both; a bounce with no
+    # category is its own row; a send outside the range is left out.
+    ex = extracts(
+        spark,
+        sends=[("k1", 1, 1, "2022-06-01 10:00:00"), ("k2", 2, 1, "2022-06-01 10:00:00"),
+               ("k2", 2, 2, "2022-06-02 10:00:00"), ("k3", 3, 3, "2021-06-01 10:00:00")],
+        bounces=[("k1", 1, 1, "2022-06-01 10:01:00", "Hard bounce", None),
+                 ("k1", 1, 1, "2022-06-01 10:02:00", "Soft bounce", None),
+                 ("k2", 2, 1, "2022-06-01 10:03:00", "Hard bounce", None),
+                 ("k2", 2, 2, "2022-06-02 10:03:00", None, None),
+                 ("k3", 3, 3, "2021-06-01 10:03:00", "Hard bounce", None)],
+        jobs=[(1, "A", "s"), (2, "B", "s"), (3, "C", "s")],
+    )
+    got = {r["bouncetype"]: (r["bounced_mails"], r["bounced_subscribers"])
+           for r in C.bounce_category_summary(FA.engagement_fact(ex, AS_OF)).collect()}
+    assert got == {"Hard bounce": (2, 2), "Soft bounce": (1, 1), None: (1, 1)}
+
+
 def test_top_bottom_with_undefined_rates(spark):
     perf = spark.createDataFrame(
         [("a", 50.0), ("b", None), ("c", 70.0), ("d", 50.0), ("e", None)], "emailname string, open_rate double")
