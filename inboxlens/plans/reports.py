@@ -38,7 +38,10 @@ _MANIFEST_SCHEMA = "table_name string, rows bigint"
 
 def _manifest(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
     # Row counts of stored Parquet tables; one row per table written by the run.
-    return spark.createDataFrame([(name, df.count()) for name, df in stored.items()], _MANIFEST_SCHEMA)
+    # Each count is a small job of its own, so they run side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = list(pool.map(lambda df: df.count(), stored.values()))
+    return spark.createDataFrame(list(zip(stored.keys(), counts)), _MANIFEST_SCHEMA)
 
 
 def _run_concurrently(tasks, workers: int = 4) -> None:
