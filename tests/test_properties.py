@@ -92,6 +92,26 @@ def test_summary_law_and_partition_independence(spark, sf001):
         assert r[4] == r[5] + r[6]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_send_hours_and_bounce_categories_add_up_to_the_daily_trend(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(sf_dir):
+        pytest.skip(f"no tables at {sf_dir}")
+    fact = cut_lineage(FA.engagement_fact(read_email_extracts(spark, sf_dir)))
+    trend = C.daily_trend(C.campaign_summary(fact)).agg(
+        F.sum("ttl_sent_mails").alias("sent"), F.sum("ttl_delivered").alias("delivered")).first()
+    hours = C.send_hour_engagement(fact).agg(
+        F.sum("ttl_sent_mails").alias("sent"), F.sum("ttl_delivered").alias("delivered"),
+        F.min("send_weekday").alias("d0"), F.max("send_weekday").alias("d1"),
+        F.min("send_hour").alias("h0"), F.max("send_hour").alias("h1")).first()
+    bounced = C.bounce_category_summary(fact).agg(F.sum("bounced_mails").alias("n")).first()["n"] or 0
+    assert (hours["sent"] or 0) == (trend["sent"] or 0)
+    assert (hours["delivered"] or 0) == (trend["delivered"] or 0)
+    assert (hours["sent"] or 0) - (hours["delivered"] or 0) == bounced
+    if hours["sent"]:
+        assert 1 <= hours["d0"] <= hours["d1"] <= 7 and 0 <= hours["h0"] <= hours["h1"] <= 23
+
+
 def test_recency_rollup_equals_rollup_over_gaps(spark, odd_dir):
     p = read_purchases(spark, odd_dir)
     assert _rows(V.recency_rollup(p)) == _rows(V.recency_rollup_from_gaps(V.purchase_gaps(p)))
