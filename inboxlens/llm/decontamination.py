@@ -84,7 +84,7 @@ def index_postings(text_col: str, shared) -> Column:
 def _within(places: np.ndarray, start: np.ndarray, play: int) -> np.ndarray:
     """Which of ``start`` have one of the sorted ``places`` at most ``play`` away."""
     i = np.searchsorted(places, start - play)
-    return places[np.minimum(i, len(places) - 1)] <= start + play if play else places[np.minimum(i, len(places) - 1)] == start
+    return (i < len(places)) & (places[np.minimum(i, len(places) - 1)] <= start + play)
 
 
 def _occurrences(test: TestSet, terms: np.ndarray, places: np.ndarray, play: int) -> tuple[np.ndarray, ...]:

@@ -26,7 +26,7 @@ def mix_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes, in training order."""
-    return mix_documents(read_table(spark, folder, "documents"), ["doc_id"])
+    return mixing.by_position(mix_documents(read_table(spark, folder, "documents"), ["doc_id"]))
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,7 +91,7 @@ def position_of(part: Column, cumulative: Column, phases: int) -> Column:
 def mix_sources(docs: DataFrame, schedules: DataFrame, *, phases: int, carry: list[str] | None = None,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 max_repeats: int = 3, seed: int = 17) -> DataFrame:
-    """Every document with the share the mix takes of it, sorted by training position.
+    """Every document with the share the mix takes of it.
 
     Returns the columns in ``carry`` (default: all) with ``size`` (words), ``source_size``,
     ``target`` (words its source contributes), ``taken`` (words of this document in the
@@ -140,8 +140,13 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, *, phases: int, carry: li
     return (rows.select(*[F.col(f"`{c}`") for c in kept], F.col("_mix_size").alias("size"),
                         F.col("_mix_source_size").alias("source_size"), F.col("_mix_target").alias("target"),
                         copies.alias("copies"))
-            .withColumns({"taken": taken, "position": F.get("copies", F.lit(0))["position"]})
-            .orderBy(F.col("position").asc_nulls_last()))
+            .withColumns({"taken": taken, "position": F.get("copies", F.lit(0))["position"]}))
+
+
+def by_position(mixed: DataFrame) -> DataFrame:
+    """What :func:`mix_sources` returns, sorted by the position of each document's first
+    copy; those not taken come last."""
+    return mixed.orderBy(F.col("position").asc_nulls_last())
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
