@@ -14,6 +14,8 @@ matches replaced, and the parts joined again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])|(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+CARD = r"(?<![A-Za-z\d])\d(?:[ -]?\d){12,18}(?![A-Za-z\d])"
 ANY = "|".join((EMAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD))
 
 
@@ -37,85 +39,98 @@ def keyed(key: str, *parts: Column | str) -> Column:
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def feistel(a: Column, b: Column, left: Column, right: Column, key: str, kind: str) -> Column:
     """Permutes the pairs of ``a`` below ``left`` and ``b`` below ``right``: each half is
     shifted in turn by a keyed function of the other, which can be undone step by step."""
     def turn(state: Column, n: Column) -> Column:
+        a, b, left, right = (state[x] for x in ("a", "b", "left", "right"))
         first = n % 2 == 0
-        shift = keyed(key, kind, n, left, right, F.when(first, state["b"]).otherwise(state["a"]))
-        return F.struct(F.when(first, F.pmod(state["a"] + shift, left)).otherwise(state["a"]).alias("a"),
-                        F.when(first, state["b"]).otherwise(F.pmod(state["b"] + shift, right)).alias("b"))
+        shift = keyed(key, kind, n, left, right, F.when(first, b).otherwise(a))
+        return F.struct(F.when(first, F.pmod(a + shift, left)).otherwise(a).alias("a"),
+                        F.when(first, b).otherwise(F.pmod(b + shift, right)).alias("b"), left.alias("left"), right.alias("right"))
 
-    start = F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"))
+    start = F.struct(*[x.cast("long").alias(n) for x, n in ((a, "a"), (b, "b"), (left, "left"), (right, "right"))])
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn)
 
 
 def permute_digits(digits: Column, key: str, kind: str) -> Column:
     """Permutes strings of 2 to 18 digits among those of the same length."""
-    n = F.length(digits)
-    low = F.floor(n / 2).cast("int")
-    power = lambda k: F.rpad(F.lit("1"), k + 1, F.lit("0")).cast("long")
-    new = feistel(F.substr(digits, F.lit(1), n - low), F.substr(digits, n - low + 1), power(n - low), power(low), key, kind)
-    return F.concat(F.lpad(new["a"].cast("string"), n - low, F.lit("0")), F.lpad(new["b"].cast("string"), low, F.lit("0")))
+    def of(digits: Column) -> Column:
+        n = F.length(digits)
+        low = F.floor(n / 2).cast("int")
+        power = lambda k: F.rpad(F.lit("1"), k + 1, F.lit("0"))
+        new = feistel(F.substr(digits, F.lit(1), n - low), F.substr(digits, n - low + 1), power(n - low), power(low), key, kind)
+        return let(new, lambda x: F.concat(F.lpad(x["a"].cast("string"), n - low, F.lit("0")),
+                                           F.lpad(x["b"].cast("string"), low, F.lit("0"))))
+    return let(digits, of)
 
 
 def luhn_sum(digits: Column) -> Column:
     """Luhn sum modulo 10 of a number that lacks its check digit."""
-    n = F.length(digits)
-
-    def add(total: Column, i: Column) -> Column:
-        digit = F.substr(digits, n - i, F.lit(1)).cast("int")
-        double = F.when(digit > 4, digit * 2 - 9).otherwise(digit * 2)
-        return total + F.when(i % 2 == 0, double).otherwise(digit)
+    def add(total: Column, digit: Column) -> Column:
+        value = digit.cast("int")
+        double = F.when(value > 4, value * 2 - 9).otherwise(value * 2)
+        return F.struct((total["sum"] + F.when(total["n"] % 2 == 0, double).otherwise(value)).alias("sum"), (total["n"] + 1).alias("n"))
 
-    return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), add) % 10
+    return F.aggregate(F.split(F.reverse(digits), ""), F.struct(F.lit(0).alias("sum"), F.lit(0).alias("n")), add, lambda t: t["sum"] % 10)
 
 
 def fill_in(shape: Column, digits: Column) -> Column:
     """``shape`` with its digits replaced by ``digits`` in order."""
     def put(state: Column, char: Column) -> Column:
         is_digit = char.between("0", "9")
-        return F.struct((state["n"] + F.when(is_digit, 1).otherwise(0)).alias("n"),
-                        F.concat(state["text"], F.when(is_digit, F.substr(digits, state["n"] + 1, F.lit(1))).otherwise(char)).alias("text"))
+        return F.struct(F.when(is_digit, F.substr(state["rest"], F.lit(2))).otherwise(state["rest"]).alias("rest"),
+                        F.concat(state["text"], F.when(is_digit, F.substr(state["rest"], F.lit(1), F.lit(1))).otherwise(char)).alias("text"))
 
-    start = F.struct(F.lit(0).alias("n"), F.lit("").alias("text"))
+    start = F.struct(digits.alias("rest"), F.lit("").alias("text"))
     return F.aggregate(F.split(shape, ""), start, put, lambda s: s["text"])
 
 
+def plain(found: Column) -> Column:
+    return F.regexp_replace(found, r"\D", "")
+
+
 def card_pseudonym(found: Column, key: str) -> Column:
     """The check digit keeps its distance from the right one, so valid numbers stay valid
     and no two numbers meet."""
-    digits = F.regexp_replace(found, r"\D", "")
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    new = permute_digits(body, key, "card")
-    check = F.pmod(F.substr(digits, F.length(digits)).cast("int") + luhn_sum(body) - luhn_sum(new), F.lit(10))
-    return fill_in(found, F.concat(new, check.cast("string")))
+    def of(digits: Column) -> Column:
+        body, last = F.substr(digits, F.lit(1), F.length(digits) - 1), F.substr(digits, F.length(digits)).cast("int")
+        check = lambda new: F.pmod(last + luhn_sum(body) - luhn_sum(new), F.lit(10))
+        return let(permute_digits(body, key, "card"), lambda new: F.concat(new, check(new).cast("string")))
+    return fill_in(found, let(plain(found), of))
 
 
 def phone_pseudonym(found: Column, key: str) -> Column:
     """The country code stays."""
     country = F.regexp_extract(found, r"^\+\d{1,3}", 0)
     rest = F.substr(found, F.length(country) + 1)
-    return F.concat(country, fill_in(rest, permute_digits(F.regexp_replace(rest, r"\D", ""), key, "phone")))
+    return F.concat(country, fill_in(rest, permute_digits(plain(rest), key, "phone")))
 
 
 def address_pseudonym(found: Column, key: str) -> Column:
     part = F.split(found, r"\.")
     pair = lambda i: part[i].cast("long") * 256 + part[i + 1].cast("long")
-    new = feistel(pair(0), pair(2), F.lit(65536).cast("long"), F.lit(65536).cast("long"), key, "address")
-    return F.concat_ws(".", *[x.cast("string") for h in ("a", "b") for x in (F.shiftright(new[h], 8), new[h] % 256)])
+    return let(feistel(pair(0), pair(2), F.lit(65536), F.lit(65536), key, "address"), lambda new: F.concat_ws(
+        ".", *[x.cast("string") for h in ("a", "b") for x in (F.shiftright(new[h], 8), new[h] % 256)]))
 
 
 def date_pseudonym(found: Column, key: str) -> Column:
     """A date in one of four forms; texts that are no date between 1800 and 2199 stay."""
-    forms = ["yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy"]
-    left, right = (F.lit(x).cast("long") for x in DAYS)
+    first, (left, right) = F.lit(FIRST_DAY).cast("date"), DAYS
+
+    def moved(day: Column) -> Column:
+        new = feistel(F.floor(day / right), day % right, F.lit(left), F.lit(right), key, "date")
+        return let(new, lambda x: F.date_add(first, (x["a"] * right + x["b"]).cast("int")))
+
     out = found
-    for form in reversed(forms):
-        day = F.datediff(F.try_to_date(found, form), F.lit(FIRST_DAY).cast("date")).cast("long")
-        new = feistel(F.floor(day / right), day % right, left, right, key, "date")
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (new["a"] * right + new["b"]).cast("int"))
-        out = F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(moved, form)).otherwise(out)
+    for form in ("dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy-MM-dd"):
+        day = F.datediff(F.try_to_date(found, form), first)
+        out = F.when(day.between(0, left * right - 1), F.date_format(moved(day), form)).otherwise(out)
     return out
 
 
@@ -125,7 +140,7 @@ def pseudonym(found: Column, key: str) -> Column:
                      F.regexp_extract(found, "@.*$", 0))
     return (F.when(found.contains("@"), email).when(found.startswith("+"), phone_pseudonym(found, key))
             .when(is_(ADDRESS), address_pseudonym(found, key)).when(is_(DATE), date_pseudonym(found, key))
-            .when(is_(SOCIAL), fill_in(found, permute_digits(F.regexp_replace(found, r"\D", ""), key, "social")))
+            .when(is_(SOCIAL), fill_in(found, permute_digits(plain(found), key, "social")))
             .otherwise(card_pseudonym(found, key)))
 
 
