@@ -143,10 +143,10 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, *, phases: int, carry: li
             .withColumns({"taken": taken, "position": F.get("copies", F.lit(0))["position"]}))
 
 
-def by_position(mixed: DataFrame) -> DataFrame:
+def by_position(mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """What :func:`mix_sources` returns, sorted by the position of each document's first
-    copy; those not taken come last."""
-    return mixed.orderBy(F.col("position").asc_nulls_last())
+    copy. Those not taken come last; sorting them by id spreads them over many tasks."""
+    return mixed.orderBy(F.col("position").asc_nulls_last(), id_col)
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
