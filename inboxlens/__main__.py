@@ -74,18 +74,20 @@ def main(argv=None) -> int:
 
         ex = extracts.read_email_extracts(spark, args.input)
         inc = IncrementalEngagement(spark, args.state, as_date(args.as_of))
-        months = inc.refresh(ex.events(), ex.send_jobs, dt.datetime.fromisoformat(args.up_to))
-        print(f"refreshed send months: {months}")
+        buckets = inc.refresh(ex.events(), ex.send_jobs, dt.datetime.fromisoformat(args.up_to))
+        print(f"refreshed {len(buckets)} buckets of send jobs")
     elif args.cmd == "stream-summary":
         from inboxlens.streaming import campaign_stream
 
-        jobs_df = extracts.read_table(spark, args.input, extracts.SEND_JOBS)
+        def send_jobs():
+            return extracts.read_table(spark, args.input, extracts.SEND_JOBS)
+
         if args.continuous:
             campaign_stream.start_campaign_summary_stream(
-                spark, args.landing, jobs_df, args.state, as_date(args.as_of)).awaitTermination()
+                spark, args.landing, send_jobs, args.state, as_date(args.as_of)).awaitTermination()
         else:
             campaign_stream.run_campaign_summary_stream(
-                spark, args.landing, jobs_df, args.state, as_date(args.as_of)).show(20, False)
+                spark, args.landing, send_jobs, args.state, as_date(args.as_of)).show(20, False)
     elif args.cmd == "query":
         fn = getattr(jobs, f"run_{args.name}", None) or getattr(reports, f"run_{args.name}", None)
         if fn is None:

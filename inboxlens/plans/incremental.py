@@ -1,23 +1,21 @@
 """Incremental refresh of the stored engagement fact and campaign summary.
 
 Extract rows arrive in batches (by ``extracted_at``). A fact row depends only
-on its send and on the events of the same (subscriberid, sendid) pair, plus
-the send's job. So a batch can only change fact rows of the pairs it touches
-(and of sends whose job changed), and those rows live in the send months of
-those sends. The stored fact and summary are Parquet tables partitioned by
-send month; each batch
-
-1. stores its raw rows as the partition ``_batch=<id>`` of the landed table
-   (rewriting that partition on a rerun, so a retried batch never doubles),
-2. finds the affected send months (a bounded list: one entry per month),
-3. recomputes the fact for those months from all landed rows and overwrites
-   only those month partitions (dynamic partition overwrite),
-4. recomputes the campaign summary for the same months from the stored fact,
-5. records the batch and its high mark; a restart resumes after the last
-   recorded batch and reprocesses an unrecorded one idempotently.
-
-After any sequence of batches covering all rows, the stored tables equal the
-full rebuild, whatever the batch boundaries.
+on the rows of its send job, so all stored tables are partitioned by a bucket
+of the send id, and a batch can only change the buckets of the send ids in it
+and of send jobs that changed. Each batch
+
+1. stores its raw rows under ``_batch=<id>``, replacing what an earlier attempt
+   at the same batch left,
+2. reads the landed rows of the touched buckets only, and replaces the fact and
+   the campaign summary of those buckets,
+3. stores the send jobs under the batch's id, and last records the batch with
+   its high mark and as-of date.
+
+Only recorded batches count: a restart after a stop at any point repeats the
+unrecorded batch and replaces what it left. A later as-of date rebuilds all
+buckets; an earlier one is refused. After any sequence of batches covering all
+rows, the stored tables equal the full rebuild.
 """
 
 from __future__ import annotations
@@ -38,10 +36,8 @@ from inboxlens.sources.extracts import (
     SENDS,
     UNSUBSCRIBES,
     EmailExtracts,
-    event_time,
 )
-from inboxlens.functions.times import utc_date
-from inboxlens.sources.store import cut_lineage
+from inboxlens.functions.times import as_date
 
 LANDED_COLUMNS = ["table_name", "subscriberkey", "subscriberid", "sendid", "eventdate",
                   "bouncecategory", "bouncereason", "extracted_at"]
@@ -81,8 +77,15 @@ def landed_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _send_month(date_col) -> F.Column:
-    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+# Campaigns are mailed within days, so a batch touches few send ids and few buckets.
+BUCKETS = 512
+PROGRESS_SCHEMA = "batch_id bigint, high_mark timestamp, as_of string"
+JOBS_SCHEMA = "sendid bigint, emailname string, subject string"
+LANDED_SCHEMA = ", ".join(f"{c} {t}" for c, t in _LANDED_TYPES.items()) + ", _batch int, _bucket int"
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("sendid"), F.lit(BUCKETS)).cast("int")
 
 
 class IncrementalEngagement:
@@ -91,121 +94,76 @@ class IncrementalEngagement:
     def __init__(self, spark: SparkSession, state_dir: str, as_of=DEFAULT_AS_OF):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.as_of = as_of
-
-    # -- locations -------------------------------------------------------
-    @property
-    def landed_path(self) -> str:
-        return f"{self.state_dir}/landed"
-
-    @property
-    def fact_path(self) -> str:
-        return f"{self.state_dir}/engagement_fact"
-
-    @property
-    def summary_path(self) -> str:
-        return f"{self.state_dir}/campaign_summary"
-
-    @property
-    def jobs_path(self) -> str:
-        return f"{self.state_dir}/send_jobs_snapshot"
+        self.as_of = as_date(as_of)
 
-    @property
-    def progress_path(self) -> str:
-        return f"{self.state_dir}/progress"
-
-    def _exists(self, path: str) -> bool:
+    def _read(self, name: str, schema: str) -> DataFrame:
+        """A stored table; empty if there is none, or only what a stopped write left."""
+        path = f"{self.state_dir}/{name}"
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        if not fs.exists(hpath):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
-    def _write_partitions(self, df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    def _replace_buckets(self, df: DataFrame, name: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(path))
+         .partitionBy("_bucket").parquet(f"{self.state_dir}/{name}"))
 
     # -- progress --------------------------------------------------------
+    def _last(self):
+        return self._read("progress", PROGRESS_SCHEMA).orderBy(F.col("batch_id").desc()).first()
+
     def last_batch(self) -> tuple[int, _dt.datetime | None]:
         """(last recorded batch id, its high mark); (0, None) before the first batch."""
-        if not self._exists(self.progress_path):
-            return 0, None
-        row = (self.spark.read.parquet(self.progress_path)
-               .orderBy(F.col("batch_id").desc()).select("batch_id", "high_mark").first())
-        return (0, None) if row is None else (int(row["batch_id"]), row["high_mark"])
-
-    def _record(self, batch_id: int, high_mark) -> None:
-        rec = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                                         F.lit(high_mark).cast("timestamp").alias("high_mark"))
-        self._write_partitions(rec.withColumn("_b", F.col("batch_id")), self.progress_path, ["_b"])
+        last = self._last()
+        return (0, None) if last is None else (int(last["batch_id"]), last["high_mark"])
 
     # -- reads -----------------------------------------------------------
-    def landed(self) -> DataFrame:
-        return self.spark.read.parquet(self.landed_path)
-
     def stored_fact(self) -> DataFrame:
         """The stored fact; empty (with its columns) before any send has landed."""
-        if not self._exists(self.fact_path):
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
+        return self._read("engagement_fact", FACT_SCHEMA + ", _bucket int").select(*FACT_COLUMNS)
 
     def stored_summary(self) -> DataFrame:
         """The stored campaign summary; empty before any send has landed."""
-        if not self._exists(self.summary_path):
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        return self.spark.read.parquet(self.summary_path).drop("send_month")
-
-    def _extracts(self, landed: DataFrame, send_jobs: DataFrame) -> EmailExtracts:
-        def table(name):
-            return landed.where(F.col("table_name") == name).drop("table_name", "_batch")
-        return EmailExtracts(table(SENDS), table(OPENS), table(CLICKS), table(BOUNCES), table(UNSUBSCRIBES),
-                             send_jobs)
+        return self._read("campaign_summary", SUMMARY_SCHEMA + ", _bucket int").drop("_bucket")
 
     # -- one batch ---------------------------------------------------------
     def apply_batch(self, batch_id: int, new_rows: DataFrame, send_jobs: DataFrame,
                     high_mark=None) -> list[int]:
         """Land one batch of raw event rows (``landed_rows`` layout) and refresh the
-        affected send months. Returns the refreshed months (yyyymm)."""
-        jobs = send_jobs.select("sendid", "emailname", "subject")
-        self._write_partitions(new_rows.select(*LANDED_COLUMNS).withColumn("_batch", F.lit(batch_id)),
-                               self.landed_path, ["_batch"])
-        landed = self.landed()
-        sends = landed.where(F.col("table_name") == SENDS)
-
-        touched = (self.spark.read.parquet(self.landed_path).where(F.col("_batch") == batch_id)
-                   .where(F.col("sendid").isNotNull()).select("subscriberid", "sendid").distinct())
-        changed_jobs = self._changed_jobs(jobs)
-        send_dates = sends.select("subscriberid", "sendid",
-                                  utc_date(event_time(sends)).alias("_d")).where(F.col("_d").isNotNull())
-        by_pair = send_dates.join(touched, ["subscriberid", "sendid"], "left_semi")
-        by_job = send_dates.join(changed_jobs, "sendid", "left_semi")
-        months_df = by_pair.unionByName(by_job).select(_send_month(F.col("_d")).alias("m")).distinct()
-        # At most one row per calendar month of send history.
-        months = sorted(r["m"] for r in months_df.collect())
-
-        if months:
-            month_filter = _send_month(utc_date(event_time(sends))).isin(months)
-            sends_m = sends.where(month_filter)
-            pairs_m = sends_m.select("subscriberid", "sendid").distinct()
-            events_m = landed.where(F.col("table_name") != SENDS).join(pairs_m, ["subscriberid", "sendid"],
-                                                                      "left_semi")
-            ex = self._extracts(sends_m.unionByName(events_m), jobs)
-            fact_m = engagement_fact(ex, self.as_of).withColumn("send_month", _send_month(F.col("send_date")))
-            self._write_partitions(fact_m, self.fact_path, ["send_month"])
-            fact_stored = self.spark.read.parquet(self.fact_path).where(F.col("send_month").isin(months))
-            summary_m = campaign_summary(fact_stored).withColumn("send_month", _send_month(F.col("send_date")))
-            self._write_partitions(summary_m, self.summary_path, ["send_month"])
-        jobs.write.mode("overwrite").parquet(self.jobs_path)
-        self._record(batch_id, high_mark)
-        return months
-
-    def _changed_jobs(self, jobs: DataFrame) -> DataFrame:
-        if not self._exists(self.jobs_path):
-            return jobs.select("sendid").distinct()
-        before = self.spark.read.parquet(self.jobs_path)
-        diff = jobs.exceptAll(before).unionByName(before.exceptAll(jobs))
-        # Checkpoint the changed ids: the snapshot they are read from is replaced
-        # at the end of the batch.
-        return cut_lineage(diff.select("sendid").distinct())
+        buckets it touches. Returns those buckets."""
+        last = self._last()
+        if last is not None and _dt.date.fromisoformat(last["as_of"]) > self.as_of:
+            raise ValueError(f"the stored tables are as of {last['as_of']}; {self.as_of} is earlier. Use a new state folder.")
+        (new_rows.select(*LANDED_COLUMNS).withColumn("_bucket", _bucket())
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("_bucket").parquet(f"{self.state_dir}/landed/_batch={batch_id}"))
+        jobs_path = f"{self.state_dir}/send_jobs/{batch_id}"
+        send_jobs.select("sendid", "emailname", "subject").write.mode("overwrite").parquet(jobs_path)
+        jobs = self.spark.read.schema(JOBS_SCHEMA).parquet(jobs_path)
+
+        landed = self._read("landed", LANDED_SCHEMA)
+        touched = landed
+        if last is not None and last["as_of"] == self.as_of.isoformat():
+            before = self._read(f"send_jobs/{last['batch_id']}", JOBS_SCHEMA)
+            changed = jobs.exceptAll(before).unionByName(before.exceptAll(jobs))
+            touched = landed.where(F.col("_batch") == batch_id).select("_bucket").union(changed.select(_bucket()))
+        # At most BUCKETS rows.
+        buckets = sorted(r["_bucket"] for r in touched.select("_bucket").distinct().collect())
+        if buckets:
+            rows = landed.where(F.col("_bucket").isin(buckets))
+            table = lambda name: rows.where(F.col("table_name") == name).drop("table_name", "_batch", "_bucket")
+            extracts = EmailExtracts(*map(table, (SENDS, OPENS, CLICKS, BOUNCES, UNSUBSCRIBES)),
+                                     jobs.where(_bucket().isin(buckets)))
+            self._replace_buckets(engagement_fact(extracts, self.as_of).withColumn("_bucket", _bucket()), "engagement_fact")
+            fact = self._read("engagement_fact", FACT_SCHEMA + ", _bucket int").where(F.col("_bucket").isin(buckets))
+            self._replace_buckets(campaign_summary(fact).withColumn("_bucket", _bucket()), "campaign_summary")
+        record = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
+                                            F.lit(high_mark).cast("timestamp").alias("high_mark"),
+                                            F.lit(self.as_of.isoformat()).alias("as_of"))
+        record.write.mode("overwrite").parquet(f"{self.state_dir}/progress/_b={batch_id}")
+        return buckets
 
     # -- a run over extract tables ------------------------------------------
     def refresh(self, tables: dict[str, DataFrame], send_jobs: DataFrame, up_to) -> list[int]:

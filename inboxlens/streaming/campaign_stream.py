@@ -4,19 +4,21 @@ The five event tables are read as file streams from their landing folders
 (new Parquet files as the platform exports them, in export order). The
 streams are unioned into one micro-batch stream; ``foreachBatch`` hands each
 micro-batch to :class:`inboxlens.plans.incremental.IncrementalEngagement`,
-which lands the rows under the micro-batch id and rewrites only the send
-months the rows can change. Rows that land weeks after their event still
-count, because the refresh recomputes from everything landed so far; no
-watermark drops them.
+which lands the rows under the micro-batch id and rewrites only the buckets of
+the send ids in them. Rows that land weeks after their event still count,
+because a bucket is recomputed from everything landed for it; no watermark
+drops them. The send jobs are read anew for each micro-batch, so campaigns that
+start while the stream runs get their names.
 
 Exactly once: Structured Streaming's checkpoint records which files each
 micro-batch read. A micro-batch replayed after a stop keeps its id, and every
-write of the refresh replaces partitions keyed by that id or by send month,
-so a replay neither loses nor double-counts rows.
+write of the refresh replaces partitions keyed by that id or by bucket, so a replay neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -65,15 +67,16 @@ def event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int =
     return landed_rows(streams)
 
 
-def start_campaign_summary_stream(spark: SparkSession, landing_dir: str, send_jobs: DataFrame,
-                                  state_dir: str, as_of=DEFAULT_AS_OF, available_now: bool = False,
+def start_campaign_summary_stream(spark: SparkSession, landing_dir: str,
+                                  send_jobs: Callable[[], DataFrame], state_dir: str, as_of=DEFAULT_AS_OF, available_now: bool = False,
                                   processing_time: str = "5 minutes", files_per_trigger: int = 1):
-    """Start the streaming query; returns the StreamingQuery."""
+    """Start the streaming query; returns the StreamingQuery. ``send_jobs`` is called for
+    each micro-batch and reads the table as it is then."""
     refresher = IncrementalEngagement(spark, f"{state_dir.rstrip('/')}/tables", as_of)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         high = batch.agg(F.max("extracted_at").alias("m")).first()["m"]
-        refresher.apply_batch(int(batch_id) + 1, batch, send_jobs, high)
+        refresher.apply_batch(int(batch_id) + 1, batch, send_jobs(), high)
 
     writer = (event_stream(spark, landing_dir, files_per_trigger).writeStream
               .foreachBatch(process)
@@ -87,7 +90,8 @@ def stored_campaign_summary(spark: SparkSession, state_dir: str, as_of=DEFAULT_A
     return IncrementalEngagement(spark, f"{state_dir.rstrip('/')}/tables", as_of).stored_summary()
 
 
-def run_campaign_summary_stream(spark: SparkSession, landing_dir: str, send_jobs: DataFrame, state_dir: str,
+def run_campaign_summary_stream(spark: SparkSession, landing_dir: str,
+                                send_jobs: Callable[[], DataFrame], state_dir: str,
                                 as_of=DEFAULT_AS_OF, files_per_trigger: int = 1) -> DataFrame:
     """Process everything that has landed (available-now trigger) and return the
     stored summary; rerunning later picks up only files that arrived since."""

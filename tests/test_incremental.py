@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from inboxlens.operators.campaigns import campaign_summary
@@ -112,9 +113,9 @@ def test_stream_catches_up_and_resumes(spark, scratch_dir):
 
     land(day(-1), day(20))
     land(day(20), day(47))
-    run_campaign_summary_stream(spark, landing, jobs, state)
+    run_campaign_summary_stream(spark, landing, lambda: jobs, state)
     land(day(47), day(200))
-    resumed = run_campaign_summary_stream(spark, landing, jobs, state)
+    resumed = run_campaign_summary_stream(spark, landing, lambda: jobs, state)
     assert rows(resumed.select(*summary.columns)) == rows(summary)
 
 
@@ -124,3 +125,54 @@ def test_nothing_landed_gives_empty_tables(spark, scratch_dir):
     assert inc.stored_summary().count() == 0
     assert inc.stored_summary().columns == summary.columns
     assert inc.stored_fact().count() == 0
+
+
+def test_unfinished_writes_of_a_stopped_batch_are_repeated(spark, scratch_dir):
+    t, jobs = tables(spark)
+    fact, _ = full(spark)
+    inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "stopped"))
+    os.makedirs(os.path.join(inc.state_dir, "progress", "_b=1", "_temporary"))
+    assert inc.last_batch() == (0, None)
+    inc.refresh(t, jobs, day(30))
+    for name in ("progress/_b=2", "send_jobs/2", "landed/_batch=2"):  # begun, without data files
+        os.makedirs(os.path.join(inc.state_dir, name, "_temporary"))
+    assert inc.last_batch()[0] == 1
+    inc.refresh(t, jobs, day(200))
+    assert rows(inc.stored_fact()) == rows(fact)
+
+
+def test_a_later_as_of_date_rebuilds_and_an_earlier_one_is_refused(spark, scratch_dir):
+    t, jobs = tables(spark)
+    fact, summary = full(spark)
+    state = os.path.join(scratch_dir, "moved")
+    IncrementalEngagement(spark, state, "2022-11-30").refresh(t, jobs, day(200))
+    moved = IncrementalEngagement(spark, state)
+    moved.refresh(t, jobs, day(201))
+    assert rows(moved.stored_fact()) == rows(fact)
+    assert rows(moved.stored_summary().select(*summary.columns)) == rows(summary)
+    with pytest.raises(ValueError, match="earlier"):
+        IncrementalEngagement(spark, state, "2022-11-30").refresh(t, jobs, day(202))
+
+
+def test_a_batch_touches_only_its_send_jobs(spark, scratch_dir):
+    t, jobs = tables(spark)
+    inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "few"))
+    assert len(inc.refresh(t, jobs, day(71))) > 2
+    before = {f: os.path.getmtime(f) for f in (x.removeprefix("file://") for x in inc.stored_fact().inputFiles())}
+    assert len(inc.refresh(t, jobs, day(76))) == 1  # one late click
+    after = {x.removeprefix("file://") for x in inc.stored_fact().inputFiles()}
+    assert len(before.keys() - after) == 1
+    renamed = jobs.withColumn("emailname", F.when(F.col("sendid") == 12, "New name").otherwise(F.col("emailname")))
+    assert len(inc.refresh(t, renamed, day(77))) == 1
+    assert {r[0] for r in inc.stored_summary().where("sendid = 12").select("emailname").collect()} == {"New name"}
+
+
+def test_campaigns_that_start_while_the_stream_runs_get_names(spark, scratch_dir):
+    t, jobs = tables(spark)
+    landing = os.path.join(scratch_dir, "landing-named")
+    for lo, hi in ((-1, 20), (20, 200)):
+        cut = (F.col("extracted_at") > F.lit(day(lo))) & (F.col("extracted_at") <= F.lit(day(hi)))
+        t["email_sends"].where(cut).coalesce(1).write.mode("append").parquet(os.path.join(landing, "email_sends"))
+    known = iter([jobs.where("sendid = 10"), jobs, jobs, jobs])
+    named = run_campaign_summary_stream(spark, landing, lambda: next(known), os.path.join(scratch_dir, "state-named"))
+    assert named.where("emailname is null").count() == 0
