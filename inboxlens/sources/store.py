@@ -1,15 +1,17 @@
 """Storing results as named tables and cutting lineage.
 
-A stored result is a Parquet folder ``<root>/<name>`` written with overwrite,
-read back and registered as a temporary view under ``name``: reports reread
-it instead of recomputing, and a rerun after a stop replaces the folder, so
-exactly one complete copy remains. ``root`` defaults to the session's
-warehouse folder, which a cluster points at shared storage.
+A stored result is a Parquet folder ``<root>/<name>/<version>``. Each run writes
+a new version, which counts once Spark's ``_SUCCESS`` marker is there, the last
+thing written: a stopped run leaves the earlier version in place, and results
+read before a rerun stay readable. Old versions are left for the owner of the
+folder to remove. ``root`` defaults to the session's warehouse folder, which a
+cluster points at shared storage.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +21,40 @@ def store_root(spark: SparkSession, root: str | None = None) -> str:
     """Folder under which named results are written."""
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    context, key = spark.sparkContext, "spark.sql.warehouse.dir"
+    if not context.master.startswith("local") and not context.getConf().contains(key):
+        raise RuntimeError(f"set {key} to a shared folder for this cluster, or name a folder")
+    return spark.conf.get(key).rstrip("/")
 
 
-def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return f"{store_root(spark, root)}/{name}"
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """Complete versions of a stored result, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath().getParent().toString()) for f in found or ())
 
 
 def materialize(df: DataFrame, name: str, root: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the named table, replacing an earlier version, and return the
-    stored copy (also registered as a temporary view called ``name``)."""
+    """Write ``df`` as a new version of the named table and return the stored copy (also
+    registered as a temporary view called ``name``)."""
     spark = df.sparkSession
-    path = table_location(spark, name, root)
-    writer = df.write.mode("overwrite").format("parquet")
+    path = f"{store_root(spark, root)}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.parquet(path)
     stored = spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
     return stored
 
 
 def read_result(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """Reread a result stored by :func:`materialize`."""
-    return spark.read.parquet(table_location(spark, name, root))
+    """Reread the latest complete version of a result stored by :func:`materialize`."""
+    versions = _versions(spark, f"{store_root(spark, root)}/{name}")
+    if not versions:
+        raise FileNotFoundError(f"no stored result {name!r}")
+    return spark.read.parquet(versions[-1])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

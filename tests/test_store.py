@@ -20,6 +20,14 @@ def test_materialize_replaces_earlier_version(spark, scratch_dir):
     assert os.listdir(scratch_dir) == ["numbers"]
 
 
+def test_earlier_results_and_stopped_writes(spark, scratch_dir):
+    first = materialize(spark.range(10), "kept", scratch_dir)
+    materialize(spark.range(3), "kept", scratch_dir)
+    assert first.count() == 10
+    os.makedirs(os.path.join(scratch_dir, "kept", "99999999999999999999-stopped", "_temporary"))
+    assert read_result(spark, "kept", scratch_dir).count() == 3
+
+
 def test_cut_lineage_writes_a_new_copy_each_time(spark):
     df = spark.range(5)
     a, b = cut_lineage(df), cut_lineage(df)
