@@ -96,13 +96,13 @@ def lifecycle(delivered, days_on_file, days_since_last_sent, days_since_last_ope
     )
     if fix_never_opened:
         rule = rule.when(dslo.isNull() & (dsls <= 365), NEVER_OPENED)
-    has_sent = dsls.isNotNull()
+    # Ordered upper limits, in days since the last open.
     return (
-        rule.when(has_sent & (o <= 45), ENGAGED)
-        .when(has_sent & (o > 45) & (o <= 90), ENGAGED_AT_RISK)
-        .when(has_sent & (o > 90) & (o <= 180), INACTIVE)
-        .when(has_sent & (o > 180) & (o < 365), DORMANT)
-        .otherwise(OTHER)
+        rule.when(dsls.isNull() | (o >= 365), OTHER)
+        .when(o <= 45, ENGAGED)
+        .when(o <= 90, ENGAGED_AT_RISK)
+        .when(o <= 180, INACTIVE)
+        .otherwise(DORMANT)
     )
 
 

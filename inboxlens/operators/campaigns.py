@@ -141,12 +141,12 @@ def campaign_rankings(performance: DataFrame, n: int = DEFAULT_TOP_N) -> DataFra
     return out
 
 
-def campaign_reach_approx(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def campaign_reach_approx(fact: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Per sendid: HyperLogLog++ estimates of distinct recipients, openers and clickers.
 
     The sketches merge map-side, so a send job holding a large share of all sends
-    is aggregated in parallel; a standard error of 1% keeps estimates within 5%
-    of the exact count with a wide margin.
+    is aggregated in parallel; a standard error of 2% keeps estimates within 5%
+    of the exact count for nearly all sends, in small sketches.
     """
     key = F.col("subscriberkey")
     return fact.groupBy("sendid").agg(

@@ -28,17 +28,13 @@ def subscriber_key_conflicts(extracts: EmailExtracts) -> DataFrame:
         part = df.select("subscriberid", "subscriberkey")
         ids = part if ids is None else ids.unionByName(part)
     per_key = ids.groupBy("subscriberid", "subscriberkey").agg(F.count(F.lit(1)).alias("_rows"))
-    per_norm = (per_key.where(F.col("subscriberkey").isNotNull())
-                .groupBy("subscriberid", _normalised_key("subscriberkey").alias("_norm"))
-                .agg(F.count(F.lit(1)).alias("_keys")))
-    variants = per_norm.groupBy("subscriberid").agg(
+    per_norm = (per_key.groupBy("subscriberid", _normalised_key("subscriberkey").alias("_norm"))
+                .agg(F.count("subscriberkey").alias("_keys"), F.sum("_rows").alias("_rows")))
+    return (per_norm.groupBy("subscriberid").agg(
         F.sum("_keys").alias("key_count"),
-        F.coalesce(F.sum(F.when(F.col("_keys") >= 2, F.col("_keys"))), F.lit(0)).alias("variant_count"))
-    rows = per_key.groupBy("subscriberid").agg(F.sum("_rows").alias("rows"))
-    return (variants.where(F.col("key_count") >= 2)
-            .join(rows, "subscriberid")
-            .select("subscriberid", F.col("key_count").cast("long"), F.col("variant_count").cast("long"),
-                    F.col("rows").cast("long")))
+        F.coalesce(F.sum(F.when(F.col("_keys") >= 2, F.col("_keys"))), F.lit(0)).alias("variant_count"),
+        F.sum("_rows").alias("rows"))
+        .where((F.col("key_count") >= 2) & F.col("subscriberid").isNotNull()))
 
 
 def orphan_events(extracts: EmailExtracts,

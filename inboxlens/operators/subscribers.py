@@ -63,6 +63,11 @@ def unsubscribe_exclusion(fact: DataFrame,
     return _with_last_unsubscribe(fact, broadcast_bytes).where(_kept()).select(*FACT_COLUMNS)
 
 
+# Columns of the fact that subscriber_activity reads.
+ACTIVITY_COLUMNS = ["subscriberkey", "sendid", "send_date", "isbounced", "total_opens", "last_open_time",
+                    "total_clicks", "last_click_time", "unsubscribed_time"]
+
+
 def subscriber_activity(fact: DataFrame, as_of=DEFAULT_AS_OF, windows=WINDOWS,
                         broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """One row per subscriberkey that keeps at least one send after the exclusion

@@ -158,11 +158,10 @@ def run_bottom_campaigns(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
 
 
 def run_campaign_rankings(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                          start=DEFAULT_REPORT_START, end=DEFAULT_REPORT_END, n: int = DEFAULT_TOP_N,
-                          root: str | None = None) -> DataFrame:
+                          start=DEFAULT_REPORT_START, end=DEFAULT_REPORT_END, n: int = DEFAULT_TOP_N) -> DataFrame:
     """All eight lists from one stored per-name performance table (small), so the
     fact is built once rather than once per list."""
-    perf = materialize(_performance(spark, base_dir, as_of, start, end), "campaign_performance", root)
+    perf = cut_lineage(_performance(spark, base_dir, as_of, start, end))
     return C.campaign_rankings(perf, n)
 
 
@@ -194,7 +193,7 @@ def run_unsubscribe_exclusion(spark: SparkSession, base_dir: str, as_of=DEFAULT_
 
 
 def _activity(spark, base_dir, as_of):
-    return S.subscriber_activity(_stored_fact(spark, base_dir, as_of), as_of)
+    return S.subscriber_activity(cut_lineage(_fact(spark, base_dir, as_of).select(*S.ACTIVITY_COLUMNS)), as_of)
 
 
 def run_windowed_engagement(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
