@@ -34,6 +34,24 @@ def session(app: str) -> SparkSession:
     return builder.getOrCreate()
 
 
+def _option(text: str) -> tuple[str, object]:
+    """``name=value``; the value is a number where it reads as one, else text."""
+    name, found, value = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError(f"{text!r} is not name=value")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            pass
+    return name, value
+
+
+def _add_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job, such as start=2022-06-01, t1=40 or customer=buyer_id")
+
+
 def main(argv=None) -> int:
     p = argparse.ArgumentParser(prog="inboxlens", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="cmd", required=True)
@@ -42,6 +60,8 @@ def main(argv=None) -> int:
         s.add_argument("--input", required=True)
         s.add_argument("--output")
         s.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
+        if name != "load-extracts":
+            _add_options(s)
     r = sub.add_parser("refresh-fact")
     r.add_argument("--input", required=True)
     r.add_argument("--state", required=True)
@@ -57,6 +77,7 @@ def main(argv=None) -> int:
     q.add_argument("name")
     q.add_argument("--input", required=True)
     q.add_argument("--show", type=int, default=20)
+    _add_options(q)
     args = p.parse_args(argv)
 
     spark = session(f"inboxlens-{args.cmd}")
@@ -64,9 +85,11 @@ def main(argv=None) -> int:
     from inboxlens.sources import extracts
 
     if args.cmd == "email-report":
-        reports.run_email_segments_report(spark, args.input, as_date(args.as_of), root=args.output).show(100, False)
+        reports.run_email_segments_report(spark, args.input, as_date(args.as_of), root=args.output,
+                                          **dict(args.set)).show(100, False)
     elif args.cmd == "ltv-report":
-        reports.run_ltv_segments_report(spark, args.input, as_date(args.as_of), root=args.output).show(100, False)
+        reports.run_ltv_segments_report(spark, args.input, as_date(args.as_of), root=args.output,
+                                        **dict(args.set)).show(100, False)
     elif args.cmd == "load-extracts":
         jobs.run_load_email_extracts(spark, args.input, root=args.output).show(100, False)
     elif args.cmd == "refresh-fact":
@@ -92,7 +115,7 @@ def main(argv=None) -> int:
         fn = getattr(jobs, f"run_{args.name}", None) or getattr(reports, f"run_{args.name}", None)
         if fn is None:
             p.error(f"unknown query {args.name!r}")
-        fn(spark, args.input).show(args.show, False)
+        fn(spark, args.input, **dict(args.set)).show(args.show, False)
     return 0
 
 

@@ -29,6 +29,7 @@ from inboxlens.config import (
     DEFAULT_TRANSITION_DAYS,
     as_date,
 )
+from inboxlens.operators import behaviour as B
 from inboxlens.operators import campaigns as C
 from inboxlens.operators import distribution as D
 from inboxlens.operators import fact as FA
@@ -432,3 +433,17 @@ SELECT threshold_rank::INTEGER AS threshold_rank, threshold::DOUBLE AS threshold
                             ORDER BY abs(c.open_rate - th.threshold), c.open_rate) AS rn
   FROM th CROSS JOIN cdf c)
 WHERE rn = 1"""
+
+
+# -- behaviour over time --------------------------------------------------------
+
+def run_purchase_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return B.purchase_cohorts(X.read_purchases(spark, base_dir))
+
+
+def run_link_clicks(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return B.link_clicks(X.read_table(spark, base_dir, X.CLICKS), as_of)
+
+
+def run_contact_pressure(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    return B.contact_pressure(_extracts(spark, base_dir), as_of, days)

@@ -31,6 +31,7 @@ from inboxlens.operators import value as V
 from inboxlens.plans.jobs import CURVE_DEFAULT_THRESHOLDS, PURCHASE_COLUMNS
 from inboxlens.sources import extracts as X
 from inboxlens.sources.store import cut_lineage, materialize
+from inboxlens.sources.warehouse import purchases_from_catalog
 
 T1, T2 = DEFAULT_TIER_THRESHOLDS
 _MANIFEST_SCHEMA = "table_name string, rows bigint"
@@ -186,14 +187,19 @@ def email_ltv_segments(extracts: X.EmailExtracts, purchases: DataFrame, as_of=DE
 
 
 def run_email_segments_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                              root: str | None = None) -> DataFrame:
-    return _manifest(spark, email_segments_report(X.read_email_extracts(spark, base_dir), as_of, root=root))
+                              root: str | None = None, **options) -> DataFrame:
+    """``options``: report range, tier thresholds and the other parameters of
+    :func:`email_segments_report`."""
+    return _manifest(spark, email_segments_report(X.read_email_extracts(spark, base_dir), as_of, root=root, **options))
 
 
 def run_ltv_segments_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                            root: str | None = None) -> DataFrame:
-    return _manifest(spark, ltv_segments_report(X.read_purchases(spark, base_dir), as_of,
-                                                root=root, **PURCHASE_COLUMNS))
+                            root: str | None = None, table: str | None = None, **columns) -> DataFrame:
+    """``table``: a catalog table to read instead of the purchases in ``base_dir``;
+    ``columns``: its ``customer``, ``date`` and ``amount`` columns."""
+    columns = PURCHASE_COLUMNS | columns
+    purchases = purchases_from_catalog(spark, table, **columns) if table else X.read_purchases(spark, base_dir)
+    return _manifest(spark, ltv_segments_report(purchases, as_of, root=root, **columns))
 
 
 def run_email_ltv_segments(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

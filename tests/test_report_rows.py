@@ -6,7 +6,9 @@ All keys, ids and amounts are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from inboxlens.functions.times import parse_event_time
@@ -15,6 +17,7 @@ from inboxlens.operators import lifecycle as LC
 from inboxlens.operators import quality as Q
 from inboxlens.operators import tiers as T
 from inboxlens.operators import value as V
+from inboxlens.plans.catalog import customer_value
 from inboxlens.sources.extracts import EmailExtracts
 from tests.test_traps import extracts
 
@@ -107,3 +110,17 @@ def test_purchase_gaps_across_sort_partitions(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert gaps[0] is None and gaps[900] is None and gaps[901] is None and gaps[902] is None
     assert all(gaps[i] == 2 for i in range(1, 400))
+
+
+def test_customer_value_from_a_catalog_table(spark):
+    day = lambda *a: dt.datetime(*a)
+    rows = [(1, day(2022, 12, 1), 10.0), (1, day(2022, 12, 11), 20.0), (2, day(2020, 1, 1), 5.0), (None, day(2020, 1, 1), 5.0)]
+    spark.createDataFrame(rows, "buyer long, at timestamp, paid double").createOrReplaceTempView("till")
+    output = f"value_{uuid.uuid4().hex}"
+    for _ in range(2):  # the second run replaces the first
+        found = {r["customer_id"]: r for r in customer_value(spark, "till", output, "buyer", "at", "paid").collect()}
+    assert (found[1]["p12m_txns"], found[1]["p12m_netsales"], found[1]["avg_rev_12m"]) == (2, 30.0, 15.0)
+    assert found[1]["days_since_last_purchase"] == 51 and found[1]["index"] == 5.1 and found[1]["segment_recency"] == "Delayed"
+    assert found[2]["p12m_txns"] == found[None]["p12m_txns"] == 0 and found[2]["segment_recency"] == "Delayed"
+    with pytest.raises(ValueError, match="lacks"):
+        customer_value(spark, "till", output, "buyer", "when", "paid")
