@@ -21,6 +21,8 @@ from inboxlens.config import as_date
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
 US_12H_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 _SECONDS_PER_DAY = 86400
 _SECONDS_PER_HOUR = 3600
 
@@ -35,7 +37,7 @@ def parse_event_time(text) -> Column:
     Invalid calendar values (month 13, 30 February, hour 13 PM) give NULL, as
     does any other shape, including lenient forms such as '2022-1-01'.
     """
-    t = F.trim(_col(text), F.lit(" \t\n\x0b\f\r"))
+    t = F.trim(_col(text), F.lit(WHITE_SPACE))
     iso = F.when(t.rlike(ISO_PATTERN), F.concat(t, F.lit("Z")))
     hh = F.regexp_extract(t, US_12H_PATTERN, 4).cast("int")
     hour24 = (hh % 12) + F.when(F.regexp_extract(t, US_12H_PATTERN, 7) == "PM", 12).otherwise(0)

@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inboxlens.functions.times import WHITE_SPACE
 from inboxlens.operators.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from inboxlens.sources.extracts import SENDS, EmailExtracts
 
 
-def _normalised_key(col: str) -> F.Column:
+def normalised_key(col: str) -> F.Column:
     """Key with surrounding white space removed and case folded."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    return F.lower(F.trim(F.col(col), F.lit(WHITE_SPACE)))
 
 
 def subscriber_key_conflicts(extracts: EmailExtracts) -> DataFrame:
@@ -28,7 +29,7 @@ def subscriber_key_conflicts(extracts: EmailExtracts) -> DataFrame:
         part = df.select("subscriberid", "subscriberkey")
         ids = part if ids is None else ids.unionByName(part)
     per_key = ids.groupBy("subscriberid", "subscriberkey").agg(F.count(F.lit(1)).alias("_rows"))
-    per_norm = (per_key.groupBy("subscriberid", _normalised_key("subscriberkey").alias("_norm"))
+    per_norm = (per_key.groupBy("subscriberid", normalised_key("subscriberkey").alias("_norm"))
                 .agg(F.count("subscriberkey").alias("_keys"), F.sum("_rows").alias("_rows")))
     return (per_norm.groupBy("subscriberid").agg(
         F.sum("_keys").alias("key_count"),

@@ -33,7 +33,9 @@ from inboxlens.operators import behaviour as B
 from inboxlens.operators import campaigns as C
 from inboxlens.operators import distribution as D
 from inboxlens.operators import fact as FA
+from inboxlens.operators import forecast
 from inboxlens.operators import lifecycle as LC
+from inboxlens.operators import persons as P
 from inboxlens.operators import quality as Q
 from inboxlens.operators import subscribers as S
 from inboxlens.operators import tiers as T
@@ -447,3 +449,33 @@ def run_link_clicks(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def run_contact_pressure(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
     return B.contact_pressure(_extracts(spark, base_dir), as_of, days)
+
+
+def run_repurchase_propensity(spark: SparkSession, base_dir: str, cutoff="2022-08-04", days: int = 180) -> DataFrame:
+    return forecast.repurchase_propensity(X.read_purchases(spark, base_dir), cutoff, days)
+
+
+# -- persons ----------------------------------------------------------------------
+
+def _people(spark, base_dir):
+    return P.person_identity_map(P.account_keys(_extracts(spark, base_dir), X.read_purchases(spark, base_dir),
+                                                X.read_table(spark, base_dir, X.LOYALTY_CARDS)))
+
+
+def run_person_identity_map(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store which accounts belong to one person, the link between email and value reports."""
+    return materialize(_people(spark, base_dir), "person_identity_map", root)
+
+
+def run_do_not_mail_list(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store the accounts of all people who unsubscribed."""
+    ex = _extracts(spark, base_dir)
+    listed = P.do_not_mail_list(_people(spark, base_dir), ex.unsubscribes, ex.sends)
+    return materialize(listed, "do_not_mail_list", root)
+
+
+def run_campaign_revenue_attribution(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Purchases, buyers and revenue per campaign clicked in the ``days`` before."""
+    ex = _extracts(spark, base_dir)
+    people = cut_lineage(_people(spark, base_dir))
+    return P.campaign_revenue_attribution(people, ex.clicks, X.read_purchases(spark, base_dir), ex.send_jobs, days)

@@ -24,6 +24,7 @@ BOUNCES = "email_bounces"
 UNSUBSCRIBES = "email_unsubscribes"
 SEND_JOBS = "send_jobs"
 PURCHASES = "purchases"
+LOYALTY_CARDS = "loyalty_cards"
 
 EVENT_TABLES = (SENDS, OPENS, CLICKS, BOUNCES, UNSUBSCRIBES)
 EMAIL_TABLES = EVENT_TABLES + (SEND_JOBS,)
@@ -39,6 +40,7 @@ REQUIRED_COLUMNS = {
     UNSUBSCRIBES: _EVENT_KEYS,
     SEND_JOBS: ("sendid", "emailname", "subject"),
     PURCHASES: ("member_id", "checkdate", "netsalesamount"),
+    LOYALTY_CARDS: ("member_id", "subscriberkey"),
 }
 
 DECLARED_TYPES = {
