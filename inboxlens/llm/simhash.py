@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.llm.common import as_bytes
+from inboxlens.operators.links import components
 from inboxlens.sources.store import cut_lineage
 
 SEED = 42
@@ -187,27 +188,6 @@ def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(_links(max_bits), "a bigint, b bigint").distinct())
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``code`` and ``root`` (the smallest code of its component) for all linked codes but
-    the roots. Large-star and small-star steps alternate until nothing changes: each node
-    hands its neighbours on to the smallest of them. Minima are aggregated before the
-    join, so a node with very many neighbours needs no task of its own."""
-    def star(edges: DataFrame) -> DataFrame:
-        least = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        return edges.join(least, "u")
-
-    edges, before = cut_lineage(links), None
-    while True:
-        now = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before or not now[0]:
-            return edges.select(F.greatest("a", "b").alias("code"), F.least("a", "b").alias("root"))
-        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))
-        large = star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
-        small = star(large)
-        small = small.select(F.col("v").alias("a"), F.col("m").alias("b")).union(small.select("u", "m"))
-        edges, before = cut_lineage(small.where("a != b").distinct()), now
-
-
 def near_duplicates(prints: DataFrame, max_bits: int, id_col: str = "doc_id") -> DataFrame:
     """Adds ``component_id``, the smallest id reachable through links, to rows that hold
     an id and a ``fingerprint``.
@@ -217,7 +197,7 @@ def near_duplicates(prints: DataFrame, max_bits: int, id_col: str = "doc_id") ->
     table gives an empty result. Store ``prints`` first: it is read several times.
     """
     codes = cut_lineage(prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min(id_col).alias("least")))
-    roots = components(near_links(codes.select("code"), max_bits))
+    roots = components(near_links(codes.select("code"), max_bits)).withColumnRenamed("node", "code")
     rooted = codes.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
     # Codes without links, nearly all of them, need no second look.
     groups = rooted.join(roots.select("root").distinct(), "root", "left_semi").groupBy("root").agg(F.min("least").alias("group_least"))
