@@ -6,7 +6,7 @@ not needed again. :func:`find_items` merges the postings of many documents
 into one list per term and looks up every window of consecutive test words:
 it takes the list of the window's rarest term, shifts it to where the window
 would start, and intersects it with the next rarest until nothing or a match
-is left. First it allows every term a few words of play, which finds passages
+is left; many windows are looked up together. First it allows every term a few words of play, which finds passages
 with small edits; those without any play are exact.
 
 The test set is a stated query set. It goes to the executors in blocks of
@@ -15,6 +15,7 @@ bounded size, so a larger one means more blocks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -27,6 +28,7 @@ from inboxlens.llm.common import as_bytes
 
 BLOCK_BYTES = 16 << 20
 SEGMENT_POSTINGS = 4 << 20
+STARTS_AT_ONCE = 1 << 20
 RESULT = ("n_words", "matches", "n_hit", "items", "contaminated")
 MATCH = "array<struct<item:string,first:int,last:int,exact:boolean>>"
 # Words are runs of digits, letters and bytes beyond ASCII; A-Z count as a-z.
@@ -54,13 +56,14 @@ def build_test_set(items: list[tuple[str, str | None]], width: int) -> TestSet:
     return TestSet(terms, np.array(rows, dtype=np.int64).reshape(-1, width), np.array(owner, dtype=np.int64), [str(i) for i, _ in items])
 
 
-def test_blocks(benchmark: DataFrame, width: int, item_col: str = "item_id", text_col: str = "text") -> list[TestSet]:
-    """The test set in blocks of about ``BLOCK_BYTES`` of text."""
+def test_blocks(benchmark: DataFrame, width: int, item_col: str = "item_id", text_col: str = "text") -> Iterator[TestSet]:
+    """The test set in blocks of about ``BLOCK_BYTES`` of text, one at a time."""
     size = benchmark.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n = 1 + size // BLOCK_BYTES
     block = F.pmod(F.xxhash64(F.col(text_col)), F.lit(n))
-    return [build_test_set(sorted((r[0] or "", r[1] or "") for r in benchmark.where(block == i)
-                                  .select(F.col(item_col).cast("string"), text_col).collect()), width) for i in range(n)]
+    for i in range(n):
+        rows = benchmark.where(block == i).select(F.col(item_col).cast("string"), text_col).collect()
+        yield build_test_set(sorted((r[0] or "", r[1] or "") for r in rows), width)
 
 
 def index_postings(text_col: str, shared) -> Column:
@@ -81,35 +84,42 @@ def index_postings(text_col: str, shared) -> Column:
     return of(as_bytes(text_col))
 
 
-def _within(places: np.ndarray, start: np.ndarray, play: int) -> np.ndarray:
-    """Which of ``start`` have one of the sorted ``places`` at most ``play`` away."""
-    i = np.searchsorted(places, start - play)
-    return (i < len(places)) & (places[np.minimum(i, len(places) - 1)] <= start + play)
-
-
 def _occurrences(test: TestSet, terms: np.ndarray, places: np.ndarray, play: int) -> tuple[np.ndarray, ...]:
     """Window, start and exactness of all matches in one segment of postings."""
     order = np.argsort(terms, kind="stable")
-    terms, places = terms[order], places[order]
+    terms, places = terms[order].astype(np.int64), places[order]
     bounds = np.searchsorted(terms, np.arange(len(test.terms) + 1))
     count = np.append(np.diff(bounds), np.iinfo(np.int64).max)  # the last, for -1: no term
-    frequency = count[test.windows]
-    found = []
-    for w in np.flatnonzero(frequency.min(axis=1) > 0) if len(test.windows) else ():
-        window = test.windows[w]
-        rarest = [i for i in np.argsort(frequency[w], kind="stable") if window[i] >= 0]
-        lists = [places[bounds[window[i]]:bounds[window[i] + 1]] - i for i in rarest]
-        start = lists[0]
-        for other in lists[1:]:
-            start = start[_within(other, start, play)]
-            if not len(start):
-                break
-        if len(start):
-            exact = np.ones(len(start), dtype=bool)
-            for other in lists[1:] if play else ():
-                exact &= _within(other, start, 0)
-            found.append((np.full(len(start), w), start, exact))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))
+    frequency, width = count[test.windows], test.windows.shape[1]
+    # Term and place as one number, so that one sorted array holds the lists of all terms.
+    span = int(places.max(initial=0)) + width + play + 1
+    postings = terms * span + places
+
+    def holds(term: np.ndarray, place: np.ndarray, play: int) -> np.ndarray:
+        """Whether each term stands at most ``play`` words from its place; no term always does."""
+        i = np.searchsorted(postings, term * span + place - play)
+        near = postings[np.minimum(i, len(postings) - 1)] <= term * span + place + play
+        return (term < 0) | ((i < len(postings)) & near)
+
+    rarest = np.argsort(frequency, axis=1, kind="stable")
+    windows = np.flatnonzero(frequency.min(axis=1, initial=np.iinfo(np.int64).max) > 0) if len(postings) else np.zeros(0, int)
+    starts = frequency[windows].min(axis=1, initial=np.iinfo(np.int64).max)
+    cuts = np.flatnonzero(np.diff(np.cumsum(starts) // STARTS_AT_ONCE)) + 1
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, bool))]
+    for some, n in zip(np.split(windows, cuts), np.split(starts, cuts)):
+        window = np.repeat(some, n)
+        nth = np.arange(len(window)) - np.repeat(np.cumsum(n) - n, n)
+        at = rarest[window, 0]
+        start = places[bounds[test.windows[window, at]] + nth] - at
+        for k in range(1, width):
+            at = rarest[window, k]
+            left = holds(test.windows[window, at], start + at, play)
+            window, start = window[left], start[left]
+        exact = np.ones(len(start), dtype=bool)
+        for k in range(width if play else 0):
+            exact &= holds(test.windows[window, k], start + k, 0)
+        found.append((window, start, exact))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _search(test: TestSet, sizes: np.ndarray, terms: list[bytes], positions: list[bytes], play: int) -> list[list[dict]]:
