@@ -101,13 +101,13 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, *, phases: int, carry: li
 
     Documents without words have size 0 and are not taken. A null source is a source.
     Sources without a schedule get weight 0. Repeated rows and repeated ids are separate
-    documents. The order within a source follows a hash of id and size, so reruns agree;
+    documents. The order within a source follows a hash of id and text, so reruns agree;
     rows equal in both are interchangeable. An empty table gives an empty result. Input
     columns named like result columns are replaced.
     """
     kept = [c for c in (carry or docs.columns) if c.lower() not in RESULT]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], source_key(F.col(source_col)).alias("_mix_key"),
-                       F.xxhash64(F.lit(seed), F.col(id_col)).alias("_mix_hash"),
+                       F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("_mix_hash"),
                        word_count(F.col(text_col)).alias("_mix_size"))
     sizes = (rows.groupBy(F.col("_mix_key").alias("key"))
              .agg(F.sum("_mix_size").alias("source_size"), F.count(F.lit(1)).alias("docs")))
