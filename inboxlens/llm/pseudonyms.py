@@ -26,12 +26,16 @@ FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 # A domain has at most 127 parts. Without a limit, Java's matcher overflows its stack on very long ones.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+# Without a country code: (555) 010-9999, 555-010-9999 or 555.010.9999.
+LOCAL_PHONE = r"(?<![\d.-])(?:\(\d{3}\) ?\d{3}-|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}(?![\d-]|\.\d)"
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])|(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![A-Za-z\d])\d(?:[ -]?\d){12,18}(?![A-Za-z\d])"
-ANY = "|".join((EMAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD))
+ANY = "|".join((EMAIL, PHONE, LOCAL_PHONE, ADDRESS, DATE, SOCIAL, CARD))
 
 
 def keyed(key: str, *parts: Column | str) -> Column:
@@ -107,8 +111,9 @@ def card_pseudonym(found: Column, key: str) -> Column:
 
 
 def phone_pseudonym(found: Column, key: str) -> Column:
-    """The country code stays."""
-    country = F.regexp_extract(found, r"^\+\d{1,3}", 0)
+    """The country code stays, and the rest depends on its digits only: a number is the same
+    however it is punctuated, with and without its country code."""
+    country = F.regexp_extract(found, COUNTRY, 0)
     rest = F.substr(found, F.length(country) + 1)
     return F.concat(country, fill_in(rest, permute_digits(plain(rest), key, "phone")))
 
@@ -139,7 +144,7 @@ def pseudonym(found: Column, key: str) -> Column:
     is_ = lambda pattern: found.rlike(f"^(?:{pattern})$")
     email = F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(found), F.lit(key)), 256), 1, 16),
                      F.regexp_extract(found, "@.*$", 0))
-    return (F.when(found.contains("@"), email).when(found.startswith("+"), phone_pseudonym(found, key))
+    return (F.when(found.contains("@"), email).when(found.startswith("+") | is_(LOCAL_PHONE), phone_pseudonym(found, key))
             .when(is_(ADDRESS), address_pseudonym(found, key)).when(is_(DATE), date_pseudonym(found, key))
             .when(is_(SOCIAL), fill_in(found, permute_digits(plain(found), key, "social")))
             .otherwise(card_pseudonym(found, key)))
