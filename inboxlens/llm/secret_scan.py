@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 LEDGER = "blob string, rules array<string>, findings array<struct<rule:string,start:int,end:int>>"
 
 # Kind, pattern, and the group and length a match needs to count. Patterns see ASCII classes only.
-# None rereads a long run of characters from each of its places, so time grows with the text's length.
+# None rereads a long run of characters from each of its places, so time grows with the text's length;
+# patterns that start with fixed characters are much faster.
 RULES = (
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
     ("hosting_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
-    ("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
-    ("login_in_url", r"[a-z][a-z0-9+.-]{0,20}://[^\s:/@]{1,100}:[^\s:/@]{1,100}@", 0, 1),
+    ("web_token", r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    ("login_in_url", r"://[^\s:/@]{1,100}:[^\s:/@]{1,100}@", 0, 1),
 )
 
 
