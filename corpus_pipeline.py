@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.llm import decontamination, jobs, mixing, quality_rules, sharding, simhash
 from inboxlens.llm.common import read_table
-from inboxlens.sources.store import cut_lineage
+from inboxlens.sources.store import cut_lineage, stored_place
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -44,8 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard and their place in it."""
-    return sharding.assign_shards(sharding.measure(docs))
+    """Documents with their shard and their place in it. ``docs`` is the stored mix: each
+    shard keeps its training order."""
+    return sharding.assign_shards(sharding.measure(docs, place=stored_place(docs)))
 
 
 STAGES = [

@@ -6,29 +6,36 @@ group that alone exceeds an eighth of a shard is cut into pieces instead.
 That leaves a few hundred units per shard, whatever the size of the input.
 The units are placed from the largest down, each in the shard where the dot
 product of its size vector with the shard's remaining capacity is highest.
+
+Within a shard, documents can keep the order they had in a stored table. They
+are counted by shard and block of that table, and numbered within each block, so
+no shard has to pass through one task.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.llm.common import word_count
 
 BUNDLES_PER_SHARD = 256
 PIECES_PER_SHARD = 8
+BLOCK_ROWS = 65536
 
 
 def measure(docs: DataFrame, carry: list[str] | None = None, id_col: str = "doc_id",
-            text_col: str = "text") -> DataFrame:
+            text_col: str = "text", place: Column | None = None) -> DataFrame:
     """The columns in ``carry`` (default: all) with what placing needs: bytes (one more
-    than the text has, so empty documents count), words, and hashes of text and id."""
+    than the text has, so empty documents count), words, hashes of text and id, and, if
+    slots are to follow an order, ``place`` as :func:`stored_place` gives it."""
     text = F.col(text_col)
+    ordered = [] if place is None else [place.alias("_pack_place")]
     return docs.select(*[F.col(f"`{c}`") for c in (carry or docs.columns)],
                        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("_pack_bytes"),
                        word_count(text).alias("_pack_words"), F.xxhash64(text).alias("_pack_text"),
-                       F.xxhash64(F.col(id_col)).alias("_pack_id"))
+                       F.xxhash64(F.col(id_col)).alias("_pack_id"), *ordered)
 
 
 def place(units: np.ndarray, n_shards: int) -> np.ndarray:
@@ -42,9 +49,22 @@ def place(units: np.ndarray, n_shards: int) -> np.ndarray:
     return shards
 
 
+def number_in_order(rows: DataFrame) -> DataFrame:
+    """Adds ``_pack_slot``, which counts the rows of each ``_pack_shard`` by ``_pack_place``."""
+    place = F.col("_pack_place")
+    block = F.struct(place["part"], place["file"], F.floor(place["row"] / BLOCK_ROWS).alias("block"))
+    rows, group = rows.withColumn("_pack_block", block), ["_pack_shard", "_pack_block"]
+    before = (rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*group, (F.sum("_n").over(Window.partitionBy("_pack_shard").orderBy("_pack_block"))
+                               - F.col("_n")).alias("_pack_before")))
+    nth = F.row_number().over(Window.partitionBy(*group).orderBy("_pack_place")) - 1
+    return rows.withColumn("_pack_nth", nth).join(before, group).withColumn("_pack_slot", F.col("_pack_before") + F.col("_pack_nth"))
+
+
 def assign_shards(measured: DataFrame, n_shards: int = 16) -> DataFrame:
     """Adds ``shard`` (0 to ``n_shards`` - 1) and ``slot`` (0, 1, ... without gaps in each
-    shard) to the rows that :func:`measure` returns.
+    shard) to the rows that :func:`measure` returns. Slots follow the rows' place if they
+    were measured with one.
 
     Equal texts share a shard unless their group exceeds an eighth of a shard; then it is
     cut by a hash of the id. Null and empty texts are groups of their own. Repeated
@@ -70,8 +90,11 @@ def assign_shards(measured: DataFrame, n_shards: int = 16) -> DataFrame:
         placed.append((u["_pack_unit"], shard, filled[shard]))
         filled[shard] += u["rows"]
     placed = spark.createDataFrame(placed, "_pack_unit long, _pack_shard int, _pack_first long")
-    nth = F.row_number().over(Window.partitionBy("_pack_unit").orderBy("_pack_id", "_pack_text"))
+    if "_pack_place" in measured.columns:
+        rows = number_in_order(rows.join(F.broadcast(placed), "_pack_unit"))
+    else:
+        nth = F.row_number().over(Window.partitionBy("_pack_unit").orderBy("_pack_id", "_pack_text")) - 1
+        rows = (rows.withColumn("_pack_nth", nth).join(F.broadcast(placed), "_pack_unit")
+                .withColumn("_pack_slot", F.col("_pack_first") + F.col("_pack_nth")))
     columns = [c for c in measured.columns if not c.startswith("_pack_") and c.lower() not in ("shard", "slot")]
-    return (rows.withColumn("_pack_nth", nth - 1).join(F.broadcast(placed), "_pack_unit")
-            .select(*[F.col(f"`{c}`") for c in columns], F.col("_pack_shard").alias("shard"),
-                    (F.col("_pack_first") + F.col("_pack_nth")).alias("slot")))
+    return rows.select(*[F.col(f"`{c}`") for c in columns], F.col("_pack_shard").alias("shard"), F.col("_pack_slot").alias("slot"))

@@ -14,7 +14,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def store_root(spark: SparkSession, root: str | None = None) -> str:
@@ -90,3 +91,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/inboxlens-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_place(stored: DataFrame) -> Column:
+    """Place of each row in a stored copy, as (part, file, row), in the order in which the
+    rows were written. Spark numbers the files by partition, and again where it cuts one
+    partition's rows into several files; it reads them back in any order."""
+    at = stored.metadataColumn("_metadata")
+    number = lambda pattern: F.regexp_extract(at["file_name"], pattern, 1).cast("int")
+    return F.struct(number(r"^part-(\d+)").alias("part"), number(r"[-.]c(\d+)").alias("file"), at["row_index"].alias("row"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from inboxlens.llm import sharding
 from inboxlens.llm.common import read_table
 from inboxlens.sources.store import cut_lineage
 
@@ -25,3 +26,21 @@ def test_stages_take_empty_tables(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = cut_lineage(stage(spark, docs, sf0001))
         assert docs.count() == 0
+
+
+def test_shards_keep_the_training_order(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BLOCK_ROWS", 16)
+    # Larger files are read first, so the order of reading is not that of writing.
+    rows = spark.range(3000).selectExpr("id AS doc_id", "concat(id % 700, repeat(' w', int(id / 100))) AS text", "'a' AS source", "1 AS _metadata")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "170")
+    try:
+        stored = cut_lineage(rows.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    shards = {}
+    for r in corpus_pipeline.shard(spark, stored, "").collect():
+        shards.setdefault(r["shard"], []).append((r["slot"], r["doc_id"]))
+    assert len(shards) == 16 and sum(map(len, shards.values())) == 3000
+    for found in shards.values():
+        slots, ids = zip(*sorted(found))
+        assert slots == tuple(range(len(found))) and ids == tuple(sorted(ids))
