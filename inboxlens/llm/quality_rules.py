@@ -28,6 +28,8 @@ _SYMBOLS = b"#*$%&|<>"
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 # Spaces, and the bytes that continue a UTF-8 character: without them, one byte per character is left.
 _NOT_WORD_CHARS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))
+# Marks that end a sentence, and quotes and brackets that close one, in Latin and other scripts.
+_ENDS = tuple(c.encode() for c in ".!?:;\"')…‥‽⁇⁈⁉”’“‘»«›‹。．｡！？：；」』｣）】》〉〕〗］〞〟﹂﹄।॥؟؛۔։׃܀܁܂።፧፨፣။၊។៕៖།༎᠃᠉෴꓿꘎꘏꛳꛷꡶꡷꧈꧉꩝꩞꩟꫰꫱꯫᱾᱿᭚᭛᭞᭟᜵᜶᙮;·")
 
 
 def _counts(text: bytes) -> tuple[int, ...]:
@@ -41,7 +43,7 @@ def _counts(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     found = lambda chars: len(text) - len(text.translate(None, chars))
     return (len(words), len(text.translate(None, _NOT_WORD_CHARS)), found(_SYMBOLS), len(lines) - len(set(lines)),
-            sum(repeated), len(lines), sum(line.rstrip()[-1:] in b".!?:;\"')" for line in lines),
+            sum(repeated), len(lines), sum(line.rstrip().endswith(_ENDS) for line in lines),
             found(_UPPER), found(_LOWER), found(b"!?"), len(set(words)))
 
 
@@ -53,7 +55,8 @@ def text_counts(texts: pa.Array) -> pa.Array:
 
 def rule_votes(c: dict[str, Column]) -> dict[str, Column]:
     """Each rule's vote. A rule abstains between its limits and where a text has too
-    little of what it looks at."""
+    little of what it looks at. Verse, lists and some scripts end lines without a mark, so
+    the rule on sentence ends calls a text bad only if another rule does too."""
     def vote(ratio: Column, good: float, bad: float, enough: Column) -> Column:
         low_is_good = good < bad
         is_good = ratio <= good if low_is_good else ratio >= good
@@ -62,7 +65,7 @@ def rule_votes(c: dict[str, Column]) -> dict[str, Column]:
 
     of = lambda part, whole: F.coalesce(F.try_divide(c[part], c[whole]), F.lit(0.0))
     some, letters = c["n_words"] >= 20, c["n_upper"] + c["n_lower"] >= 50
-    return {
+    votes = {
         "symbols": vote(of("n_symbols", "n_words"), 0.05, 0.2, some),
         "repeated_lines": vote(of("n_dup_lines", "n_lines"), 0.1, 0.3, c["n_lines"] >= 4),
         "repeated_words": vote(of("n_repeat_words", "n_words"), 0.15, 0.3, some),
@@ -73,6 +76,9 @@ def rule_votes(c: dict[str, Column]) -> dict[str, Column]:
                         .when(some & ~of("word_chars", "n_words").between(2.5, 14), -1).otherwise(0),
         "variety": vote(F.least(F.lit(1.0), of("n_distinct", "n_words") * F.sqrt(c["n_words"] / 50)), 0.5, 0.25, some),
     }
+    ends = votes["sentence_ends"]
+    others = F.least(*[v for name, v in votes.items() if name != "sentence_ends"])
+    return votes | {"sentence_ends": F.when((ends < 0) & (others >= 0), 0).otherwise(ends)}
 
 
 def count_votes(docs: DataFrame, text_col: str = "text") -> DataFrame:
