@@ -35,7 +35,11 @@ ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])|(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![A-Za-z\d])\d(?:[ -]?\d){12,18}(?![A-Za-z\d])"
-ANY = "|".join((EMAIL, PHONE, LOCAL_PHONE, ADDRESS, DATE, SOCIAL, CARD))
+# Card numbers have 13 to 19 digits. In a longer row of numbers, one may begin at any of them that starts
+# as payment cards do, which years don't.
+CARDS = [rf"(?<![A-Za-z\d])(?=((?:(?=[3-9]|2[2-7])|(?<!\d[ -])(?=\d(?:[ -]?\d){{{n}}}(?![ -]?\d)))\d(?:[ -]?\d){{{n}}})(?![A-Za-z\d]))"
+         for n in range(18, 11, -1)]
+ANY = "|".join((EMAIL, PHONE, LOCAL_PHONE, ADDRESS, DATE, SOCIAL))
 
 
 def keyed(key: str, *parts: Column | str) -> Column:
@@ -150,6 +154,15 @@ def pseudonym(found: Column, key: str) -> Column:
             .otherwise(card_pseudonym(found, key)))
 
 
+def pattern_for(text: Column) -> Column:
+    """Pattern of all that is replaced in a text. Card numbers are listed one by one, since
+    no pattern can tell a right check digit; other long numbers are left alone."""
+    runs = F.array_distinct(F.concat(*[F.regexp_extract_all(text, F.lit(c), F.lit(1)) for c in CARDS]))
+    cards = F.array_join(F.filter(runs, lambda c: F.call_function("luhn_check", plain(c))), "|")
+    return F.when(text.rlike(CARD), let(cards, lambda c: F.when(c != "", F.concat(
+        F.lit(ANY + r"|(?<![A-Za-z\d])(?:"), c, F.lit(r")(?![A-Za-z\d])"))).otherwise(F.lit(ANY)))).otherwise(F.lit(ANY))
+
+
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal numbers, dates and e-mail addresses in the text replaced, and
     ``n_found``, how many there were.
@@ -160,9 +173,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     logs as secret as the key, or redact them with ``spark.sql.redaction.string.regex``.
     """
     text = F.col(text_col)
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    docs = docs.withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
+    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)))
+    docs = docs.withColumn("_pattern", pattern_for(text)).withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
     new = F.concat(F.transform("_found", lambda f: pseudonym(f, key)), F.array(F.lit("")))
-    joined = F.array_join(F.flatten(F.zip_with(F.split(text, ANY, -1), new, lambda a, b: F.array(a, b))), "")
+    joined = F.array_join(F.flatten(F.zip_with(F.split(text, F.col("_pattern"), -1), new, lambda a, b: F.array(a, b))), "")
     return docs.withColumns({text_col: F.when(F.size("_found") > 0, joined).otherwise(text),
-                             "n_found": F.size("_found").cast("long")}).drop("_found")
+                             "n_found": F.size("_found").cast("long")}).drop("_found", "_pattern")
