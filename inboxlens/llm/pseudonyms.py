@@ -25,11 +25,17 @@ FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
 # A domain has at most 127 parts. Without a limit, Java's matcher overflows its stack on very long ones.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+# One more digit, after a blank, dot, hyphen or parenthesis at will: countries group digits in many ways.
+_NEXT = r"(?:\)?[ .-]?\(?\d)"
+# Where all numbers of a country are equally long, a number that follows isn't taken for a part. Others have 8 to 15 digits.
+# A zero in parentheses is dialled within the country only.
+_TRUNK = r"(?:[ .-]?\(0\))?"
+PHONE = (rf"\+(?:(?:[17]|30|52|57|9[01]){_TRUNK}{_NEXT}{{10}}|(?:27|3[134]|4[18]|56|61|351|380|42[01]){_TRUNK}{_NEXT}{{9}}"
+         rf"|(?:4[57]|65){_TRUNK}{_NEXT}{{8}}|[1-9]{_NEXT}{{7,14}})(?!\d)")
 # Without a country code: (555) 010-9999, 555-010-9999 or 555.010.9999.
 LOCAL_PHONE = r"(?<![\d.-])(?:\(\d{3}\) ?\d{3}-|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}(?![\d-]|\.\d)"
 # Country codes of one and two digits; all others have three.
-COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})" + _TRUNK
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])|(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\d|\.\d)"
