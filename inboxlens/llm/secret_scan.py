@@ -28,7 +28,7 @@ RULES = (
     ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
     ("hosting_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     ("web_token", r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
-    ("login_in_url", r"://[^\s:/@]{1,100}:[^\s:/@]{1,100}@", 0, 1),
+    ("login_in_url", r"://[^\s:/@]+:[^\s:/@]+@", 0, 1),
 )
 
 
