@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import (decontamination, line_dedup, mixing, pseudonyms, quality_rules, quality_vote,
-                           secret_scan, sharding, simhash, url_filter)
+                           secret_scan, sharding, simhash, token_alignment, url_filter)
 from inboxlens.llm.common import read_table
 from inboxlens.sources.store import cut_lineage
 
@@ -105,3 +107,20 @@ def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
 def run_pseudonyms(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
     """Each document's text with personal numbers, dates and addresses replaced."""
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def run_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two tokenizers lie over each other, and how well that
+    agrees with the whole corpus. ``tokenizers`` is the folder of the vocabulary files."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    pieces = os.path.join(tokenizers, "piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), "doc_id", "text",
+                                           os.path.join(tokenizers, "byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = cut_lineage(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = cut_lineage(token_alignment.pair_counts(aligned, token_alignment.vocabulary_size(pieces)))
+    support = token_alignment.link_support(aligned, counts, "doc_id")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return aligned.join(support, "doc_id", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), zero("n_best"),
+        zero("count_sum"), "groups_sha256")
