@@ -121,6 +121,6 @@ def run_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     counts = cut_lineage(token_alignment.pair_counts(aligned, token_alignment.vocabulary_size(pieces)))
     support = token_alignment.link_support(aligned, counts, "doc_id")
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return aligned.join(support, "doc_id", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), zero("n_best"),
-        zero("count_sum"), "groups_sha256")
+    counted = aligned.withColumn("n_links", F.size("links").cast("long")).drop("links")
+    return counted.join(support, "doc_id", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", zero("n_best"), zero("count_sum"), "groups_sha256")
