@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm import (decontamination, line_dedup, mixing, pseudonyms, quality_rules, quality_vote,
+from inboxlens.llm import (decontamination, line_dedup, mixing, prefix_trie, pseudonyms, quality_rules, quality_vote,
                            secret_scan, sharding, simhash, token_alignment, url_filter)
 from inboxlens.llm.common import read_table
 from inboxlens.sources.store import cut_lineage
@@ -124,3 +124,12 @@ def run_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     counted = aligned.withColumn("n_links", F.size("links").cast("long")).drop("links")
     return counted.join(support, "doc_id", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", zero("n_best"), zero("count_sum"), "groups_sha256")
+
+
+def describe_prefixes(sequences: DataFrame) -> DataFrame:
+    """Nodes of the prefix trie of conversations, with a digest of those that end at each."""
+    sequences = cut_lineage(sequences)
+    digests = prefix_trie.end_digests(prefix_trie.end_nodes(sequences))
+    nobody = F.sha2(F.lit(""), 256)
+    return (prefix_trie.prefix_trie(sequences).join(digests, "node", "left").drop("node")
+            .withColumn("ends_sha256", F.coalesce("ends_sha256", nobody)))
