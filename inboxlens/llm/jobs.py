@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm import (decontamination, line_dedup, mixing, prefix_trie, pseudonyms, quality_rules, quality_vote,
+from inboxlens.llm import (decontamination, jaccard_join, line_dedup, mixing, prefix_trie, pseudonyms, quality_rules, quality_vote,
                            secret_scan, sharding, simhash, token_alignment, url_filter)
 from inboxlens.llm.common import read_table
 from inboxlens.sources.store import cut_lineage
@@ -16,6 +16,7 @@ MIX_WEIGHTS = [5.0, 2.0, 1.0]
 # Half of the sources fade out over the four phases of training, the others fade in.
 MIX_SHAPES = [[1.6, 1.2, 0.8, 0.4], [0.4, 0.8, 1.2, 1.6]]
 SHINGLE_WORDS, MAX_BITS = 4, 4
+JOIN_WORDS, JOIN_PERCENT = 3, 90
 WINDOW_WORDS = 13
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/")]
@@ -133,3 +134,8 @@ def describe_prefixes(sequences: DataFrame) -> DataFrame:
     nobody = F.sha2(F.lit(""), 256)
     return (prefix_trie.prefix_trie(sequences).join(digests, "node", "left").drop("node")
             .withColumn("ends_sha256", F.coalesce("ends_sha256", nobody)))
+
+
+def run_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return jaccard_join.jaccard_groups(read_table(spark, folder, "documents"), JOIN_WORDS, JOIN_PERCENT)
