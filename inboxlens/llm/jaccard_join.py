@@ -15,7 +15,9 @@ share enough of their prefixes are compared. Pairs are always compared by their
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ COMMON_MOST = 1_000_000  # common shingles that are told apart; the others pass
 MOST_MATCHES = 16
 COMPARISON = 20         # work of comparing two sets, in visits of a list entry
 TOKENS_AT_ONCE = 1 << 22
+PARITY_BITS = 1024
+SMALL_BYTES = 1 << 23     # up to which a table is sent to all tasks
 LIST_ROWS = 1 << 16     # documents of one shingle that a task compares at once
 PAIRS_AT_ONCE = 1 << 20
 
@@ -60,8 +64,8 @@ def shingle_set(text_col: str, n: int) -> Column:
 def common_shingles(docs: DataFrame, text_col: str, n: int) -> tuple[int, np.ndarray, np.ndarray]:
     """The shingles that most documents have: (bits, their first bits in order, documents).
 
-    All documents count. Hashes are sent as four bytes each, in one block per task and part
-    of their range; a part holds a bounded number of them.
+    All documents count. Hashes are sent with at most four bytes each, in one block per task and
+    part of their range; a part holds a bounded number of them.
     """
     chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     part_bits = max(6, int(np.ceil(np.log2(chars / 2**26 + 1))))
@@ -72,8 +76,9 @@ def common_shingles(docs: DataFrame, text_col: str, n: int) -> tuple[int, np.nda
             part = (hashes >> np.uint64(64 - part_bits)).astype(np.int64)
             first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else part
             rest = (hashes >> np.uint64(32 - part_bits)).astype(np.uint32)
-            return pa.record_batch([pa.array(part[first]), pa.array([r.tobytes() for r in np.split(rest, first[1:])][:len(first)],
-                                                                    pa.binary())], names=["part", "hashes"])
+            # Steps from one to the next are small numbers, which compress well.
+            steps = [zlib.compress(np.diff(r, prepend=np.uint32(0)).tobytes(), 1) for r in np.split(rest, first[1:])][:len(first)]
+            return pa.record_batch([pa.array(part[first]), pa.array(steps, pa.binary())], names=["part", "steps"])
         held, size = [], 0
         for batch in batches:
             for text in batch.column(0):
@@ -86,24 +91,26 @@ def common_shingles(docs: DataFrame, text_col: str, n: int) -> tuple[int, np.nda
             yield block(held)
 
     def count(part: pa.Table) -> pa.Table:
-        hashes, documents = np.unique(np.frombuffer(b"".join(part.column("hashes").to_pylist()), dtype=np.uint32), return_counts=True)
+        blocks = [np.cumsum(np.frombuffer(zlib.decompress(b), dtype=np.uint32), dtype=np.uint32) for b in part.column("steps").to_pylist()]
+        hashes, documents = np.unique(np.concatenate(blocks), return_counts=True)
         often = documents >= COMMON_FROM
         first = np.int64(part.column("part")[0].as_py() << 32)
         return pa.table({"first_bits": first | hashes[often].astype(np.int64), "documents": documents[often]})
 
-    counted = (docs.select(as_bytes(text_col).alias("text")).mapInArrow(blocks, "part long, hashes binary")
+    counted = (docs.select(as_bytes(text_col).alias("text")).mapInArrow(blocks, "part long, steps binary")
                .groupBy("part").applyInArrow(count, "first_bits long, documents long"))
     found = counted.orderBy(F.desc("documents"), "first_bits").limit(COMMON_MOST).toPandas().sort_values("first_bits")
     return 32 + part_bits, found["first_bits"].to_numpy(dtype=np.uint64), found["documents"].to_numpy(dtype=np.int64)
 
 
 _PREFIX = StructType([StructField("size", LongType()), StructField("key", BinaryType()), StructField("rare", IntegerType()),
-                      StructField("matches", IntegerType()), StructField("prefix", ArrayType(LongType()))])
+                      StructField("matches", IntegerType()), StructField("parity", ArrayType(LongType())), StructField("prefix", ArrayType(LongType()))])
 
 
 def prefixes(text_col: str, n: int, percent: int, common: tuple[int, np.ndarray, np.ndarray]) -> Column:
     """Per text: size of its set, a key that equal sets share, how many of its shingles are
-    rare, the number of matches it asks for, and the prefix in order."""
+    rare, the number of matches it asks for, whether the shingles that belong to each of 1,024
+    bits are odd in number, and the prefix in order."""
     bits, known, documents = common
 
     def prefix(text: bytes) -> tuple:
@@ -119,13 +126,14 @@ def prefixes(text_col: str, n: int, percent: int, common: tuple[int, np.ndarray,
         matches = np.arange(1, max(1, min(MOST_MATCHES, size - may_miss)) + 1)
         visits = np.cumsum(others[order])[may_miss + matches - 1] if size else np.zeros(1)
         best = int(np.argmin(visits + COMPARISON * visits / matches)) + 1
-        return (size, xxhash.xxh128_digest(shingles.tobytes()), int((others == 0).sum()), best,
+        parity = np.packbits(np.bincount(shingles.astype(np.int64) & (PARITY_BITS - 1), minlength=PARITY_BITS).astype(np.uint8) & 1)
+        return (size, xxhash.xxh128_digest(shingles.tobytes()), int((others == 0).sum()), best, parity.view(np.int64),
                 shingles[order[:may_miss + best]].view(np.int64))
 
     @F.arrow_udf(_PREFIX)
     def of(texts: pa.Array) -> pa.Array:
-        rows = list(zip(*[prefix(t.as_py()) for t in texts])) or [()] * 5
-        kinds = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+        rows = list(zip(*[prefix(t.as_py()) for t in texts])) or [()] * 6
+        kinds = (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([pa.array(list(c), k) for c, k in zip(rows, kinds)], names=_PREFIX.names)
     return of(as_bytes(text_col))
 
@@ -180,16 +188,38 @@ def _pairs_apart(percent: int):
     return of
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose ``sets`` (``key``, ``shingles``) reach the percentage."""
+def _by_size(rows: DataFrame) -> DataFrame:
+    """The rows for a join that sends them to all tasks if they are small, and else sorts
+    both sides. Spark itself judges by compressed bytes, which take many times the memory."""
+    numbers = [F.lit(16 * len(rows.columns))] + [8 * F.size(f.name) for f in rows.schema if isinstance(f.dataType, ArrayType)]
+    return F.broadcast(rows) if (rows.agg(F.sum(reduce(Column.__add__, numbers))).first()[0] or 0) <= SMALL_BYTES else rows.hint("merge")
+
+
+def _of_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with the columns of each side's row, found by its ``key``."""
     # Few documents can be in that many pairs, so theirs may be sent to all tasks.
     busy = {side: pairs.groupBy(side).count().where(F.col("count") > LIST_ROWS).select(side) for side in ("a", "b")}
     for side, often in busy.items():
-        found = sets.select(F.col("key").alias(side), F.col("shingles").alias(f"of_{side}"))
-        pairs = (pairs.join(F.broadcast(often), side, "left_anti").join(found, side)
+        found = rows.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "key"])
+        pairs = (pairs.join(F.broadcast(often), side, "left_anti").join(_by_size(found), side)
                  .unionByName(pairs.join(F.broadcast(found.join(F.broadcast(often), side, "left_semi")), side)))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(shared * (100 + percent) >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    return pairs
+
+
+def may_be_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leaves out pairs whose sets must differ too much: each shingle that only one of them
+    has changes at most one bit of their parities."""
+    bits = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    both = F.col("size_a") + F.col("size_b")
+    return (_of_both(pairs, sets.select("key", "size", "parity"))
+            .where(bits <= both - 2 * F.ceil(both * percent / (100 + percent))).select("a", "b"))
+
+
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose ``sets`` (``key``, ``shingles``) reach the percentage."""
+    a, b = F.col("shingles_a"), F.col("shingles_b")
+    return (_of_both(pairs, sets).where(F.size(F.array_intersect(a, b)) * (100 + percent) >= percent * (F.size(a) + F.size(b)))
+            .select("a", "b"))
 
 
 def jaccard_groups(docs: DataFrame, n: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,27 +233,30 @@ def jaccard_groups(docs: DataFrame, n: int, percent: int, id_col: str = "doc_id"
     common = common_shingles(docs, text_col, n)
     document = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     found = cut_lineage(docs.select(document.alias("document"), prefixes(text_col, n, percent, common).alias("p")).select("document", "p.*"))
-    first = F.min_by(F.struct("rare", "matches", "prefix"), "document")
+    first = F.min_by(F.struct("rare", "matches", "parity", "prefix"), "document")
     sets = cut_lineage(found.where("size > 0").groupBy("key", "size").agg(F.min("document").alias("least"), first.alias("p"))
                        .select("key", "size", "least", "p.*"))
 
-    lists = cut_lineage(sets.select("key", "size", "rare", "matches", F.posexplode("prefix").alias("place", "shingle")))
-    middle = F.min(F.struct("rare", "key", "size"))
-    lists = cut_lineage(with_group_values(lists, "shingle", middle=middle, documents=F.count(F.lit(1))).where("documents > 1"))
-    sizes_fit = F.least("size", "middle.size") * 100 >= F.greatest("size", "middle.size") * percent
-    stars = cut_lineage(lists.where(sizes_fit & (F.col("key") != F.col("middle.key")))
-                        .select(F.least("key", "middle.key").alias("a"), F.greatest("key", "middle.key").alias("b")).distinct())
+    lists = cut_lineage(_repeated(sets.select("key", F.posexplode("prefix").alias("place", "shingle")))
+                        .join(_by_size(sets.select("key", "size", "rare", "matches")), "key"))
+    lists = cut_lineage(with_group_values(lists, "shingle", middle=F.min(F.struct("rare", "key", "size", "matches", "place"))))
+    both, need = F.col("size") + F.col("middle.size"), F.least("matches", "middle.matches")
+    least = F.ceil(both * percent / (100 + percent))  # shingles that they must share
+    early = [place < size - least + need for place, size in ((F.col("place"), F.col("size")), (F.col("middle.place"), F.col("middle.size")))]
+    fits = (least <= F.least("size", "middle.size")) & early[0] & early[1] & (F.col("key") != F.col("middle.key"))
+    stars = cut_lineage(lists.where(fits).select(F.least("key", "middle.key").alias("a"), F.greatest("key", "middle.key").alias("b")).distinct())
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         wanted = sets.join(keys, "key", "left_semi").select("key", F.col("least").alias("document"))
-        texts = docs.select(document.alias("document"), F.col(text_col).alias("text")).join(wanted, "document").dropDuplicates(["key"])
-        return cut_lineage(texts.select("key", shingle_set("text", n).alias("shingles")))
+        texts = docs.select(document.alias("document"), F.col(text_col).alias("text")).join(_by_size(wanted), "document")
+        return cut_lineage(texts.select("key", shingle_set("text", n).alias("shingles")).dropDuplicates(["key"]))
 
-    links = cut_lineage(similar(stars, sets_of(stars), percent))
+    near = cut_lineage(may_be_similar(stars, sets, percent))
+    links = cut_lineage(similar(near, sets_of(near), percent))
     roots = cut_lineage(components(links))
-    apart = _apart(lists, roots, percent).join(stars, ["a", "b"], "left_anti")
-    apart = cut_lineage(apart)
+    apart = cut_lineage(_apart(lists, roots, percent).join(stars, ["a", "b"], "left_anti"))
+    apart = cut_lineage(may_be_similar(apart, sets, percent))
     links = links.unionByName(similar(apart, sets_of(apart), percent))
     roots = components(links).withColumnRenamed("node", "key")
 
@@ -234,6 +267,14 @@ def jaccard_groups(docs: DataFrame, n: int, percent: int, id_col: str = "doc_id"
                     F.coalesce("component", "document")["id"].alias("component_id")))
 
 
+def _repeated(lists: DataFrame) -> DataFrame:
+    """The rows whose shingle more than one document has, with the number of ``documents``."""
+    counts = cut_lineage(lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"))
+    often, seldom = counts.where(F.col("documents") > LIST_ROWS), counts.where(F.col("documents") <= LIST_ROWS)
+    return (lists.join(F.broadcast(often), "shingle", "left_anti").join(_by_size(seldom), "shingle")
+            .unionByName(lists.join(F.broadcast(often), "shingle")))
+
+
 def _apart(lists: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that no link joins yet but that share enough of their prefixes."""
     grouped = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
