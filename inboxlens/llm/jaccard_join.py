@@ -36,7 +36,7 @@ MOST_MATCHES = 16
 COMPARISON = 20         # work of comparing two sets, in visits of a list entry
 TOKENS_AT_ONCE = 1 << 22
 PARITY_BITS = 1024
-SMALL_BYTES = 1 << 23     # up to which a table is sent to all tasks
+SMALL_BYTES = 1 << 20     # up to which a table is sent to all tasks
 LIST_ROWS = 1 << 16     # documents of one shingle that a task compares at once
 PAIRS_AT_ONCE = 1 << 20
 
@@ -148,6 +148,7 @@ def _pairs_apart(percent: int):
         one_list = np.stack([column(c).to_numpy() for c in ("shingle", "cell")], axis=1)
         root, key = (np.array(column(c).to_pylist(), dtype="S16") for c in ("root", "key"))
         size, matches, place, part = (column(c).to_numpy() for c in ("size", "matches", "place", "part"))
+        odd = [column(c).to_numpy().view(np.uint64) for c in ("odd_a", "odd_b")]
         own = column("own").to_numpy(zero_copy_only=False)  # lists of one part compare all rows, others those of both
         n = len(key)
         new_list = np.r_[True, (one_list[1:] != one_list[:-1]).any(axis=1)]
@@ -165,6 +166,9 @@ def _pairs_apart(percent: int):
             need = np.minimum(matches[x], matches[y])
             ok = ((least <= np.minimum(size[x], size[y])) & (place[x] < size[x] - least + need) & (place[y] < size[y] - least + need)
                   & (own[x] | (part[x] != part[y])))
+            x, y, need, least = x[ok], y[ok], need[ok], least[ok]
+            # Parities of 128 bits already tell most pairs apart (see may_be_similar).
+            ok = sum(np.bitwise_count(o[x] ^ o[y]).astype(np.int64) for o in odd) <= size[x] + size[y] - 2 * least
             x, y, need = x[ok], y[ok], need[ok]
             swap = key[x] > key[y]
             x, y = np.where(swap, y, x), np.where(swap, x, y)
@@ -237,8 +241,10 @@ def jaccard_groups(docs: DataFrame, n: int, percent: int, id_col: str = "doc_id"
     sets = cut_lineage(found.where("size > 0").groupBy("key", "size").agg(F.min("document").alias("least"), first.alias("p"))
                        .select("key", "size", "least", "p.*"))
 
+    halves = [F.aggregate(F.slice("parity", start, PARITY_BITS // 128), F.lit(0).cast("long"), lambda s, x: s.bitwiseXOR(x)).alias(name)
+              for start, name in ((1, "odd_a"), (PARITY_BITS // 128 + 1, "odd_b"))]
     lists = cut_lineage(_repeated(sets.select("key", F.posexplode("prefix").alias("place", "shingle")))
-                        .join(_by_size(sets.select("key", "size", "rare", "matches")), "key"))
+                        .join(_by_size(sets.select("key", "size", "rare", "matches", *halves)), "key"))
     lists = cut_lineage(with_group_values(lists, "shingle", middle=F.min(F.struct("rare", "key", "size", "matches", "place"))))
     both, need = F.col("size") + F.col("middle.size"), F.least("matches", "middle.matches")
     least = F.ceil(both * percent / (100 + percent))  # shingles that they must share
@@ -278,7 +284,7 @@ def _repeated(lists: DataFrame) -> DataFrame:
 def _apart(lists: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs that no link joins yet but that share enough of their prefixes."""
     grouped = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    grouped = cut_lineage(grouped.select("shingle", "key", "size", "matches", "place", "root", "documents"))
+    grouped = cut_lineage(grouped.select("shingle", "key", "size", "matches", "place", "root", "documents", "odd_a", "odd_b"))
     mixed = with_group_values(grouped, "shingle", least=F.min("root"), most=F.max("root")).where("least != most")
     # A long list is cut into parts, and every two parts are a list of their own.
     parts = F.ceil(F.col("documents") * 2 / LIST_ROWS).cast("int")
@@ -286,7 +292,7 @@ def _apart(lists: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     part = F.pmod(F.xxhash64("key"), parts).cast("int")
     cells = F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.least(p, part) * parts + F.greatest(p, part))
     cell = F.explode(cells).alias("cell")
-    found = (mixed.select("shingle", "key", "size", "matches", "place", "root", part.alias("part"), parts.alias("parts"), cell)
+    found = (mixed.select("shingle", "key", "size", "matches", "place", "root", "odd_a", "odd_b", part.alias("part"), parts.alias("parts"), cell)
              .withColumn("own", F.expr("cell % parts = cell div parts")).drop("parts").repartition("shingle", "cell")
              .sortWithinPartitions("shingle", "cell", "root").mapInArrow(_pairs_apart(percent), "a binary, b binary, matches int"))
     return found.groupBy("a", "b", "matches").count().where("count >= matches").select("a", "b")
