@@ -73,6 +73,7 @@ def campaign_revenue_attribution(people: DataFrame, clicks: DataFrame, purchases
     Tills record only the date, so store purchases count at the end of their day. Time is
     cut into spans of ``days``: a click goes to its own span and the next, and a purchase
     finds the last click within its span. No task holds a person's whole history.
+    Clicks without a subscriber id belong to nobody, so purchases without a member stay uncredited.
     """
     length = days * MICROS_PER_DAY
     # Most accounts are their own person: only the others need a look-up.
@@ -84,7 +85,7 @@ def campaign_revenue_attribution(people: DataFrame, clicks: DataFrame, purchases
 
     clicked = by_person(clicks.select(F.col("subscriberid").alias("account_id"), "sendid",
                                       F.unix_micros(event_time(clicks)).alias("at"))
-                        .where(F.col("at").isNotNull()).groupBy("account_id", "at").agg(F.max("sendid").alias("sendid")))
+                        .where(F.col("at").isNotNull() & F.col("account_id").isNotNull()).groupBy("account_id", "at").agg(F.max("sendid").alias("sendid")))
     clicked = clicked.select("person_id", F.explode(F.array("span", F.col("span") + 1)).alias("span"), "at",
                              F.struct("at", "sendid").alias("click"))
     time = F.unix_micros("checkdate")

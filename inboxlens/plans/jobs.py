@@ -29,6 +29,7 @@ from inboxlens.config import (
     DEFAULT_TRANSITION_DAYS,
     as_date,
 )
+from inboxlens.operators import audience as A
 from inboxlens.operators import behaviour as B
 from inboxlens.operators import campaigns as C
 from inboxlens.operators import distribution as D
@@ -37,6 +38,7 @@ from inboxlens.operators import forecast
 from inboxlens.operators import lifecycle as LC
 from inboxlens.operators import persons as P
 from inboxlens.operators import quality as Q
+from inboxlens.operators import sales
 from inboxlens.operators import subscribers as S
 from inboxlens.operators import tiers as T
 from inboxlens.operators import value as V
@@ -479,3 +481,30 @@ def run_campaign_revenue_attribution(spark: SparkSession, base_dir: str, days: i
     ex = _extracts(spark, base_dir)
     people = cut_lineage(_people(spark, base_dir))
     return P.campaign_revenue_attribution(people, ex.clicks, X.read_purchases(spark, base_dir), ex.send_jobs, days)
+
+
+# -- audiences and sales ----------------------------------------------------------
+
+def run_reading_sessions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, gap_minutes: int = 30) -> DataFrame:
+    return A.reading_sessions(X.read_table(spark, base_dir, X.OPENS), X.read_table(spark, base_dir, X.CLICKS), as_of, gap_minutes)
+
+
+def run_audience_overlap(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    return A.audience_overlap(X.read_table(spark, base_dir, X.SENDS), n)
+
+
+def run_campaign_collisions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, hours: int = 24) -> DataFrame:
+    return A.campaign_collisions(X.read_table(spark, base_dir, X.SENDS), as_of, hours)
+
+
+def run_unsubscribe_survival(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return A.unsubscribe_survival(X.read_table(spark, base_dir, X.SENDS), X.read_table(spark, base_dir, X.UNSUBSCRIBES), as_of)
+
+
+def run_subject_test(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    ex = _extracts(spark, base_dir)
+    return A.subject_test(ex.sends, ex.opens, ex.send_jobs, as_of)
+
+
+def run_sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.sales_cube(X.read_purchases(spark, base_dir))

@@ -74,7 +74,7 @@ def test_do_not_mail_list_covers_all_accounts_of_a_person(spark):
 def test_purchases_go_to_the_last_click_of_the_person(spark):
     clicks = spark.createDataFrame(
         [(1, 10, "2022-06-01 12:00:00"), (2, 11, "2022-06-05 12:00:00"), (1, 12, "2022-06-05 12:00:00"),
-         (3, 13, "2022-06-10 20:00:00"), (4, 14, "2022-06-01 00:00:00"), (4, 15, None)],
+         (3, 13, "2022-06-10 20:00:00"), (4, 14, "2022-06-01 00:00:00"), (4, 15, None), (None, 16, "2022-06-09 00:00:00")],
         "subscriberid long, sendid long, eventdate string")
     purchases = spark.createDataFrame(
         [(1, 2, at(5, 12), 10.0, "web"), (1, 2, at(5, 12), 10.0, "web"),   # at the time of two clicks; a copy
