@@ -31,7 +31,6 @@ from inboxlens.operators.fact import FACT_COLUMNS, engagement_fact
 from inboxlens.sources.extracts import (
     BOUNCES,
     CLICKS,
-    EVENT_TABLES,
     OPENS,
     SENDS,
     UNSUBSCRIBES,
@@ -60,10 +59,9 @@ SUMMARY_SCHEMA = (
 
 
 def landed_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """The five event tables in one frame with a table_name column (raw eventdate)."""
+    """The given event tables in one frame with a table_name column (raw eventdate)."""
     out = None
-    for name in EVENT_TABLES:
-        df = tables[name]
+    for name, df in tables.items():
         cols = []
         for c in LANDED_COLUMNS:
             if c == "table_name":
@@ -88,6 +86,11 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("sendid"), F.lit(BUCKETS)).cast("int")
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Rows of a bucket together, so that each writes few files; a very large one is split."""
+    return df.hint("rebalance", "_bucket")
+
+
 class IncrementalEngagement:
     """Stored engagement fact and campaign summary kept current batch by batch."""
 
@@ -107,7 +110,7 @@ class IncrementalEngagement:
         return self.spark.read.schema(schema).parquet(path)
 
     def _replace_buckets(self, df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_by_bucket(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(f"{self.state_dir}/{name}"))
 
     # -- progress --------------------------------------------------------
@@ -136,7 +139,7 @@ class IncrementalEngagement:
         last = self._last()
         if last is not None and _dt.date.fromisoformat(last["as_of"]) > self.as_of:
             raise ValueError(f"the stored tables are as of {last['as_of']}; {self.as_of} is earlier. Use a new state folder.")
-        (new_rows.select(*LANDED_COLUMNS).withColumn("_bucket", _bucket())
+        (_by_bucket(new_rows.select(*LANDED_COLUMNS).withColumn("_bucket", _bucket()))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("_bucket").parquet(f"{self.state_dir}/landed/_batch={batch_id}"))
         jobs_path = f"{self.state_dir}/send_jobs/{batch_id}"

@@ -54,15 +54,16 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(hpath)
 
 
-def event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Union of the five landing streams in the landed-row layout."""
-    for name in EVENT_TABLES:
+def event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
+                 tables: tuple[str, ...] = EVENT_TABLES) -> DataFrame:
+    """Union of the landing streams of the given tables in the landed-row layout."""
+    for name in tables:
         _ensure_folder(spark, f"{landing_dir.rstrip('/')}/{name}")
     streams = {
         name: spark.readStream.schema(STREAM_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(f"{landing_dir.rstrip('/')}/{name}")
-        for name in EVENT_TABLES
+        for name in tables
     }
     return landed_rows(streams)
 
