@@ -105,8 +105,9 @@ def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def run_pseudonyms(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
-    """Each document's text with personal numbers, dates and addresses replaced."""
+def run_pseudonyms(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Each document's text with personal numbers, dates and addresses replaced. Whoever has
+    the key can undo it."""
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 

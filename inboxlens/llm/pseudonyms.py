@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 # 400 Gregorian years have 146097 days, which is 189 * 773. They start here.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
+# Each step ends in a date of the right kind with a chance of 39% or more, so that none is left after these.
+DATE_STEPS = 64
 
 # A domain has at most 127 parts. Without a limit, Java's matcher overflows its stack on very long ones.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}"
@@ -136,12 +138,24 @@ def address_pseudonym(found: Column, key: str) -> Column:
 
 
 def date_pseudonym(found: Column, key: str) -> Column:
-    """A date in one of four forms; texts that are no date between 1800 and 2199 stay."""
+    """A date in one of four forms; texts that are no date between 1800 and 2199 stay.
+
+    ``05/08/1996`` could be read in two ways, ``14/06/1942`` in one only. A date whose day
+    could be a month gets another such date, and any other date one of the rest: so two
+    dates never meet in a text that can be read either way.
+    """
     first, (left, right) = F.lit(FIRST_DAY).cast("date"), DAYS
+    date = lambda day: F.date_add(first, day.cast("int"))
+    could_be_month = lambda day: F.dayofmonth(date(day)) <= 12
 
     def moved(day: Column) -> Column:
-        new = feistel(F.floor(day / right), day % right, F.lit(left), F.lit(right), key, "date")
-        return let(new, lambda x: F.date_add(first, (x["a"] * right + x["b"]).cast("int")))
+        def step(now: Column) -> Column:
+            return let(feistel(F.floor(now / right), now % right, F.lit(left), F.lit(right), key, "date"), lambda x: x["a"] * right + x["b"])
+
+        # Going on from a date of the wrong kind leads to one of the right kind, each to its own.
+        day = day.cast("long")
+        return let(day, lambda day: date(F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), step(day), lambda now, _: F.when(
+            could_be_month(now) == could_be_month(day), now).otherwise(step(now)))))
 
     out = found
     for form in ("dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy-MM-dd"):
@@ -171,7 +185,7 @@ def pattern_for(text: Column) -> Column:
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal numbers, dates and e-mail addresses in the text replaced, and
-    ``n_found``, how many there were.
+    ``n_found``, how many were replaced.
 
     Texts without any stay as they are, null and empty ones included. Equal texts get equal
     results, repeated rows stay, an empty table gives an empty result, and an input column
@@ -181,7 +195,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     text = F.col(text_col)
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)))
     docs = docs.withColumn("_pattern", pattern_for(text)).withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
-    new = F.concat(F.transform("_found", lambda f: pseudonym(f, key)), F.array(F.lit("")))
-    joined = F.array_join(F.flatten(F.zip_with(F.split(text, F.col("_pattern"), -1), new, lambda a, b: F.array(a, b))), "")
+    docs = docs.withColumn("_new", F.transform("_found", lambda f: pseudonym(f, key)))
+    parts = F.zip_with(F.split(text, F.col("_pattern"), -1), F.concat("_new", F.array(F.lit(""))), lambda a, b: F.array(a, b))
+    joined = F.array_join(F.flatten(parts), "")
+    replaced = F.aggregate(F.zip_with("_found", "_new", lambda a, b: (a != b).cast("long")), F.lit(0).cast("long"), lambda n, x: n + x)
     return docs.withColumns({text_col: F.when(F.size("_found") > 0, joined).otherwise(text),
-                             "n_found": F.size("_found").cast("long")}).drop("_found", "_pattern")
+                             "n_found": replaced}).drop("_found", "_new", "_pattern")

@@ -2,7 +2,7 @@
 
 Documents with equal texts form a group and stay together. Groups are far too
 many to place one by one, so they are bundled by a hash of their text; a
-group that alone exceeds an eighth of a shard is cut into pieces instead.
+group that fits no shard is cut into pieces of an eighth of one instead.
 That leaves a few hundred units per shard, whatever the size of the input.
 The units are placed from the largest down, each in the shard where the dot
 product of its size vector with the shard's remaining capacity is highest.
@@ -66,21 +66,23 @@ def assign_shards(measured: DataFrame, n_shards: int = 16) -> DataFrame:
     shard) to the rows that :func:`measure` returns. Slots follow the rows' place if they
     were measured with one.
 
-    Equal texts share a shard unless their group exceeds an eighth of a shard; then it is
-    cut by a hash of the id. Null and empty texts are groups of their own. Repeated
+    Equal texts share a shard unless their group exceeds a whole one in bytes, words or rows;
+    then it is cut by a hash of the id. Null and empty texts are groups of their own. Repeated
     rows are separate rows with slots of their own. An empty table gives an empty
     result. Input columns named ``shard`` or ``slot`` are replaced.
     """
     spark = measured.sparkSession
     sums = [F.sum("_pack_bytes").alias("bytes"), F.sum("_pack_words").alias("words"), F.count(F.lit(1)).alias("rows")]
     total = measured.agg(*sums).first()
-    part = {k: max(1.0, (total[k] or 0) / (n_shards * PIECES_PER_SHARD)) for k in ("bytes", "words", "rows")}
-    share = F.greatest(*[F.col(k) / F.lit(v) for k, v in part.items()])
-    # At most 3 x n_shards x 8 groups can exceed such a part of any of the three sums.
-    large = (measured.groupBy("_pack_text").agg(*sums).where(share > 1)
-             .select("_pack_text", F.ceil(share).alias("_pack_pieces")))
+    full = {k: max(1.0, (total[k] or 0) / n_shards) for k in ("bytes", "words", "rows")}
+    share = F.greatest(*[F.col(k) / F.lit(v) for k, v in full.items()])
+    # Groups of an eighth of a shard or more are placed by themselves. At most 3 x n_shards x 8 can
+    # reach that in any of the three sums.
+    pieces = F.when(share > 1, F.ceil(share * PIECES_PER_SHARD)).otherwise(1)
+    large = (measured.groupBy("_pack_text").agg(*sums).where(share * PIECES_PER_SHARD > 1)
+             .select("_pack_text", pieces.alias("_pack_pieces")))
     bundle = F.pmod("_pack_text", F.lit(n_shards * BUNDLES_PER_SHARD))
-    unit = F.when(F.col("_pack_pieces") > 1, F.xxhash64("_pack_text", F.pmod("_pack_id", "_pack_pieces"))).otherwise(bundle)
+    unit = F.when(F.col("_pack_pieces") >= 1, F.xxhash64("_pack_text", F.pmod("_pack_id", "_pack_pieces"))).otherwise(bundle)
     rows = measured.join(F.broadcast(large), "_pack_text", "left").withColumn("_pack_unit", unit).drop("_pack_pieces")
 
     units = rows.groupBy("_pack_unit").agg(*sums).orderBy("_pack_unit").collect()

@@ -167,3 +167,12 @@ def test_shards_are_balanced_and_gapless(spark):
     assert max(size.values()) < 1.03 * min(size.values()) and max(map(len, slots.values())) < 1.15 * min(map(len, slots.values()))
     assert [t for t, shards in where.items() if len(shards) > 1] == ["copy of one text"]
     assert sharding.assign_shards(sharding.measure(docs.limit(0)), 4).count() == 0
+
+
+def test_groups_are_cut_only_if_no_shard_can_hold_them(spark):
+    """Made-up texts: groups of a quarter of a shard, of nearly a whole one, and of two."""
+    sizes = {"quarter": 25, None: 25, "whole": 95, "double": 200}
+    rows = [(text,) for text, n in sizes.items() for _ in range(n)] + [(f"other {i}",) for i in range(1600 - sum(sizes.values()))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string")
+    placed = sharding.assign_shards(sharding.measure(docs)).groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").collect()
+    assert [r["text"] for r in placed] == ["double"]
