@@ -76,27 +76,32 @@ def assign_shards(measured: DataFrame, n_shards: int = 16) -> DataFrame:
     total = measured.agg(*sums).first()
     full = {k: max(1.0, (total[k] or 0) / n_shards) for k in ("bytes", "words", "rows")}
     share = F.greatest(*[F.col(k) / F.lit(v) for k, v in full.items()])
-    # Groups of an eighth of a shard or more are placed by themselves. At most 3 x n_shards x 8 can
-    # reach that in any of the three sums.
-    pieces = F.when(share > 1, F.ceil(share * PIECES_PER_SHARD)).otherwise(1)
+    # Groups of an eighth of a shard or more are numbered in parts of that size, and placed by part
+    # or as a whole. At most 3 x n_shards x 8 groups can reach that in any of the three sums.
     large = (measured.groupBy("_pack_text").agg(*sums).where(share * PIECES_PER_SHARD > 1)
-             .select("_pack_text", pieces.alias("_pack_pieces")))
+             .select("_pack_text", F.ceil(share * PIECES_PER_SHARD).alias("_pack_pieces"), (share > 1).alias("_pack_cut")))
     bundle = F.pmod("_pack_text", F.lit(n_shards * BUNDLES_PER_SHARD))
-    unit = F.when(F.col("_pack_pieces") >= 1, F.xxhash64("_pack_text", F.pmod("_pack_id", "_pack_pieces"))).otherwise(bundle)
-    rows = measured.join(F.broadcast(large), "_pack_text", "left").withColumn("_pack_unit", unit).drop("_pack_pieces")
-
-    units = rows.groupBy("_pack_unit").agg(*sums).orderBy("_pack_unit").collect()
-    sizes = np.array([[u["bytes"], u["words"], u["rows"]] for u in units], dtype=float).reshape(-1, 3)
+    part = F.when(F.col("_pack_pieces").isNotNull(), F.xxhash64("_pack_text", F.pmod("_pack_id", "_pack_pieces"))).otherwise(bundle)
+    unit = F.when(~F.col("_pack_cut"), F.xxhash64("_pack_text")).otherwise(part)
+    rows = (measured.join(F.broadcast(large), "_pack_text", "left").withColumns({"_pack_part": part, "_pack_unit": unit})
+            .drop("_pack_pieces", "_pack_cut"))
+
+    parts = rows.groupBy("_pack_unit", "_pack_part").agg(*sums).orderBy("_pack_unit", "_pack_part").collect()
+    units = {p["_pack_unit"]: np.zeros(3) for p in parts}
+    for p in parts:
+        units[p["_pack_unit"]] += [p["bytes"], p["words"], p["rows"]]
+    shard_of = dict(zip(units, place(np.array(list(units.values())).reshape(-1, 3), n_shards).tolist()))
     filled, placed = [0] * n_shards, []
-    for u, shard in zip(units, place(sizes, n_shards).tolist()):
-        placed.append((u["_pack_unit"], shard, filled[shard]))
-        filled[shard] += u["rows"]
-    placed = spark.createDataFrame(placed, "_pack_unit long, _pack_shard int, _pack_first long")
+    for p in parts:
+        shard = shard_of[p["_pack_unit"]]
+        placed.append((p["_pack_part"], shard, filled[shard]))
+        filled[shard] += p["rows"]
+    placed = spark.createDataFrame(placed, "_pack_part long, _pack_shard int, _pack_first long")
     if "_pack_place" in measured.columns:
-        rows = number_in_order(rows.join(F.broadcast(placed), "_pack_unit"))
+        rows = number_in_order(rows.join(F.broadcast(placed), "_pack_part"))
     else:
-        nth = F.row_number().over(Window.partitionBy("_pack_unit").orderBy("_pack_id", "_pack_text")) - 1
-        rows = (rows.withColumn("_pack_nth", nth).join(F.broadcast(placed), "_pack_unit")
+        nth = F.row_number().over(Window.partitionBy("_pack_part").orderBy("_pack_id", "_pack_text")) - 1
+        rows = (rows.withColumn("_pack_nth", nth).join(F.broadcast(placed), "_pack_part")
                 .withColumn("_pack_slot", F.col("_pack_first") + F.col("_pack_nth")))
     columns = [c for c in measured.columns if not c.startswith("_pack_") and c.lower() not in ("shard", "slot")]
     return rows.select(*[F.col(f"`{c}`") for c in columns], F.col("_pack_shard").alias("shard"), F.col("_pack_slot").alias("slot"))
