@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from inboxlens.functions.times import utc_date
 from inboxlens.operators.links import components, with_group_values
 from inboxlens.operators.quality import normalised_key
+from inboxlens.operators.sizing import broadcast_if_small
 from inboxlens.sources.extracts import EVENT_TABLES, EVENT_TIME_SQL, EmailExtracts, event_time
 from inboxlens.sources.store import cut_lineage
 
@@ -106,6 +107,56 @@ def campaign_revenue_attribution(people: DataFrame, clicks: DataFrame, purchases
     return campaigns.join(names, "sendid", "left").select("sendid", "emailname", "purchases", "buyers", "revenue")
 
 
+def journeys(people: DataFrame, clicks: DataFrame, purchases: DataFrame, days: int = 90) -> DataFrame:
+    """The campaigns that a purchase's person clicked in the ``days`` before it: one row per
+    (txn_id, person_id, sendid) with the time of the last click, ``at``.
+
+    Clicks and purchases meet within spans of ``days``, as in :func:`campaign_revenue_attribution`.
+    """
+    length = days * MICROS_PER_DAY
+    renamed = people.where("account_id != person_id").select("account_id", "person_id")
+
+    def by_person(df: DataFrame) -> DataFrame:
+        return (df.where(F.col("account_id").isNotNull() & F.col("at").isNotNull()).join(renamed, "account_id", "left")
+                .withColumn("person_id", F.coalesce("person_id", "account_id")).withColumn("span", F.floor(F.col("at") / length)))
+
+    clicked = by_person(clicks.select(F.col("subscriberid").alias("account_id"), "sendid", F.unix_micros(event_time(clicks)).alias("at")).distinct())
+    clicked = clicked.select("person_id", F.explode(F.array("span", F.col("span") + 1)).alias("span"), "sendid", "at")
+    time = F.unix_micros("checkdate")
+    closing = F.floor(time / MICROS_PER_DAY) * MICROS_PER_DAY + (MICROS_PER_DAY - MICROS_PER_SECOND)
+    bought = by_person(purchases.dropDuplicates(["txn_id"]).select(
+        "txn_id", F.col("member_id").alias("account_id"), F.when(F.col("channel") == "store", closing).otherwise(time).alias("at")))
+    return (bought.select("txn_id", "person_id", "span", F.col("at").alias("bought")).join(clicked, ["person_id", "span"])
+            .where((F.col("at") <= F.col("bought")) & (F.col("at") >= F.col("bought") - length))
+            .groupBy("txn_id", "person_id", "sendid").agg(F.max("at").alias("at")))
+
+
+def paths_to_purchase(steps: DataFrame, min_people: int = 3) -> DataFrame:
+    """Sequences of campaigns that the journeys of at least ``min_people`` persons hold in that
+    order, with others between them or not. ``steps`` is the stored result of :func:`journeys`.
+
+    Paths grow by one campaign per round, and only those that enough people took go on: a
+    path can't have more people than any part of it. Campaigns of a journey are distinct,
+    so a path lies in it in one way.
+    """
+    place = F.struct("at", "sendid")
+    rows = steps.select("txn_id", "person_id", place.alias("end"), F.col("sendid").cast("string").alias("path"))
+    found, length, single = None, 1, None
+    while True:
+        rows = cut_lineage(rows)
+        paths = cut_lineage(rows.groupBy("path", "person_id").agg(F.count(F.lit(1)).alias("purchases"))
+                            .groupBy("path").agg(F.count(F.lit(1)).alias("people"), F.sum("purchases").alias("purchases"))
+                            .where(F.col("people") >= min_people).select("path", F.lit(length).alias("length"), "people", "purchases"))
+        found = paths if found is None else found.unionByName(paths)
+        if paths.isEmpty():
+            return found
+        kept = rows.join(broadcast_if_small(paths.select("path")), "path", "left_semi")
+        single = kept.select("txn_id", F.col("end").alias("next"), F.col("path").alias("step")) if single is None else single
+        rows = (kept.join(single, "txn_id").where("next > end")
+                .select("txn_id", "person_id", F.col("next").alias("end"), F.concat_ws(">", "path", "step").alias("path")))
+        length += 1
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -157,3 +208,26 @@ names AS (SELECT sendid, min(emailname) AS emailname FROM send_jobs GROUP BY sen
 SELECT click.sendid AS sendid, any_value(emailname) AS emailname, count(*) AS purchases,
        count(DISTINCT member_id) AS buyers, coalesce(sum(net), 0) AS revenue
 FROM credited LEFT JOIN names ON click.sendid = names.sendid GROUP BY click.sendid"""
+
+
+PATHS_TO_PURCHASE_SQL = f"""{_PERSONS},
+clicked AS (
+  SELECT person_id, sendid, {EVENT_TIME_SQL} AS t FROM email_clicks JOIN persons ON subscriberid = account_id
+),
+bought AS (
+  SELECT DISTINCT ON (txn_id) txn_id, person_id, CASE WHEN channel = 'store'
+         THEN date_trunc('day', timezone('UTC', checkdate)) + INTERVAL 86399 SECOND ELSE timezone('UTC', checkdate) END AS moment
+  FROM purchases JOIN persons ON member_id = account_id
+),
+steps AS (
+  SELECT txn_id, b.person_id, sendid, max(t) AS t FROM bought b JOIN clicked c ON b.person_id = c.person_id
+   AND t BETWEEN moment - INTERVAL 90 DAY AND moment GROUP BY ALL
+),
+paths(txn_id, person_id, t, sendid, path, length) AS (
+  SELECT txn_id, person_id, t, sendid, CAST(sendid AS VARCHAR), 1 FROM steps
+  UNION ALL
+  SELECT p.txn_id, p.person_id, s.t, s.sendid, p.path || '>' || s.sendid, length + 1
+  FROM paths p JOIN steps s ON p.txn_id = s.txn_id AND (s.t, s.sendid) > (p.t, p.sendid)
+)
+SELECT path, any_value(length)::INTEGER AS length, count(DISTINCT person_id) AS people, count(DISTINCT txn_id) AS purchases
+FROM paths GROUP BY path HAVING count(DISTINCT person_id) >= 3"""

@@ -483,6 +483,13 @@ def run_campaign_revenue_attribution(spark: SparkSession, base_dir: str, days: i
     return P.campaign_revenue_attribution(people, ex.clicks, X.read_purchases(spark, base_dir), ex.send_jobs, days)
 
 
+def run_paths_to_purchase(spark: SparkSession, base_dir: str, days: int = 90, min_people: int = 3) -> DataFrame:
+    """Sequences of campaigns that people click before they buy."""
+    people = cut_lineage(_people(spark, base_dir))
+    steps = P.journeys(people, X.read_table(spark, base_dir, X.CLICKS), X.read_purchases(spark, base_dir), days)
+    return P.paths_to_purchase(cut_lineage(steps), min_people)
+
+
 # -- audiences and sales ----------------------------------------------------------
 
 def run_reading_sessions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, gap_minutes: int = 30) -> DataFrame:

@@ -89,6 +89,14 @@ def test_purchases_go_to_the_last_click_of_the_person(spark):
         (10, None, 1, 1, 1.0), (12, "a", 2, 1, 6.0), (13, None, 1, 1, 7.0), (None, None, 4, 3, 15.0)}
 
 
+def test_paths_keep_their_order_and_count_people_once(spark):
+    journeys = {1: (1, [10, 11, 12]), 2: (1, [10, 12]), 3: (2, [10, 13, 12]), 4: (3, [12, 10]), 5: (4, [10, 12, 11])}
+    steps = [(txn, person, sendid, i) for txn, (person, sendids) in journeys.items() for i, sendid in enumerate(sendids)]
+    steps += [(6, 5, 12, 7), (6, 5, 10, 7)]  # at one time: the lower id first
+    got = P.paths_to_purchase(spark.createDataFrame(steps, "txn_id long, person_id long, sendid long, at long")).collect()
+    assert {tuple(r) for r in got} == {("10", 1, 5, 6), ("12", 1, 5, 6), ("10>12", 2, 4, 5)}
+
+
 def test_forecast_learns_from_the_past_only(spark, data_root):
     purchases = read_purchases(spark, os.path.join(data_root, "sf0.01"))
     got = {r["customer_id"]: r for r in repurchase_propensity(purchases).collect()}
