@@ -97,8 +97,8 @@ def main(argv=None) -> int:
 
         ex = extracts.read_email_extracts(spark, args.input)
         inc = IncrementalEngagement(spark, args.state, as_date(args.as_of))
-        buckets = inc.refresh(ex.events(), ex.send_jobs, dt.datetime.fromisoformat(args.up_to))
-        print(f"refreshed {len(buckets)} buckets of send jobs")
+        inc.refresh(ex.events(), ex.send_jobs, dt.datetime.fromisoformat(args.up_to))
+        print(f"took batch {inc.last_batch()[0]}; {len(inc.live_parts())} parts are live")
     elif args.cmd == "stream-summary":
         from inboxlens.streaming import campaign_stream
 

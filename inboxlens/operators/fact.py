@@ -22,6 +22,7 @@ multiplies the send row. That fan-out is part of the report's definition.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,10 +127,29 @@ def unsubscribe_rollup(unsubscribes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
     ]).select(*ROLLUP_KEYS, "unsubscribed_time")
 
 
+@dataclass(frozen=True)
+class EventRollups:
+    """The four roll-ups whose events the fact attaches to its sends."""
+
+    opens: DataFrame
+    clicks: DataFrame
+    bounces: DataFrame
+    unsubscribes: DataFrame
+
+
 def engagement_fact(extracts: EmailExtracts, as_of=DEFAULT_AS_OF,
                     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                     skew_check_rows: int | None = MIN_ROWS_TO_CHECK) -> DataFrame:
-    """One row per send (times fan-out) with opens, clicks, bounce and unsubscribe.
+    """One row per send (times fan-out) with opens, clicks, bounce and unsubscribe."""
+    rollups = EventRollups(open_rollup(extracts.opens, as_of), click_rollup(extracts.clicks, as_of),
+                           bounce_rollup(extracts.bounces, as_of), unsubscribe_rollup(extracts.unsubscribes, as_of))
+    return attach_events(extracts.sends, extracts.send_jobs, rollups, as_of, broadcast_bytes, skew_check_rows)
+
+
+def attach_events(sends: DataFrame, send_jobs: DataFrame, rollups: EventRollups, as_of=DEFAULT_AS_OF,
+                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                  skew_check_rows: int | None = MIN_ROWS_TO_CHECK) -> DataFrame:
+    """The engagement fact from sends and roll-ups taken at the same ``as_of``.
 
     When the sends have at least ``skew_check_rows`` rows (``None``: never), a
     sample of their (subscriberid, sendid) pairs is checked for pairs holding
@@ -139,16 +159,14 @@ def engagement_fact(extracts: EmailExtracts, as_of=DEFAULT_AS_OF,
     """
     skew = None
     if skew_check_rows is not None:
-        skew = measure_key_skew(extracts.sends, JOIN_KEYS, min_rows=skew_check_rows)
+        skew = measure_key_skew(sends, JOIN_KEYS, min_rows=skew_check_rows)
     salted = skew is not None and skew.any
-    base = _send_base(extracts.sends, extracts.send_jobs, as_of, broadcast_bytes, with_position=salted)
-    opens = open_rollup(extracts.opens, as_of).drop("subscriberkey")
-    clicks = click_rollup(extracts.clicks, as_of).drop("subscriberkey")
-    bounces = (bounce_rollup(extracts.bounces, as_of)
-               .select(*JOIN_KEYS, F.col("bouncecategory").alias("bouncetype"), "bounce_time",
-                       F.lit(1).alias("_bounced")))
-    unsubs = (unsubscribe_rollup(extracts.unsubscribes, as_of)
-              .select(*JOIN_KEYS, "unsubscribed_time", F.lit(1).alias("_unsub")))
+    base = _send_base(sends, send_jobs, as_of, broadcast_bytes, with_position=salted)
+    opens = rollups.opens.drop("subscriberkey")
+    clicks = rollups.clicks.drop("subscriberkey")
+    bounces = rollups.bounces.select(*JOIN_KEYS, F.col("bouncecategory").alias("bouncetype"), "bounce_time",
+                                     F.lit(1).alias("_bounced"))
+    unsubs = rollups.unsubscribes.select(*JOIN_KEYS, "unsubscribed_time", F.lit(1).alias("_unsub"))
     keys = JOIN_KEYS
     if salted:
         keys = JOIN_KEYS + ["_salt"]

@@ -1,42 +1,38 @@
-"""Incremental refresh of the stored engagement fact and campaign summary.
-
-Extract rows arrive in batches (by ``extracted_at``). A fact row depends only
-on the rows of its send job, so all stored tables are partitioned by a bucket
-of the send id, and a batch can only change the buckets of the send ids in it
-and of send jobs that changed. Each batch
-
-1. stores its raw rows under ``_batch=<id>``, replacing what an earlier attempt
-   at the same batch left,
-2. reads the landed rows of the touched buckets only, and replaces the fact and
-   the campaign summary of those buckets,
-3. stores the send jobs under the batch's id, and last records the batch with
-   its high mark and as-of date.
-
-Only recorded batches count: a restart after a stop at any point repeats the
-unrecorded batch and replaces what it left. A later as-of date rebuilds all
-buckets; an earlier one is refused. After any sequence of batches covering all
-rows, the stored tables equal the full rebuild.
+"""Engagement fact and campaign summary over extracts that arrive in batches.
+
+Counts, first and last times of events can be merged, so raw events are needed
+only once. Each batch
+
+1. stores its sends, and its events rolled up per person, send and day, as a new part,
+2. merges parts once ``merge_every`` of a size have gathered, so that few parts are
+   live at any time and a row is rewritten only a few times in its life,
+3. records the batch: its high mark, its send jobs and the parts that are live now.
+
+A batch reads no history but the parts it merges. The fact and the summary are put
+together from the live parts when they are read. Parts are ordered by send id, so a
+filter on ``sendid`` reads only that campaign's share of them.
+
+Events keep the first as-of date that counts them. The same parts therefore serve any
+as-of date, earlier or later, and give what a full rebuild at that date gives.
+
+Only recorded batches count, and a record names its parts: a batch repeated after a stop
+at any point replaces what it left, also if it had been recorded. Parts that have been
+merged stay for readers that still use them; ``unused_parts`` lists those to expire.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.config import DEFAULT_AS_OF
+from inboxlens.functions.times import as_date, utc_date
 from inboxlens.operators.campaigns import campaign_summary
-from inboxlens.operators.fact import FACT_COLUMNS, engagement_fact
-from inboxlens.sources.extracts import (
-    BOUNCES,
-    CLICKS,
-    OPENS,
-    SENDS,
-    UNSUBSCRIBES,
-    EmailExtracts,
-)
-from inboxlens.functions.times import as_date
+from inboxlens.operators.fact import ROLLUP_KEYS, EventRollups, attach_events
+from inboxlens.sources.extracts import BOUNCES, CLICKS, OPENS, SENDS, UNSUBSCRIBES, event_time
 
 LANDED_COLUMNS = ["table_name", "subscriberkey", "subscriberid", "sendid", "eventdate",
                   "bouncecategory", "bouncereason", "extracted_at"]
@@ -45,19 +41,6 @@ _LANDED_TYPES = {"table_name": "string", "subscriberkey": "string", "subscriberi
                  "bouncereason": "string", "extracted_at": "timestamp"}
 
 
-FACT_SCHEMA = (
-    "sendid bigint, emailname string, subject string, send_date date, send_time timestamp, "
-    "subscriberkey string, subscriberid bigint, isbounced int, bouncetype string, bounce_time timestamp, "
-    "total_opens bigint, first_open_time timestamp, last_open_time timestamp, total_clicks bigint, "
-    "first_click_time timestamp, last_click_time timestamp, time_to_first_open bigint, "
-    "unsubscribed_time timestamp, has_unsubscribed int"
-)
-SUMMARY_SCHEMA = (
-    "sendid bigint, emailname string, subject string, send_date date, ttl_sent_mails bigint, "
-    "ttl_delivered bigint, ttl_bounced bigint, unique_opens bigint, unique_clicks bigint, ttl_unsubscribes bigint"
-)
-
-
 def landed_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """The given event tables in one frame with a table_name column (raw eventdate)."""
     out = None
@@ -75,104 +58,158 @@ def landed_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Campaigns are mailed within days, so a batch touches few send ids and few buckets.
-BUCKETS = 512
-PROGRESS_SCHEMA = "batch_id bigint, high_mark timestamp, as_of string"
+_PERSON = "subscriberkey string, subscriberid bigint, sendid bigint"
+SENDS_SCHEMA = f"{_PERSON}, eventdate timestamp"
+EVENTS_SCHEMA = (f"table_name string, {_PERSON}, bouncecategory string, counts_from date, events bigint, "
+                 "first_time timestamp, last_time timestamp, bouncereason string")
 JOBS_SCHEMA = "sendid bigint, emailname string, subject string"
-LANDED_SCHEMA = ", ".join(f"{c} {t}" for c, t in _LANDED_TYPES.items()) + ", _batch int, _bucket int"
+RECORD_SCHEMA = ("batch_id bigint, high_mark timestamp, send_jobs string, "
+                 "parts array<struct<folder: string, level: int>>")
+
+
+def _merge(events: DataFrame, *keys: str) -> DataFrame:
+    """Rolled-up events with one row per ``keys``."""
+    return events.groupBy(*keys).agg(F.sum("events").alias("events"), F.min("first_time").alias("first_time"),
+                                     F.max("last_time").alias("last_time"), F.max("bouncereason").alias("bouncereason"))
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("sendid"), F.lit(BUCKETS)).cast("int")
+def _day_counted(time: F.Column) -> F.Column:
+    """First as-of date that counts an event: events count up to 00:00 UTC of that date."""
+    return F.date_add(utc_date(time - F.expr("INTERVAL 1 MICROSECOND")), 1)
 
 
-def _by_bucket(df: DataFrame) -> DataFrame:
-    """Rows of a bucket together, so that each writes few files; a very large one is split."""
-    return df.hint("rebalance", "_bucket")
+def _grouped(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows with equal values together in files of even size, a very large group in several."""
+    return df.hint("rebalance", *columns).sortWithinPartitions(*columns)
 
 
 class IncrementalEngagement:
-    """Stored engagement fact and campaign summary kept current batch by batch."""
+    """Stored sends and event roll-ups, kept current batch by batch, and the engagement fact
+    and campaign summary at ``as_of`` over them."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, as_of=DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, state_dir: str, as_of=DEFAULT_AS_OF, merge_every: int = 8):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.as_of = as_date(as_of)
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        """A stored table; empty if there is none, or only what a stopped write left."""
-        path = f"{self.state_dir}/{name}"
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _replace_buckets(self, df: DataFrame, name: str) -> None:
-        (_by_bucket(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(f"{self.state_dir}/{name}"))
-
-    # -- progress --------------------------------------------------------
-    def _last(self):
-        return self._read("progress", PROGRESS_SCHEMA).orderBy(F.col("batch_id").desc()).first()
+        self.merge_every = merge_every
+
+    # -- records -----------------------------------------------------------
+    def _folders(self, pattern: str) -> list[str]:
+        """Names of the folders whose files match, in order."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{pattern}")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted({f.getPath().getParent().getName() for f in found or ()})
+
+    def _record(self, before: int | None = None) -> Row | None:
+        """Record of the last batch, or of the last one before batch ``before``."""
+        names = [n for n in self._folders("batches/*/_SUCCESS") if before is None or int(n) < before]
+        if not names:
+            return None
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.state_dir}/batches/{names[-1]}").first()
 
     def last_batch(self) -> tuple[int, _dt.datetime | None]:
         """(last recorded batch id, its high mark); (0, None) before the first batch."""
-        last = self._last()
-        return (0, None) if last is None else (int(last["batch_id"]), last["high_mark"])
-
-    # -- reads -----------------------------------------------------------
-    def stored_fact(self) -> DataFrame:
-        """The stored fact; empty (with its columns) before any send has landed."""
-        return self._read("engagement_fact", FACT_SCHEMA + ", _bucket int").select(*FACT_COLUMNS)
-
-    def stored_summary(self) -> DataFrame:
-        """The stored campaign summary; empty before any send has landed."""
-        return self._read("campaign_summary", SUMMARY_SCHEMA + ", _bucket int").drop("_bucket")
+        last = self._record()
+        return (0, None) if last is None else (last["batch_id"], last["high_mark"])
+
+    def live_parts(self) -> list[str]:
+        """Folders that the fact and the summary are read from."""
+        last = self._record()
+        return [] if last is None else [p["folder"] for p in last["parts"]]
+
+    def unused_parts(self) -> list[str]:
+        """Folders under ``parts`` that neither the last batch nor a repeat of it needs. Those
+        of a batch that is running now are among them, so expire them by age."""
+        last = self._record()
+        if last is None:
+            return self._folders("parts/*/*")
+        earlier = self._record(last["batch_id"])
+        needed = {p["folder"] for r in (last, earlier) if r is not None for p in r["parts"]}
+        return [f for f in self._folders("parts/*/*") if f not in needed]
+
+    # -- parts -------------------------------------------------------------
+    def _read(self, name: str, schema: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.state_dir}/parts/{f}/{name}" for f in folders])
+
+    def _write_part(self, batch_id: int, sends: DataFrame, events: DataFrame) -> str:
+        folder = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        _grouped(sends, "sendid").write.parquet(f"{self.state_dir}/parts/{folder}/sends")
+        _grouped(events, "table_name", "sendid").write.parquet(f"{self.state_dir}/parts/{folder}/events")
+        return folder
+
+    def _merge_due(self, parts: list[tuple[str, int]]) -> tuple[list[str], int]:
+        """Parts to merge now and the level of the result. A full level moves up as one part,
+        which may fill the next level too."""
+        due, level = [], 0
+        while True:
+            same = [folder for folder, at in parts if at == level]
+            if len(same) + bool(due) < self.merge_every:
+                return due, level
+            due, level = due + same, level + 1
 
     # -- one batch ---------------------------------------------------------
-    def apply_batch(self, batch_id: int, new_rows: DataFrame, send_jobs: DataFrame,
-                    high_mark=None) -> list[int]:
-        """Land one batch of raw event rows (``landed_rows`` layout) and refresh the
-        buckets it touches. Returns those buckets."""
-        last = self._last()
-        if last is not None and _dt.date.fromisoformat(last["as_of"]) > self.as_of:
-            raise ValueError(f"the stored tables are as of {last['as_of']}; {self.as_of} is earlier. Use a new state folder.")
-        (_by_bucket(new_rows.select(*LANDED_COLUMNS).withColumn("_bucket", _bucket()))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("_bucket").parquet(f"{self.state_dir}/landed/_batch={batch_id}"))
-        jobs_path = f"{self.state_dir}/send_jobs/{batch_id}"
-        send_jobs.select("sendid", "emailname", "subject").write.mode("overwrite").parquet(jobs_path)
-        jobs = self.spark.read.schema(JOBS_SCHEMA).parquet(jobs_path)
-
-        landed = self._read("landed", LANDED_SCHEMA)
-        touched = landed
-        if last is not None and last["as_of"] == self.as_of.isoformat():
-            before = self._read(f"send_jobs/{last['batch_id']}", JOBS_SCHEMA)
-            changed = jobs.exceptAll(before).unionByName(before.exceptAll(jobs))
-            touched = landed.where(F.col("_batch") == batch_id).select("_bucket").union(changed.select(_bucket()))
-        # At most BUCKETS rows.
-        buckets = sorted(r["_bucket"] for r in touched.select("_bucket").distinct().collect())
-        if buckets:
-            rows = landed.where(F.col("_bucket").isin(buckets))
-            table = lambda name: rows.where(F.col("table_name") == name).drop("table_name", "_batch", "_bucket")
-            extracts = EmailExtracts(*map(table, (SENDS, OPENS, CLICKS, BOUNCES, UNSUBSCRIBES)),
-                                     jobs.where(_bucket().isin(buckets)))
-            self._replace_buckets(engagement_fact(extracts, self.as_of).withColumn("_bucket", _bucket()), "engagement_fact")
-            fact = self._read("engagement_fact", FACT_SCHEMA + ", _bucket int").where(F.col("_bucket").isin(buckets))
-            self._replace_buckets(campaign_summary(fact).withColumn("_bucket", _bucket()), "campaign_summary")
-        record = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                                            F.lit(high_mark).cast("timestamp").alias("high_mark"),
-                                            F.lit(self.as_of.isoformat()).alias("as_of"))
-        record.write.mode("overwrite").parquet(f"{self.state_dir}/progress/_b={batch_id}")
-        return buckets
+    def apply_batch(self, batch_id: int, new_rows: DataFrame, send_jobs: DataFrame, high_mark=None) -> None:
+        """Add one batch of raw event rows (``landed_rows`` layout). The last batch may be
+        repeated and then replaces its first try; earlier ones are in and change nothing."""
+        if self.last_batch()[0] > batch_id:
+            return
+        before = self._record(batch_id)
+        parts = [] if before is None else [(p["folder"], p["level"]) for p in before["parts"]]
+
+        timed = new_rows.withColumn("eventdate", event_time(new_rows)).where(F.col("eventdate").isNotNull())
+        sends = timed.where(F.col("table_name") == SENDS).select(*ROLLUP_KEYS, "eventdate")
+        events = (timed.where(F.col("table_name") != SENDS)
+                  .groupBy("table_name", *ROLLUP_KEYS, "bouncecategory", _day_counted(F.col("eventdate")).alias("counts_from"))
+                  .agg(F.count("eventdate").alias("events"), F.min("eventdate").alias("first_time"),
+                       F.max("eventdate").alias("last_time"), F.max("bouncereason").alias("bouncereason")))
+        parts.append((self._write_part(batch_id, sends, events), 0))
+
+        due, level = self._merge_due(parts)
+        if due:
+            merged = _merge(self._read("events", EVENTS_SCHEMA, due),
+                            "table_name", *ROLLUP_KEYS, "bouncecategory", "counts_from")
+            folder = self._write_part(batch_id, self._read("sends", SENDS_SCHEMA, due), merged)
+            parts = [p for p in parts if p[0] not in due] + [(folder, level)]
+
+        jobs = f"send_jobs/{batch_id:012d}-{uuid.uuid4().hex}"
+        send_jobs.select("sendid", "emailname", "subject").write.parquet(f"{self.state_dir}/{jobs}")
+        record = self.spark.createDataFrame([(batch_id, high_mark, jobs, parts)], RECORD_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/batches/{batch_id:012d}")
 
     # -- a run over extract tables ------------------------------------------
-    def refresh(self, tables: dict[str, DataFrame], send_jobs: DataFrame, up_to) -> list[int]:
+    def refresh(self, tables: dict[str, DataFrame], send_jobs: DataFrame, up_to) -> None:
         """Take rows landed after the last recorded high mark and at or before ``up_to``."""
         batch, last_mark = self.last_batch()
         rows = landed_rows(tables).where(F.col("extracted_at") <= F.lit(up_to).cast("timestamp"))
         if last_mark is not None:
             rows = rows.where(F.col("extracted_at") > F.lit(last_mark).cast("timestamp"))
-        return self.apply_batch(batch + 1, rows, send_jobs, up_to)
+        self.apply_batch(batch + 1, rows, send_jobs, up_to)
+
+    # -- results -------------------------------------------------------------
+    def stored_fact(self) -> DataFrame:
+        """The engagement fact at ``as_of``; empty before any send has landed."""
+        last = self._record()
+        folders = [] if last is None else [p["folder"] for p in last["parts"]]
+        jobs = (self.spark.createDataFrame([], JOBS_SCHEMA) if last is None
+                else self.spark.read.schema(JOBS_SCHEMA).parquet(f"{self.state_dir}/{last['send_jobs']}"))
+        events = self._read("events", EVENTS_SCHEMA, folders).where(F.col("counts_from") <= F.lit(self.as_of))
+
+        def rollup(table: str, *extra: str) -> DataFrame:
+            return _merge(events.where(F.col("table_name") == table), *ROLLUP_KEYS, *extra)
+
+        def counted(table: str, kind: str) -> DataFrame:
+            return rollup(table).select(*ROLLUP_KEYS, F.col("events").alias(f"total_{kind}s"),
+                                        F.col("first_time").alias(f"first_{kind}_time"),
+                                        F.col("last_time").alias(f"last_{kind}_time"))
+
+        rollups = EventRollups(
+            counted(OPENS, "open"), counted(CLICKS, "click"),
+            rollup(BOUNCES, "bouncecategory").withColumnRenamed("first_time", "bounce_time"),
+            rollup(UNSUBSCRIBES).select(*ROLLUP_KEYS, F.col("first_time").alias("unsubscribed_time")))
+        return attach_events(self._read("sends", SENDS_SCHEMA, folders), jobs, rollups, self.as_of)
+
+    def stored_summary(self) -> DataFrame:
+        """The campaign summary at ``as_of``; empty before any send has landed."""
+        return campaign_summary(self.stored_fact())

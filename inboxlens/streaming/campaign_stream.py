@@ -4,15 +4,14 @@ The five event tables are read as file streams from their landing folders
 (new Parquet files as the platform exports them, in export order). The
 streams are unioned into one micro-batch stream; ``foreachBatch`` hands each
 micro-batch to :class:`inboxlens.plans.incremental.IncrementalEngagement`,
-which lands the rows under the micro-batch id and rewrites only the buckets of
-the send ids in them. Rows that land weeks after their event still count,
-because a bucket is recomputed from everything landed for it; no watermark
-drops them. The send jobs are read anew for each micro-batch, so campaigns that
+which adds their counts and times to what is stored, without reading the history. The
+summary is put together from these when it is read. Rows that land weeks after their
+event still count; no watermark drops them. The send jobs are read anew for each micro-batch, so campaigns that
 start while the stream runs get their names.
 
 Exactly once: Structured Streaming's checkpoint records which files each
-micro-batch read. A micro-batch replayed after a stop keeps its id, and every
-write of the refresh replaces partitions keyed by that id or by bucket, so a replay neither loses nor double-counts rows.
+micro-batch read. A micro-batch replayed after a stop keeps its id and replaces what its
+first try stored, so a replay neither loses nor double-counts rows.
 """
 
 from __future__ import annotations

@@ -10,12 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from inboxlens.operators.campaigns import campaign_summary
 from inboxlens.operators.fact import engagement_fact
-from inboxlens.plans.incremental import IncrementalEngagement
+from inboxlens.plans.incremental import IncrementalEngagement, landed_rows
 from inboxlens.sources.extracts import EmailExtracts
 from inboxlens.streaming.campaign_stream import run_campaign_summary_stream
 
@@ -90,8 +89,6 @@ def test_retried_batch_does_not_double(spark, scratch_dir):
     inc.refresh(t, jobs, day(30))
     # A stop after landing batch 2 but before it was recorded: the rerun uses the
     # same batch id and replaces what the first attempt wrote.
-    from inboxlens.plans.incremental import landed_rows
-
     batch2 = landed_rows(t).where((F.col("extracted_at") > F.lit(day(30))) & (F.col("extracted_at") <= F.lit(day(60))))
     inc.apply_batch(2, batch2, jobs, None)
     inc.apply_batch(2, batch2, jobs, day(60))
@@ -131,39 +128,73 @@ def test_unfinished_writes_of_a_stopped_batch_are_repeated(spark, scratch_dir):
     t, jobs = tables(spark)
     fact, _ = full(spark)
     inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "stopped"))
-    os.makedirs(os.path.join(inc.state_dir, "progress", "_b=1", "_temporary"))
+    os.makedirs(os.path.join(inc.state_dir, "batches", f"{1:012d}", "_temporary"))
     assert inc.last_batch() == (0, None)
     inc.refresh(t, jobs, day(30))
-    for name in ("progress/_b=2", "send_jobs/2", "landed/_batch=2"):  # begun, without data files
+    for name in (f"batches/{2:012d}", "send_jobs/begun", "parts/begun/sends"):  # begun, without data files
         os.makedirs(os.path.join(inc.state_dir, name, "_temporary"))
     assert inc.last_batch()[0] == 1
     inc.refresh(t, jobs, day(200))
     assert rows(inc.stored_fact()) == rows(fact)
+    assert inc.unused_parts() == ["begun"]
 
 
-def test_a_later_as_of_date_rebuilds_and_an_earlier_one_is_refused(spark, scratch_dir):
+def test_one_state_serves_any_as_of_date(spark, scratch_dir):
     t, jobs = tables(spark)
-    fact, summary = full(spark)
-    state = os.path.join(scratch_dir, "moved")
-    IncrementalEngagement(spark, state, "2022-11-30").refresh(t, jobs, day(200))
-    moved = IncrementalEngagement(spark, state)
-    moved.refresh(t, jobs, day(201))
-    assert rows(moved.stored_fact()) == rows(fact)
-    assert rows(moved.stored_summary().select(*summary.columns)) == rows(summary)
-    with pytest.raises(ValueError, match="earlier"):
-        IncrementalEngagement(spark, state, "2022-11-30").refresh(t, jobs, day(202))
+    state = os.path.join(scratch_dir, "dates")
+    midnight = spark.createDataFrame([("kA", 1, 10, "2022-11-30 00:00:00", day(31)),
+                                      ("kA", 1, 10, "2022-11-30 00:00:01", day(31))], EV)
+    t["email_opens"] = t["email_opens"].unionByName(midnight)
+    for mark in (day(25), day(200)):
+        IncrementalEngagement(spark, state).refresh(t, jobs, mark)
+    ex = EmailExtracts(*t.values(), jobs)
+    for as_of in ("2022-11-30", "2022-12-01", "2022-12-15", "2023-01-31", "2023-03-01"):
+        inc = IncrementalEngagement(spark, state, as_of)
+        fact = engagement_fact(ex, as_of)
+        assert rows(inc.stored_fact()) == rows(fact)
+        assert rows(inc.stored_summary()) == rows(campaign_summary(fact))
+
+
+def test_a_batch_reads_no_history_and_few_parts_stay_live(spark, scratch_dir):
+    t, jobs = tables(spark)
+    fact, _ = full(spark)
+    inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "parts"), merge_every=3)
+    inc.refresh(t, jobs, day(71))
+    first = inc.live_parts()
+    inc.refresh(t, jobs, day(76))  # one late click
+    late = [p for p in inc.live_parts() if p not in first]
+    assert len(late) == 1 and set(first) <= set(inc.live_parts())
+    part = os.path.join(inc.state_dir, "parts", late[0])
+    assert spark.read.parquet(os.path.join(part, "events")).count() == 1
+    assert spark.read.schema("sendid bigint").parquet(os.path.join(part, "sends")).count() == 0
+    for n in (*range(77, 86), 96):
+        inc.refresh(t, jobs, day(n))
+        assert len(inc.live_parts()) <= 2 * 3  # 12 batches reach the third level
+    assert rows(inc.stored_fact()) == rows(fact)
+    assert not set(inc.unused_parts()) & set(inc.live_parts())
+
+
+def test_batches_that_come_again_change_nothing(spark, scratch_dir):
+    t, jobs = tables(spark)
+    fact, _ = full(spark)
+    inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "again"), merge_every=2)
+    cut = [day(-1), day(20), day(47), day(60), day(200)]
+    for n, (lo, hi) in enumerate(zip(cut, cut[1:]), 1):
+        batch = landed_rows(t).where((F.col("extracted_at") > F.lit(lo)) & (F.col("extracted_at") <= F.lit(hi)))
+        inc.apply_batch(n, batch, jobs, hi)
+        inc.apply_batch(n, batch, jobs, hi)
+        if n > 1:
+            inc.apply_batch(n - 1, batch, jobs, hi)
+    assert inc.last_batch() == (4, day(200))
+    assert rows(inc.stored_fact()) == rows(fact)
 
 
-def test_a_batch_touches_only_its_send_jobs(spark, scratch_dir):
+def test_renamed_campaigns_show_their_new_name(spark, scratch_dir):
     t, jobs = tables(spark)
-    inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "few"))
-    assert len(inc.refresh(t, jobs, day(71))) > 2
-    before = {f: os.path.getmtime(f) for f in (x.removeprefix("file://") for x in inc.stored_fact().inputFiles())}
-    assert len(inc.refresh(t, jobs, day(76))) == 1  # one late click
-    after = {x.removeprefix("file://") for x in inc.stored_fact().inputFiles()}
-    assert len(before.keys() - after) == 1
+    inc = IncrementalEngagement(spark, os.path.join(scratch_dir, "renamed"))
+    inc.refresh(t, jobs, day(76))
     renamed = jobs.withColumn("emailname", F.when(F.col("sendid") == 12, "New name").otherwise(F.col("emailname")))
-    assert len(inc.refresh(t, renamed, day(77))) == 1
+    inc.refresh(t, renamed, day(77))
     assert {r[0] for r in inc.stored_summary().where("sendid = 12").select("emailname").collect()} == {"New name"}
 
 
