@@ -7,10 +7,12 @@ subscriber are therefore two projections of the same row and need no join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.config import DEFAULT_TIER_THRESHOLDS, MIN_DELIVERED, WINDOWS
+from inboxlens.config import DEFAULT_REPORT_END, DEFAULT_REPORT_START, DEFAULT_TIER_THRESHOLDS, MIN_DELIVERED, WINDOWS, as_date
 from inboxlens.functions import labels as L
 from inboxlens.functions.rates import open_rate
 from inboxlens.operators.distribution import cumulative_share
@@ -132,6 +134,26 @@ def lifecycle_transition(earlier: DataFrame, later: DataFrame, from_as_of, to_as
                     F.lit(to_as_of).cast("date").alias("to_as_of"),
                     "from_lifecycle", "to_lifecycle", "customers"))
 
+
+def month_ends(start=DEFAULT_REPORT_START, end=DEFAULT_REPORT_END) -> list[dt.date]:
+    """Last days of months from ``start`` to ``end``, both ends in."""
+    start, end = as_date(start), as_date(end)
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    return [d for d in days if (d + dt.timedelta(days=1)).day == 1]
+
+
+def lifecycle_periods(labels: DataFrame) -> DataFrame:
+    """Periods in which a subscriber keeps one label, from (subscriberkey, lifecycle,
+    month_end) rows, one per key and month end; a month without a row ends the period.
+
+    Within a period, month number and row number rise together, so their difference names it.
+    A key has one row per month, so no group is large; the NULL key counts as one key."""
+    month = F.year("month_end") * 12 + F.month("month_end")
+    place = F.row_number().over(Window.partitionBy("subscriberkey", "lifecycle").orderBy("month_end"))
+    return (labels.withColumn("_period", month - place).groupBy("subscriberkey", "lifecycle", "_period")
+            .agg(F.min("month_end").alias("valid_from"), F.max("month_end").alias("valid_to"),
+                 F.count("month_end").cast("int").alias("months")).drop("_period"))
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), default as-of date and thresholds.
 # ---------------------------------------------------------------------------
@@ -205,3 +227,17 @@ FULL OUTER JOIN (WITH {LIFECYCLE_CTES}
       SELECT subscriberkey, lifecycle FROM lifecycle_segment WHERE subscriberkey IS NOT NULL) l
   ON e.subscriberkey = l.subscriberkey
 GROUP BY ALL"""
+
+_MONTHLY_LABELS_SQL = " UNION ALL ".join(f"""
+SELECT *, DATE '{day}' AS month_end
+FROM (WITH {LIFECYCLE_CTES.replace("2023-01-31", str(day))} SELECT subscriberkey, lifecycle FROM lifecycle_segment)"""
+                                         for day in month_ends())
+LIFECYCLE_HISTORY_SQL = f"""
+WITH labels AS ({_MONTHLY_LABELS_SQL}),
+numbered AS (
+  SELECT *, year(month_end) * 12 + month(month_end)
+            - row_number() OVER (PARTITION BY subscriberkey, lifecycle ORDER BY month_end) AS period
+  FROM labels
+)
+SELECT subscriberkey, lifecycle, min(month_end) AS valid_from, max(month_end) AS valid_to, count(*)::INTEGER AS months
+FROM numbered GROUP BY subscriberkey, lifecycle, period"""

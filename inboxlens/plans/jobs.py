@@ -14,8 +14,12 @@ as-of date 2023-01-31, report range 2022-02-01..2023-01-31, tier thresholds
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inboxlens.config import (
     DEFAULT_AS_OF,
@@ -36,14 +40,16 @@ from inboxlens.operators import distribution as D
 from inboxlens.operators import fact as FA
 from inboxlens.operators import forecast
 from inboxlens.operators import lifecycle as LC
+from inboxlens.operators import open_times
 from inboxlens.operators import persons as P
 from inboxlens.operators import quality as Q
 from inboxlens.operators import sales
 from inboxlens.operators import subscribers as S
 from inboxlens.operators import tiers as T
 from inboxlens.operators import value as V
+from inboxlens.plans.incremental import IncrementalEngagement, landed_rows
 from inboxlens.sources import extracts as X
-from inboxlens.sources.store import cut_lineage, materialize
+from inboxlens.sources.store import checkpoint_dir, cut_lineage, materialize
 
 T1, T2 = DEFAULT_TIER_THRESHOLDS
 
@@ -316,6 +322,26 @@ def run_lifecycle_transition(spark: SparkSession, base_dir: str, as_of=DEFAULT_A
     return LC.lifecycle_transition(_activity(spark, base_dir, earlier), _activity(spark, base_dir, later),
                                    earlier, later, fix_never_opened)
 
+
+def run_lifecycle_history(spark: SparkSession, base_dir: str, start=DEFAULT_REPORT_START, end=DEFAULT_REPORT_END,
+                          fix_never_opened: bool = False, root: str | None = None) -> DataFrame:
+    """Each subscriber's lifecycle labels at the month ends from start to end, as periods.
+    Events are parsed and counted once; the fact of each month end is joined from the counts."""
+    ex = _extracts(spark, base_dir)
+    state = f"{checkpoint_dir(spark)}/lifecycle-history-{uuid.uuid4().hex}"
+    IncrementalEngagement(spark, state).apply_batch(1, landed_rows(ex.events()), ex.send_jobs)
+
+    def labels(day: dt.date) -> DataFrame:
+        fact = cut_lineage(IncrementalEngagement(spark, state, day).stored_fact().select(*S.ACTIVITY_COLUMNS))
+        lifetime = S.lifetime_engagement(S.subscriber_activity(fact, day, windows=()))
+        return cut_lineage(LC.lifecycle_segment(lifetime, fix_never_opened).withColumn("month_end", F.lit(day)))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        monthly = list(pool.map(labels, LC.month_ends(start, end)))
+    if not monthly:
+        raise ValueError(f"no month ends between {start} and {end}")
+    return materialize(LC.lifecycle_periods(reduce(DataFrame.unionByName, monthly)), "lifecycle_history", root)
+
 # -- customer value -----------------------------------------------------------
 
 def _purchases(spark, base_dir):
@@ -513,5 +539,15 @@ def run_subject_test(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
     return A.subject_test(ex.sends, ex.opens, ex.send_jobs, as_of)
 
 
+def run_open_time_quantiles(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, days: int = 7,
+                            start=DEFAULT_REPORT_START, end=DEFAULT_REPORT_END, root: str | None = None) -> DataFrame:
+    """Store one summary of opening times per send date, and answer each month and the whole
+    range from them. Other ranges can be asked of the stored table open_time_sketches."""
+    ex = _extracts(spark, base_dir)
+    hours = open_times.first_open_hours(ex.sends, ex.opens, as_of, days)
+    stored = materialize(open_times.open_time_sketches(hours), "open_time_sketches", root)
+    return open_times.open_time_quantiles(stored, open_times.months_and_whole(start, end))
+
+
 def run_sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.sales_cube(X.read_purchases(spark, base_dir))
