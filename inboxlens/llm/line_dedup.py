@@ -145,7 +145,8 @@ def keep_bitmaps(docs: DataFrame, least_docs: int = 5, least_chars: int = 40, id
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the dropped lines taken out of the text and ``n_dropped`` added. A
-    document that loses nothing keeps its text as it is, null included."""
+    document that loses nothing keeps its text as it is, null included. An input column
+    named ``n_dropped`` is replaced; all others stay."""
     @F.arrow_udf("string")
     def kept(texts: pa.Array, keeps: pa.Array) -> pa.Array:
         def of(text: str, keep: bytes) -> str:
@@ -154,9 +155,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
             return "\n".join(x for i, x in enumerate(lines) if i >= len(bits) or bits[i])
         return pa.array([t if k is None else of(t, k) for t, k in zip(texts.to_pylist(), keeps.to_pylist())], pa.string())
 
-    shortened = kept(F.when(F.col("keep").isNotNull(), F.col(text_col)), F.col("keep"))
-    joined = (docs.drop("n_dropped", "keep").withColumn("document", document_key(id_col, text_col))
-              .join(bitmaps, "document", "left").withColumn("_kept", shortened))
-    return (joined.withColumns({text_col: F.when(F.col("keep").isNull(), F.col(text_col)).otherwise(F.col("_kept")),
+    found = bitmaps.select(F.col("document").alias("_document"), F.col("keep").alias("_keep"), "n_dropped")
+    shortened = kept(F.when(F.col("_keep").isNotNull(), F.col(text_col)), F.col("_keep"))
+    joined = (docs.drop("n_dropped").withColumn("_document", document_key(id_col, text_col))
+              .join(found, "_document", "left").withColumn("_kept", shortened))
+    return (joined.withColumns({text_col: F.when(F.col("_keep").isNull(), F.col(text_col)).otherwise(F.col("_kept")),
                                 "n_dropped": F.coalesce("n_dropped", F.lit(0)).cast("long")})
-            .drop("document", "keep", "_kept"))
+            .drop("_document", "_keep", "_kept"))

@@ -111,6 +111,15 @@ def test_rows_equal_in_id_and_text_are_one_document(spark):
     assert line_dedup.keep_bitmaps(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_keeps_other_columns(spark):
+    line = "a line of more than forty characters that many share"
+    docs = spark.createDataFrame([(n, line, f"d{n}", n, 7) for n in range(5)],
+                                 "doc_id long, text string, document string, keep long, n_dropped long")
+    found = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    assert sorted(map(tuple, found.select("doc_id", "text", "document", "keep", "n_dropped").collect())) == [
+        (n, line if n == 4 else "", f"d{n}", n, int(n < 4)) for n in range(5)]
+
+
 def mix(spark, rows, **options):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
     schedules = mixing.ranked_schedules(docs, [5.0, 2.0, 1.0], [[1.5, 0.5], [0.5, 1.5]])
