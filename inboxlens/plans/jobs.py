@@ -36,6 +36,7 @@ from inboxlens.config import (
 from inboxlens.operators import audience as A
 from inboxlens.operators import behaviour as B
 from inboxlens.operators import campaigns as C
+from inboxlens.operators import clusters
 from inboxlens.operators import distribution as D
 from inboxlens.operators import fact as FA
 from inboxlens.operators import forecast
@@ -549,5 +550,13 @@ def run_open_time_quantiles(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
     return open_times.open_time_quantiles(stored, open_times.months_and_whole(start, end))
 
 
+def run_value_clusters(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    return clusters.value_clusters(_purchases(spark, base_dir), as_of, k)
+
+
+def run_customer_value_forecast(spark: SparkSession, base_dir: str, cutoff="2022-08-04", days: int = 180) -> DataFrame:
+    return forecast.customer_value_forecast(_purchases(spark, base_dir), cutoff, days)
+
+
 def run_sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.sales_cube(X.read_purchases(spark, base_dir))
