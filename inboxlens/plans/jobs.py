@@ -48,6 +48,7 @@ from inboxlens.operators import sales
 from inboxlens.operators import subscribers as S
 from inboxlens.operators import tiers as T
 from inboxlens.operators import value as V
+from inboxlens.plans import erasure
 from inboxlens.plans.incremental import IncrementalEngagement, landed_rows
 from inboxlens.sources import extracts as X
 from inboxlens.sources.store import checkpoint_dir, cut_lineage, materialize
@@ -503,6 +504,13 @@ def run_do_not_mail_list(spark: SparkSession, base_dir: str, root: str | None =
     return materialize(listed, "do_not_mail_list", root)
 
 
+def run_erase_persons(spark: SparkSession, base_dir: str, reason: str = "Spam complaint", root: str | None = None) -> DataFrame:
+    """Erase everybody who unsubscribed for the given reason from copies of all tables."""
+    tables = {name: X.read_table(spark, base_dir, name) for name in erasure.ACCOUNT_COLUMNS}
+    asked = tables[X.UNSUBSCRIBES].where(F.col("reason") == reason).select("subscriberid")
+    return erasure.erase_persons(tables, asked, root)
+
+
 def run_campaign_revenue_attribution(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
     """Purchases, buyers and revenue per campaign clicked in the ``days`` before."""
     ex = _extracts(spark, base_dir)
