@@ -188,12 +188,14 @@ class IncrementalEngagement:
         self.apply_batch(batch + 1, rows, send_jobs, up_to)
 
     # -- results -------------------------------------------------------------
-    def stored_fact(self) -> DataFrame:
-        """The engagement fact at ``as_of``; empty before any send has landed."""
+    def stored_fact(self, send_jobs: DataFrame | None = None) -> DataFrame:
+        """The engagement fact at ``as_of``; empty before any send has landed. Names are those
+        of ``send_jobs``, or of the send jobs as the last batch found them."""
         last = self._record()
         folders = [] if last is None else [p["folder"] for p in last["parts"]]
-        jobs = (self.spark.createDataFrame([], JOBS_SCHEMA) if last is None
-                else self.spark.read.schema(JOBS_SCHEMA).parquet(f"{self.state_dir}/{last['send_jobs']}"))
+        jobs = send_jobs if send_jobs is not None else (
+            self.spark.createDataFrame([], JOBS_SCHEMA) if last is None
+            else self.spark.read.schema(JOBS_SCHEMA).parquet(f"{self.state_dir}/{last['send_jobs']}"))
         events = self._read("events", EVENTS_SCHEMA, folders).where(F.col("counts_from") <= F.lit(self.as_of))
 
         def rollup(table: str, *extra: str) -> DataFrame:
@@ -210,6 +212,6 @@ class IncrementalEngagement:
             rollup(UNSUBSCRIBES).select(*ROLLUP_KEYS, F.col("first_time").alias("unsubscribed_time")))
         return attach_events(self._read("sends", SENDS_SCHEMA, folders), jobs, rollups, self.as_of)
 
-    def stored_summary(self) -> DataFrame:
+    def stored_summary(self, send_jobs: DataFrame | None = None) -> DataFrame:
         """The campaign summary at ``as_of``; empty before any send has landed."""
-        return campaign_summary(self.stored_fact())
+        return campaign_summary(self.stored_fact(send_jobs))

@@ -2,7 +2,9 @@
 
 The five event tables are read as file streams from their landing folders
 (new Parquet files as the platform exports them, in export order). The
-streams are unioned into one micro-batch stream; ``foreachBatch`` hands each
+streams are unioned into one micro-batch stream. A micro-batch takes files up to a number
+of bytes, so many small files do not mean many small batches, and one batch stays bounded
+after a long stop. ``foreachBatch`` hands each
 micro-batch to :class:`inboxlens.plans.incremental.IncrementalEngagement`,
 which adds their counts and times to what is stored, without reading the history. The
 summary is put together from these when it is read. Rows that land weeks after their
@@ -44,6 +46,10 @@ STREAM_SCHEMAS = {
 }
 
 
+# Bytes of files that a micro-batch takes from each landing folder.
+BATCH_BYTES = 1 << 30
+
+
 def _ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a landing folder that does not exist yet (a table with no file so far)."""
     jvm = spark.sparkContext._jvm
@@ -53,14 +59,16 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(hpath)
 
 
-def event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
+def event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
                  tables: tuple[str, ...] = EVENT_TABLES) -> DataFrame:
-    """Union of the landing streams of the given tables in the landed-row layout."""
+    """Union of the landing streams of the given tables in the landed-row layout. A micro-batch
+    takes ``BATCH_BYTES`` from each folder, or ``files_per_trigger`` files if that is given."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     for name in tables:
         _ensure_folder(spark, f"{landing_dir.rstrip('/')}/{name}")
     streams = {
         name: spark.readStream.schema(STREAM_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .parquet(f"{landing_dir.rstrip('/')}/{name}")
         for name in tables
     }
@@ -69,7 +77,7 @@ def event_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int =
 
 def start_campaign_summary_stream(spark: SparkSession, landing_dir: str,
                                   send_jobs: Callable[[], DataFrame], state_dir: str, as_of=DEFAULT_AS_OF, available_now: bool = False,
-                                  processing_time: str = "5 minutes", files_per_trigger: int = 1):
+                                  processing_time: str = "5 minutes", files_per_trigger: int | None = None):
     """Start the streaming query; returns the StreamingQuery. ``send_jobs`` is called for
     each micro-batch and reads the table as it is then."""
     refresher = IncrementalEngagement(spark, f"{state_dir.rstrip('/')}/tables", as_of)
@@ -85,19 +93,21 @@ def start_campaign_summary_stream(spark: SparkSession, landing_dir: str,
     return writer.start()
 
 
-def stored_campaign_summary(spark: SparkSession, state_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The summary table the stream keeps current."""
-    return IncrementalEngagement(spark, f"{state_dir.rstrip('/')}/tables", as_of).stored_summary()
+def stored_campaign_summary(spark: SparkSession, state_dir: str, as_of=DEFAULT_AS_OF,
+                            send_jobs: DataFrame | None = None) -> DataFrame:
+    """The summary table the stream keeps current, with names from ``send_jobs`` if given."""
+    return IncrementalEngagement(spark, f"{state_dir.rstrip('/')}/tables", as_of).stored_summary(send_jobs)
 
 
 def run_campaign_summary_stream(spark: SparkSession, landing_dir: str,
                                 send_jobs: Callable[[], DataFrame], state_dir: str,
-                                as_of=DEFAULT_AS_OF, files_per_trigger: int = 1) -> DataFrame:
+                                as_of=DEFAULT_AS_OF, files_per_trigger: int | None = None) -> DataFrame:
     """Process everything that has landed (available-now trigger) and return the
-    stored summary; rerunning later picks up only files that arrived since."""
+    stored summary, with the names that campaigns have by then; rerunning later picks up
+    only files that arrived since."""
     query = start_campaign_summary_stream(spark, landing_dir, send_jobs, state_dir, as_of,
                                           available_now=True, files_per_trigger=files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return stored_campaign_summary(spark, state_dir, as_of)
+    return stored_campaign_summary(spark, state_dir, as_of, send_jobs())

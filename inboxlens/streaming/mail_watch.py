@@ -62,16 +62,21 @@ class MailWatch:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with ``table_name``, ids, ``eventdate`` and ``extracted_at``."""
-        rows = batch.select("table_name", "subscriberid", "sendid", parse_event_time("eventdate").alias("t"), "extracted_at")
-        rows = rows.where(F.col("t").isNotNull())
+        parsed = batch.select("table_name", "subscriberid", "sendid", parse_event_time("eventdate").alias("t"), "extracted_at").persist()
+        try:
+            self._add(parsed.where(F.col("t").isNotNull()), batch_id)
+        finally:
+            parsed.unpersist()
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
         if self.max_delay_hours is not None:
             rows = rows.where(F.col("extracted_at") <= F.col("t") + F.lit(dt.timedelta(hours=self.max_delay_hours)))
-        sent = rows.where(F.col("table_name") == SENDS).select(*MAIL).distinct()
+        sent = rows.where(F.col("table_name") == SENDS).select(*MAIL)
         event = rows.where(F.col("table_name") == self.event_table).select("subscriberid", "sendid", F.col("t").alias("at")).distinct()
         events = self.write(event.sortWithinPartitions("at"), "events", batch_id)
         span = sent.agg(F.min("t"), F.max("t")).first()
         known = self.stored("mails", batch_id).where(F.col("t").between(*span)).select(*MAIL) if span[0] else self.stored("mails", batch_id).select(*MAIL)
-        mails = self.write(sent.join(known, MAIL, "left_anti").sortWithinPartitions("t"), "mails", batch_id)
+        mails = self.write(sent.distinct().join(known, MAIL, "left_anti").sortWithinPartitions("t"), "mails", batch_id)
 
         def meet(mails: DataFrame, events: DataFrame) -> DataFrame:
             return (mails.join(events, ["subscriberid", "sendid"])
@@ -94,7 +99,7 @@ class MailWatch:
 
 
 def start(watch: MailWatch, landing_dir: str, after_batch=None, available_now: bool = False,
-          processing_time: str = "5 minutes", files_per_trigger: int = 1):
+          processing_time: str = "5 minutes", files_per_trigger: int | None = None):
     """Start the streaming query; ``after_batch`` is called with the id of each batch taken in."""
     def process(batch: DataFrame, batch_id: int) -> None:
         watch.add(batch, int(batch_id))
@@ -128,6 +133,11 @@ def run_open_latency_stream(spark: SparkSession, landing_dir: str, state_dir: st
 
 # -- bounces: which campaigns to stop -------------------------------------------------
 
+def hour_sent() -> F.Column:
+    """The UTC clock hour of a mail's send time."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds("t") / 3600) * 3600)
+
+
 class BounceAlerts:
     """Warns once per campaign, as soon as more than ``limit`` percent of at least ``min_mails``
     mails sent within a clock hour have bounced within an hour each."""
@@ -136,13 +146,15 @@ class BounceAlerts:
         self.watch = MailWatch(spark, state_dir, BOUNCES, 1, max_delay_hours)
         self.limit, self.min_mails = limit, min_mails
 
-    def alerts(self, sendids: DataFrame | None = None) -> DataFrame:
-        """The first hour of each campaign that passes the limit, by all rows so far."""
+    def alerts(self, among: DataFrame | None = None) -> DataFrame:
+        """The first hour of each campaign that passes the limit, by all rows so far; with
+        ``among``, the first of those (sendid, hour) pairs."""
         mails = self.watch.stored("mails")
-        if sendids is not None:
-            mails = mails.join(broadcast_if_small(sendids), "sendid", "left_semi")
-        hour = F.timestamp_seconds(F.floor(F.unix_seconds("t") / 3600) * 3600)
-        hours = (self.watch.mails_with_first(mails).groupBy("sendid", hour.alias("hour"))
+        if among is not None:
+            span = among.agg(F.min("hour"), F.max("hour") + F.expr("INTERVAL 1 HOUR")).first()
+            mails = (mails.where(F.col("t").between(*span) if span[0] else F.lit(False)).withColumn("hour", hour_sent())
+                     .join(broadcast_if_small(among), ["sendid", "hour"], "left_semi"))
+        hours = (self.watch.mails_with_first(mails).groupBy("sendid", hour_sent().alias("hour"))
                  .agg(F.count(F.lit(1)).alias("mails"), F.count("first").alias("bounced"))
                  .withColumn("bounce_rate", F.col("bounced") * 100 / F.col("mails"))
                  .where((F.col("mails") >= self.min_mails) & (F.col("bounce_rate") > self.limit)))
@@ -150,8 +162,9 @@ class BounceAlerts:
                 .select("sendid", "first.*"))
 
     def warn(self, batch_id: int) -> None:
-        """Store warnings for the campaigns that this batch took over the limit."""
-        new = [self.watch.stored(name).where(F.col("_batch") == batch_id).select("sendid") for name in ("mails", "firsts")]
+        """Store warnings for the campaigns that this batch took over the limit. Only hours in
+        which it has new mails or bounces can have passed it, so no others are counted again."""
+        new = [self.watch.stored(name).where(F.col("_batch") == batch_id).select("sendid", hour_sent().alias("hour")) for name in ("mails", "firsts")]
         warned = self.watch.stored("warnings", batch_id).select("sendid")
         self.watch.write(self.alerts(new[0].union(new[1]).distinct().join(warned, "sendid", "left_anti")), "warnings", batch_id)
 

@@ -72,3 +72,11 @@ def test_warns_once_per_campaign_also_after_a_restart(spark, tmp_path):
     assert run() == {1: (40, 4)} and warnings() == [(1, 40, 3)]
     land(spark, landing, [row("sends", 20, 3, 0.2), row("bounces", 7, 9, 0.2)])   # the mail that makes it enough
     assert run() == {1: (40, 4), 3: (20, 5)} and warnings() == [(1, 40, 3), (3, 20, 5)]
+
+
+def test_many_small_files_are_taken_in_together(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for c in range(4):
+        land(spark, landing, [row("sends", i, c, 0.2) for i in range(20)] + [row("bounces", i, c, 0.3) for i in range(c)])
+    assert {r["sendid"]: r["bounced"] for r in W.run_bounce_alerts(spark, landing, state).collect()} == {2: 2, 3: 3}
+    assert [r[0] for r in W.BounceAlerts(spark, state).watch.stored("mails").select("_batch").distinct().collect()] == [0]
