@@ -3,12 +3,18 @@ in one inbox, and how long people stay subscribed."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.config import DEFAULT_AS_OF
 from inboxlens.functions.times import date_lit, days_between, utc_date, utc_instant
+from inboxlens.operators.sizing import broadcast_if_small, shuffle_partitions
 from inboxlens.sources.extracts import EVENT_TIME_SQL, event_time
+from inboxlens.sources.store import cut_lineage
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -47,21 +53,65 @@ def reading_sessions(opens: DataFrame, clicks: DataFrame, as_of=DEFAULT_AS_OF, g
                         "opens", "clicks", "mails", (length / MICROS_PER_MINUTE).alias("minutes"))
 
 
+# Counts of campaign pairs that one task keeps, 4 bytes each.
+PAIR_CELLS = 1 << 27
+
+
+def _count_shared(campaigns: int, rows: int, n: int):
+    """For partitions of (block, got) rows, each of one block: the ``n`` campaigns that share most
+    people with each of the block's ``rows`` campaigns. ``got`` lists the campaigns of one person."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if shared is None:
+                first = batch.column("block")[0].as_py() * rows
+                shared = np.zeros((min(rows, campaigns - first), campaigns), dtype=np.int32)
+            lists = batch.column("got")
+            ends = lists.offsets.to_numpy()
+            flat = lists.values.to_numpy().astype(np.int64)
+            inside = np.flatnonzero((flat >= first) & (flat < first + len(shared)))
+            inside = inside[(inside >= ends[0]) & (inside < ends[-1])]
+            person = np.searchsorted(ends, inside, side="right") - 1
+            for campaign, start, end in zip((flat[inside] - first).tolist(), ends[person].tolist(), ends[person + 1].tolist()):
+                counts = shared[campaign]
+                counts[flat[start:end]] += 1
+        for i in range(0 if shared is None else len(shared)):
+            people = int(shared[i, first + i])
+            shared[i, first + i] = 0
+            others = np.flatnonzero(shared[i])
+            if len(others) > n:  # all that reach the n-th highest count, so equal ones are told apart by id
+                least = np.partition(shared[i, others], -max(n, 1))[-max(n, 1)]
+                others = others[shared[i, others] >= least]
+            others = others[np.argsort(-shared[i, others], kind="stable")][:n]
+            yield pa.RecordBatch.from_pydict({
+                "campaign": pa.array([first + i] * len(others), pa.int32()), "position": pa.array(range(1, len(others) + 1), pa.int32()),
+                "other": pa.array(others, pa.int32()), "shared": pa.array(shared[i, others], pa.int64()),
+                "recipients": pa.array([people] * len(others), pa.int64())})
+    return count
+
+
 def audience_overlap(sends: DataFrame, n: int = 10) -> DataFrame:
     """For each campaign the ``n`` others that most of its recipients got too.
 
-    Pairs are counted per person and summed where they arise, so what is sent on grows with
-    the number of campaign pairs, not with the number of people.
+    Campaigns are numbered in order of their id and cut into blocks. Each person's list of
+    campaigns goes once to every block it touches, and the block's task counts all pairs of its
+    campaigns in place. No pair is shuffled, and one address that gets every campaign is one list.
     """
-    got = sends.select("subscriberid", "sendid").where(F.col("subscriberid").isNotNull() & F.col("sendid").isNotNull()).distinct()
-    other = got.withColumnRenamed("sendid", "other_sendid")
-    pairs = (got.join(other, "subscriberid").where("sendid < other_sendid")
-             .groupBy("sendid", "other_sendid").agg(F.count(F.lit(1)).alias("shared")))
-    both = pairs.select(F.inline(F.array(F.struct("sendid", "other_sendid", "shared"),
-                                         F.struct(F.col("other_sendid").alias("sendid"), F.col("sendid").alias("other_sendid"), "shared"))))
-    position = F.row_number().over(Window.partitionBy("sendid").orderBy(F.desc("shared"), "other_sendid"))
-    recipients = got.groupBy("sendid").agg(F.count(F.lit(1)).alias("recipients"))
-    return (both.withColumn("position", position).where(F.col("position") <= n).join(recipients, "sendid")
+    spark = sends.sparkSession
+    got = cut_lineage(sends.select("subscriberid", "sendid").where(F.col("subscriberid").isNotNull() & F.col("sendid").isNotNull()).distinct())
+    ids = got.select("sendid").distinct().orderBy("sendid").rdd.zipWithIndex().map(lambda r: (r[0][0], r[1]))
+    numbers = cut_lineage(spark.createDataFrame(ids, "sendid bigint, campaign int"))
+    campaigns = numbers.count()
+    rows = max(1, min(PAIR_CELLS // max(campaigns, 1), -(-campaigns // shuffle_partitions(spark))))
+    blocks = max(1, -(-campaigns // rows))
+    lists = got.join(broadcast_if_small(numbers), "sendid").groupBy("subscriberid").agg(F.collect_list("campaign").alias("got"))
+    block = F.explode(F.array_distinct(F.transform("got", lambda c: F.floor(c / rows).cast("int"))))
+    best = (lists.select(block.alias("block"), "got").repartitionById(blocks, F.col("block"))
+            .mapInArrow(_count_shared(campaigns, rows, n), "campaign int, position int, other int, shared bigint, recipients bigint"))
+    others = numbers.select(F.col("sendid").alias("other_sendid"), F.col("campaign").alias("other"))
+    return (best.join(numbers, "campaign").join(others, "other")
             .select("sendid", "position", "other_sendid", "shared", (F.col("shared") * 100 / F.col("recipients")).alias("share")))
 
 

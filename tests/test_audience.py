@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 
@@ -64,3 +66,18 @@ def test_totals_and_null_values_stay_apart(spark):
     assert of[None, None, None, 1, 1, 1] == (3, 1, 3.0)
     assert of[None, None, None, 0, 1, 1] == (2, 1, 3.0)
     assert of[None, "web", None, 1, 0, 1] == (2, 1, 5.0)
+
+
+def test_overlap_counts_every_pair_in_blocks_of_campaigns(spark, monkeypatch):
+    monkeypatch.setattr(audience, "PAIR_CELLS", 60)  # 30 campaigns in blocks of two
+    chance = random.Random(5)
+    got = {p: {c * 7 for c in range(30) if p == 0 or chance.random() < 0.2} for p in range(40)}  # person 0 gets all
+    rows = [(p, c) for p, cs in got.items() for c in cs]
+    found = audience.audience_overlap(spark.createDataFrame(rows + rows[:50], "subscriberid long, sendid long"), 4).collect()
+    expected = set()
+    for c in {c for _, c in rows}:
+        people = [cs for cs in got.values() if c in cs]
+        shared = Counter(o for cs in people for o in cs if o != c)
+        best = sorted(shared.items(), key=lambda x: (-x[1], x[0]))[:4]
+        expected |= {(c, i, o, k, k * 100 / len(people)) for i, (o, k) in enumerate(best, 1)}
+    assert len(found) == 120 and {tuple(r) for r in found} == expected
