@@ -80,3 +80,11 @@ def test_many_small_files_are_taken_in_together(spark, tmp_path):
         land(spark, landing, [row("sends", i, c, 0.2) for i in range(20)] + [row("bounces", i, c, 0.3) for i in range(c)])
     assert {r["sendid"]: r["bounced"] for r in W.run_bounce_alerts(spark, landing, state).collect()} == {2: 2, 3: 3}
     assert [r[0] for r in W.BounceAlerts(spark, state).watch.stored("mails").select("_batch").distinct().collect()] == [0]
+
+
+def test_first_opens_take_small_files_in_together(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for c in range(3):
+        land(spark, landing, [row("sends", i, c, 0) for i in range(5)])
+    assert W.run_open_latency_stream(spark, landing, state).count() == 15
+    assert [r[0] for r in W.open_watch(spark, state).stored("mails").select("_batch").distinct().collect()] == [0]
