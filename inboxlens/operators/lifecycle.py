@@ -41,9 +41,9 @@ def lifecycle_column(fix_never_opened: bool = False) -> F.Column:
                        fix_never_opened)
 
 
-def lifecycle_segment(lifetime: DataFrame, fix_never_opened: bool = False) -> DataFrame:
-    """Per subscriber: lifecycle label from send and open recency."""
-    return lifetime.select("subscriberkey", lifecycle_column(fix_never_opened).alias("lifecycle"))
+def lifecycle_segment(lifetime: DataFrame, fix_never_opened: bool = False, *keep: str) -> DataFrame:
+    """Per subscriber: lifecycle label from send and open recency, beside the columns to ``keep``."""
+    return lifetime.select("subscriberkey", *keep, lifecycle_column(fix_never_opened).alias("lifecycle"))
 
 
 def lifecycle_summary(lifetime: DataFrame, fix_never_opened: bool = False) -> DataFrame:

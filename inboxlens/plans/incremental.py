@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.config import DEFAULT_AS_OF
-from inboxlens.functions.times import as_date, utc_date
+from inboxlens.functions.times import as_date, day_counted
 from inboxlens.operators.campaigns import campaign_summary
 from inboxlens.operators.fact import ROLLUP_KEYS, EventRollups, attach_events
 from inboxlens.sources.extracts import BOUNCES, CLICKS, OPENS, SENDS, UNSUBSCRIBES, event_time
@@ -73,11 +73,6 @@ def _merge(events: DataFrame, *keys: str) -> DataFrame:
                                      F.max("last_time").alias("last_time"), F.max("bouncereason").alias("bouncereason"))
 
 
-def _day_counted(time: F.Column) -> F.Column:
-    """First as-of date that counts an event: events count up to 00:00 UTC of that date."""
-    return F.date_add(utc_date(time - F.expr("INTERVAL 1 MICROSECOND")), 1)
-
-
 def _grouped(df: DataFrame, *columns: str) -> DataFrame:
     """Rows with equal values together in files of even size, a very large group in several."""
     return df.hint("rebalance", *columns).sortWithinPartitions(*columns)
@@ -161,7 +156,7 @@ class IncrementalEngagement:
         timed = new_rows.withColumn("eventdate", event_time(new_rows)).where(F.col("eventdate").isNotNull())
         sends = timed.where(F.col("table_name") == SENDS).select(*ROLLUP_KEYS, "eventdate")
         events = (timed.where(F.col("table_name") != SENDS)
-                  .groupBy("table_name", *ROLLUP_KEYS, "bouncecategory", _day_counted(F.col("eventdate")).alias("counts_from"))
+                  .groupBy("table_name", *ROLLUP_KEYS, "bouncecategory", day_counted("eventdate").alias("counts_from"))
                   .agg(F.count("eventdate").alias("events"), F.min("eventdate").alias("first_time"),
                        F.max("eventdate").alias("last_time"), F.max("bouncereason").alias("bouncereason")))
         parts.append((self._write_part(batch_id, sends, events), 0))

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from inboxlens.operators import lifecycle, open_times
+from inboxlens.operators import lifecycle, open_times, subscribers
+from inboxlens.operators.fact import engagement_fact
+from inboxlens.operators.history import lifetime_history
+from inboxlens.plans import jobs
+from inboxlens.sources.extracts import EmailExtracts
+from inboxlens.sources.store import checkpoint_dir
 
 EVENT = "subscriberid long, sendid long, eventdate string"
 D = dt.date
@@ -57,3 +64,38 @@ def test_periods_end_with_the_label_or_a_missing_month(spark, key):
     got = lifecycle.lifecycle_periods(spark.createDataFrame(rows, "subscriberkey string, lifecycle string, month_end date"))
     assert sorted((r["lifecycle"], r["valid_from"], r["valid_to"], r["months"]) for r in got.collect() if r["subscriberkey"] == key) == [
         ("Engaged", ends[0], ends[1], 2), ("Engaged", ends[3], ends[3], 1), ("Engaged", ends[5], ends[7], 3), ("Inactive", ends[2], ends[2], 1)]
+
+
+def made_up_extracts(spark):
+    """Sends with two jobs, opens under two keys, late events, unsubscribes and unreadable times."""
+    draw = random.Random(5)
+    day = lambda a, b: f"2022-{draw.randint(a, b):02d}-{draw.choice([1, 15, 28]):02d} {draw.choice(['00:00:00', '10:00:00'])}"
+    sends = [(draw.choice([f"k{i % 20}", f"k{i % 20}", None, "k3"]), i % 20, draw.randrange(6), day(1, 6) if i % 15 else "no time") for i in range(300)]
+    events = lambda n, late: [(draw.choice([f"k{s[1]}", "other", None]), s[1], s[2], day(1, late)) for s in draw.sample(sends, n)]
+    make = lambda rows: spark.createDataFrame(rows, f"subscriberkey string, {EVENT}")
+    bounces = make(events(60, 8)).withColumn("bouncecategory", F.when(F.col("subscriberid") % 2 == 0, "hard"))
+    jobs = spark.createDataFrame([(n % 5, "mail", f"subject {n}") for n in range(7)], "sendid long, emailname string, subject string")
+    return EmailExtracts(sends=make(sends), opens=make(events(200, 8)), clicks=make(events(60, 8)), bounces=bounces,
+                         unsubscribes=make(events(12, 8)), send_jobs=jobs)
+
+
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "skew_check_rows": 0}])
+def test_measures_of_each_month_end_are_those_of_that_day(spark, limits):
+    ex, ends = made_up_extracts(spark), lifecycle.month_ends("2022-02-01", "2022-08-31")
+    columns = ["subscriberkey", "ttl_delivered", "days_on_file", "days_since_last_sent", "days_since_last_open"]
+    got = lifetime_history(ex, ends, **limits).cache()
+    for end in ends:
+        fact = engagement_fact(ex, end).cache()
+        want = subscribers.lifetime_engagement(subscribers.subscriber_activity(fact, end, windows=())).select(*columns)
+        rows = sorted(map(tuple, want.collect()), key=str)
+        assert len(rows) > 10 and sorted(map(tuple, got.where(F.col("month_end") == end).select(*columns).collect()), key=str) == rows
+
+
+def test_more_month_ends_store_no_more_copies(spark, sf0001, scratch_dir):
+    def copies(end):
+        folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+        before = set(folder.iterdir()) if folder.exists() else set()
+        jobs.run_lifecycle_history(spark, sf0001, "2022-02-01", end, root=scratch_dir)
+        return len(set(folder.iterdir()) - before)
+
+    assert copies("2022-05-31") == copies("2022-02-28")
