@@ -162,10 +162,13 @@ def subject_test(sends: DataFrame, opens: DataFrame, send_jobs: DataFrame, as_of
     person, without drawing samples, so reruns agree.
     """
     subjects = send_jobs.groupBy("sendid").agg(F.min("subject").alias("subject")).where(F.col("subject").isNotNull())
-    opened = opens.where(event_time(opens) <= utc_instant(as_of)).select("subscriberid", "sendid").distinct().withColumn("opened", F.lit(1))
-    per_mail = mails(sends, as_of).groupBy("subscriberid", "sendid").agg(F.count(F.lit(1)).alias("mails"))
-    people = (per_mail.join(opened, ["subscriberid", "sendid"], "left").join(subjects, "sendid").groupBy("subject", "subscriberid")
-              .agg(F.sum("mails").alias("m"), F.sum(F.when(F.col("opened") == 1, F.col("mails")).otherwise(0)).alias("o")))
+    # Opens are rows without a send time, so mails meet them in one aggregation: a join would sort both in each task.
+    opened = (opens.where((event_time(opens) <= utc_instant(as_of)) & F.col("subscriberid").isNotNull())
+              .select("subscriberid", "sendid", F.lit(None).cast("timestamp").alias("t")))
+    per_mail = (mails(sends, as_of).union(opened).groupBy("subscriberid", "sendid")
+                .agg(F.count("t").alias("mails"), F.max(F.col("t").isNull()).alias("opened")).where(F.col("mails") > 0))
+    people = (per_mail.join(broadcast_if_small(subjects), "sendid").groupBy("subject", "subscriberid")
+              .agg(F.sum("mails").alias("m"), F.sum(F.when(F.col("opened"), F.col("mails")).otherwise(0)).alias("o")))
     m, o = F.col("m").cast("double"), F.col("o").cast("double")
     sums = people.groupBy("subject").agg(F.sum("m").alias("mails"), F.sum("o").alias("opened"), F.count(F.lit(1)).alias("people"),
                                          F.sum(o * o).alias("oo"), F.sum(o * m).alias("om"), F.sum(m * m).alias("mm"))

@@ -81,3 +81,16 @@ def test_overlap_counts_every_pair_in_blocks_of_campaigns(spark, monkeypatch):
         best = sorted(shared.items(), key=lambda x: (-x[1], x[0]))[:4]
         expected |= {(c, i, o, k, k * 100 / len(people)) for i, (o, k) in enumerate(best, 1)}
     assert len(found) == 120 and {tuple(r) for r in found} == expected
+
+
+def test_subject_test_joins_no_large_tables(spark):
+    sends = spark.createDataFrame([(1, 5, "2022-06-01 10:00:00"), (1, 5, "2022-06-02 10:00:00"), (2, 5, "2022-06-01 10:00:00"), (None, 5, "2022-06-01 10:00:00")], EVENT)
+    opens = spark.createDataFrame([(1, 5, "2022-06-03 10:00:00"), (1, 5, "2022-06-03 11:00:00"), (3, 5, "2022-06-03 10:00:00"), (None, 5, "2022-06-03 10:00:00")], EVENT)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = audience.subject_test(sends, opens, spark.createDataFrame([(5, "hello")], "sendid long, subject string"))
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert [(r["mails"], r["opened"], r["people"]) for r in got.collect()] == [(4, 2, 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
