@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from inboxlens.config import DEFAULT_AS_OF
 from inboxlens.plans.incremental import IncrementalEngagement, landed_rows
-from inboxlens.sources.extracts import BOUNCES, EVENT_TABLES
+from inboxlens.sources.extracts import BOUNCES, EVENT_TABLES, event_time
 
 _COMMON = [
     StructField("subscriberkey", StringType()),
@@ -83,8 +83,13 @@ def start_campaign_summary_stream(spark: SparkSession, landing_dir: str,
     refresher = IncrementalEngagement(spark, f"{state_dir.rstrip('/')}/tables", as_of)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        high = batch.agg(F.max("extracted_at").alias("m")).first()["m"]
-        refresher.apply_batch(int(batch_id) + 1, batch, send_jobs(), high)
+        # Each use of a micro-batch would read all its files and parse all its times again.
+        parsed = batch.withColumn("eventdate", event_time(batch)).persist()
+        try:
+            high = parsed.agg(F.max("extracted_at").alias("m")).first()["m"]
+            refresher.apply_batch(int(batch_id) + 1, parsed, send_jobs(), high)
+        finally:
+            parsed.unpersist()
 
     writer = (event_stream(spark, landing_dir, files_per_trigger).writeStream
               .foreachBatch(process)

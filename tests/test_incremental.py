@@ -207,3 +207,12 @@ def test_campaigns_that_start_while_the_stream_runs_get_names(spark, scratch_dir
     known = iter([jobs.where("sendid = 10"), jobs, jobs, jobs])
     named = run_campaign_summary_stream(spark, landing, lambda: next(known), os.path.join(scratch_dir, "state-named"))
     assert named.where("emailname is null").count() == 0
+
+
+def test_a_micro_batch_is_parsed_once_and_kept_while_in_use(spark, scratch_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(IncrementalEngagement, "apply_batch", lambda self, batch, rows, jobs, high: seen.append((rows.storageLevel.useMemory, dict(rows.dtypes)["eventdate"])))
+    landing = os.path.join(scratch_dir, "landing-kept")
+    spark.createDataFrame([("k", 1, 5, "2022-06-01 10:00:00")], "subscriberkey string, subscriberid long, sendid long, eventdate string").write.parquet(f"{landing}/email_sends")
+    run_campaign_summary_stream(spark, landing, lambda: spark.createDataFrame([(5, "mail", "hello")], "sendid long, emailname string, subject string"), os.path.join(scratch_dir, "state-kept"))
+    assert seen == [(True, "timestamp")]
