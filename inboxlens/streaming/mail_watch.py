@@ -1,25 +1,23 @@
 """What happens to each mail soon after it is sent, kept current while rows keep arriving.
 
-Sends and one kind of event (opens or bounces) arrive as files. Each micro-batch adds to
-three stored tables, each a folder per batch:
-
-* ``mails``: distinct (subscriberid, sendid, send time) that no earlier batch had;
-* ``events``: the events of the batch;
-* ``firsts``: for mails that an event follows within the time allowed, the first such event.
-
-A mail and its event meet in the batch in which the later of them lands, however late: new
-mails look through the stored events, new events through the stored mails. The batch is the
-small side of both joins, and files keep their rows in order of time, so stored rows outside
-the batch's reach are skipped. Nothing stored is ever rewritten. A batch that is repeated
-after a stop replaces what it left, and reads earlier batches only, so it neither loses nor
-repeats anything.
+Sends and one kind of event (opens or bounces) arrive as files. Each micro-batch adds its
+rows to two stored tables, a folder per batch each:
+
+* ``mails``: subscriberid, sendid and send time;
+* ``events``: subscriberid, sendid and time of the events.
+
+A batch reads nothing that is stored and stores each row once, so its time depends on its own
+size only. Mails and events meet when a result is read, so it doesn't matter which of them
+landed first, or how late. Files keep their rows in order of time, so a result that needs a
+stretch of time skips the rest. A batch that is repeated after a stop replaces what it left,
+so it neither loses nor repeats anything.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inboxlens.config import DEFAULT_AS_OF
@@ -32,9 +30,9 @@ MAIL = ["subscriberid", "sendid", "t"]
 _TABLES = {
     "mails": "subscriberid bigint, sendid bigint, t timestamp, _batch bigint",
     "events": "subscriberid bigint, sendid bigint, at timestamp, _batch bigint",
-    "firsts": "subscriberid bigint, sendid bigint, t timestamp, first timestamp, _batch bigint",
     "warnings": "sendid bigint, hour timestamp, mails bigint, bounced bigint, bounce_rate double, _batch bigint",
 }
+_TIMES = {"mails": "t", "events": "at"}
 
 
 class MailWatch:
@@ -45,57 +43,52 @@ class MailWatch:
         self.spark, self.state_dir, self.event_table = spark, state_dir.rstrip("/"), event_table
         self.within, self.max_delay_hours = dt.timedelta(hours=hours), max_delay_hours
 
-    def stored(self, name: str, before: int | None = None) -> DataFrame:
-        """A stored table, or what batches before the given one stored of it."""
+    def rows(self, name: str) -> DataFrame:
+        """What all batches stored of a table, a mail as often as it landed."""
         path = f"{self.state_dir}/{name}"
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
             return self.spark.createDataFrame([], _TABLES[name])
         rows = self.spark.read.schema(_TABLES[name]).parquet(path)
+        return rows.where(F.col(_TIMES[name]).isNotNull()) if name in _TIMES else rows
+
+    def stored(self, name: str, before: int | None = None) -> DataFrame:
+        """A stored table, or what batches before the given one stored of it. Each mail is there
+        once, with the batch that brought it first."""
+        rows = self.rows(name)
+        if name == "mails":
+            rows = rows.groupBy(*MAIL).agg(F.min("_batch").alias("_batch"))
         return rows if before is None else rows.where(F.col("_batch") < before)
 
-    def write(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        path = f"{self.state_dir}/{name}/_batch={batch_id}"
-        rows.write.mode("overwrite").parquet(path)
-        schema = ", ".join(c for c in _TABLES[name].split(", ") if not c.startswith("_batch"))
-        return self.spark.read.schema(schema).parquet(path)
+    def write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.state_dir}/{name}/_batch={batch_id}")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with ``table_name``, ids, ``eventdate`` and ``extracted_at``."""
-        parsed = batch.select("table_name", "subscriberid", "sendid", parse_event_time("eventdate").alias("t"), "extracted_at").persist()
-        try:
-            self._add(parsed.where(F.col("t").isNotNull()), batch_id)
-        finally:
-            parsed.unpersist()
-
-    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        # Rows to leave out are stored without a time and dropped when read: a filter on the
+        # parsed time would make Spark parse every row twice.
+        timed = batch.select("table_name", "subscriberid", "sendid", parse_event_time("eventdate").alias("t"), "extracted_at")
         if self.max_delay_hours is not None:
-            rows = rows.where(F.col("extracted_at") <= F.col("t") + F.lit(dt.timedelta(hours=self.max_delay_hours)))
-        sent = rows.where(F.col("table_name") == SENDS).select(*MAIL)
-        event = rows.where(F.col("table_name") == self.event_table).select("subscriberid", "sendid", F.col("t").alias("at")).distinct()
-        events = self.write(event.sortWithinPartitions("at"), "events", batch_id)
-        span = sent.agg(F.min("t"), F.max("t")).first()
-        known = self.stored("mails", batch_id).where(F.col("t").between(*span)).select(*MAIL) if span[0] else self.stored("mails", batch_id).select(*MAIL)
-        mails = self.write(sent.distinct().join(known, MAIL, "left_anti").sortWithinPartitions("t"), "mails", batch_id)
-
-        def meet(mails: DataFrame, events: DataFrame) -> DataFrame:
-            return (mails.join(events, ["subscriberid", "sendid"])
-                    .where(F.col("at").between(F.col("t"), F.col("t") + F.lit(self.within))).select(*MAIL, "at"))
-
-        found = meet(mails, events)
-        if span[0]:
-            earlier = self.stored("events", batch_id).where(F.col("at").between(span[0], span[1] + self.within)).drop("_batch")
-            found = found.union(meet(broadcast_if_small(mails), earlier))
-        reach = events.agg(F.min("at"), F.max("at")).first()
-        if reach[0]:
-            earlier = self.stored("mails", batch_id).where(F.col("t").between(reach[0] - self.within, reach[1])).drop("_batch")
-            found = found.union(meet(earlier, broadcast_if_small(events)))
-        self.write(found.groupBy(*MAIL).agg(F.min("at").alias("first")), "firsts", batch_id)
-
-    def mails_with_first(self, mails: DataFrame) -> DataFrame:
-        """The given stored mails with their first event so far, null if there is none."""
-        firsts = self.stored("firsts").groupBy(*MAIL).agg(F.min("first").alias("first"))
-        return mails.select(*MAIL).join(firsts, MAIL, "left")
+            in_time = F.col("extracted_at") <= F.col("t") + F.lit(dt.timedelta(hours=self.max_delay_hours))
+            timed = timed.withColumn("t", F.when(in_time, F.col("t")))
+        for name, table in (("mails", SENDS), ("events", self.event_table)):
+            rows = timed.where(F.col("table_name") == table).select("subscriberid", "sendid", F.col("t").alias(_TIMES[name]))
+            self.write(rows.sortWithinPartitions(_TIMES[name]), name, batch_id)
+
+    def with_first(self, mails: DataFrame, events: DataFrame) -> DataFrame:
+        """Each of the given mails once, with the first of the given events that follows it within
+        the time allowed, null if there is none.
+
+        Both are read together from the latest to the earliest, each mail taking the event seen
+        last. Joining them would pair all of a person's mails and events of a campaign, which are
+        many where it sends every day."""
+        both = mails.select(*MAIL, F.lit(None).cast("timestamp").alias("at")).union(events.select("subscriberid", "sendid", "at", "at"))
+        # An event at the very time of the mail follows it.
+        so_far = (Window.partitionBy("subscriberid", "sendid").orderBy(F.desc("t"), F.asc_nulls_last("at"))
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        follows = F.col("subscriberid").isNotNull() & F.col("sendid").isNotNull() & (F.col("next") <= F.col("t") + F.lit(self.within))
+        return (both.withColumn("next", F.last("at", ignorenulls=True).over(so_far)).where(F.col("at").isNull())
+                .select(*MAIL, F.when(follows, F.col("next")).alias("first")).distinct())
 
 
 def start(watch: MailWatch, landing_dir: str, after_batch=None, available_now: bool = False,
@@ -120,8 +113,10 @@ def open_watch(spark: SparkSession, state_dir: str, days: int = 7) -> MailWatch:
 def open_latency(watch: MailWatch, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mails whose days were over at ``as_of`` with their first open in that time, null for
     those to send again. It can be read at any time; opens that land later correct it."""
-    over = watch.stored("mails").where(F.col("t") + F.lit(watch.within) <= utc_instant(as_of))
-    return watch.mails_with_first(over).select("subscriberid", "sendid", F.col("t").alias("send_time"), F.col("first").alias("first_open_time"))
+    end = utc_instant(as_of)
+    mails = watch.rows("mails").where(F.col("t") <= end - F.lit(watch.within))
+    opens = watch.rows("events").where(F.col("at") <= end)
+    return watch.with_first(mails, opens).select("subscriberid", "sendid", F.col("t").alias("send_time"), F.col("first").alias("first_open_time"))
 
 
 def run_open_latency_stream(spark: SparkSession, landing_dir: str, state_dir: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
@@ -133,9 +128,9 @@ def run_open_latency_stream(spark: SparkSession, landing_dir: str, state_dir: st
 
 # -- bounces: which campaigns to stop -------------------------------------------------
 
-def hour_sent() -> F.Column:
-    """The UTC clock hour of a mail's send time."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds("t") / 3600) * 3600)
+def clock_hour(time: F.Column) -> F.Column:
+    """The UTC clock hour of a time."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
 
 
 class BounceAlerts:
@@ -149,12 +144,14 @@ class BounceAlerts:
     def alerts(self, among: DataFrame | None = None) -> DataFrame:
         """The first hour of each campaign that passes the limit, by all rows so far; with
         ``among``, the first of those (sendid, hour) pairs."""
-        mails = self.watch.stored("mails")
+        mails, bounces = self.watch.rows("mails"), self.watch.rows("events")
         if among is not None:
-            span = among.agg(F.min("hour"), F.max("hour") + F.expr("INTERVAL 1 HOUR")).first()
-            mails = (mails.where(F.col("t").between(*span) if span[0] else F.lit(False)).withColumn("hour", hour_sent())
+            start, end = among.agg(F.min("hour"), F.max("hour") + F.expr("INTERVAL 1 HOUR")).first()
+            inside = F.col("t").between(start, end) if start else F.lit(False)
+            mails = (mails.where(inside).withColumn("hour", clock_hour(F.col("t")))
                      .join(broadcast_if_small(among), ["sendid", "hour"], "left_semi"))
-        hours = (self.watch.mails_with_first(mails).groupBy("sendid", hour_sent().alias("hour"))
+            bounces = bounces.where(F.col("at").between(start, end + self.watch.within) if start else F.lit(False))
+        hours = (self.watch.with_first(mails, bounces).groupBy("sendid", clock_hour(F.col("t")).alias("hour"))
                  .agg(F.count(F.lit(1)).alias("mails"), F.count("first").alias("bounced"))
                  .withColumn("bounce_rate", F.col("bounced") * 100 / F.col("mails"))
                  .where((F.col("mails") >= self.min_mails) & (F.col("bounce_rate") > self.limit)))
@@ -163,10 +160,13 @@ class BounceAlerts:
 
     def warn(self, batch_id: int) -> None:
         """Store warnings for the campaigns that this batch took over the limit. Only hours in
-        which it has new mails or bounces can have passed it, so no others are counted again."""
-        new = [self.watch.stored(name).where(F.col("_batch") == batch_id).select("sendid", hour_sent().alias("hour")) for name in ("mails", "firsts")]
+        which it has new mails, or that its bounces may follow, can have passed it, so no others
+        are counted again."""
+        mails, bounces = (self.watch.rows(name).where(F.col("_batch") == batch_id) for name in ("mails", "events"))
+        reach = F.sequence(clock_hour(F.col("at") - F.lit(self.watch.within)), clock_hour(F.col("at")), F.expr("INTERVAL 1 HOUR"))
+        hours = mails.select("sendid", clock_hour(F.col("t")).alias("hour")).union(bounces.select("sendid", F.explode(reach)))
         warned = self.watch.stored("warnings", batch_id).select("sendid")
-        self.watch.write(self.alerts(new[0].union(new[1]).distinct().join(warned, "sendid", "left_anti")), "warnings", batch_id)
+        self.watch.write(self.alerts(hours.distinct().join(warned, "sendid", "left_anti")), "warnings", batch_id)
 
     def warnings(self) -> DataFrame:
         """All warnings given, with the numbers as they were then."""

@@ -88,3 +88,16 @@ def test_first_opens_take_small_files_in_together(spark, tmp_path):
         land(spark, landing, [row("sends", i, c, 0) for i in range(5)])
     assert W.run_open_latency_stream(spark, landing, state).count() == 15
     assert [r[0] for r in W.open_watch(spark, state).stored("mails").select("_batch").distinct().collect()] == [0]
+
+
+def test_a_batch_reads_nothing_that_is_stored(spark, tmp_path, monkeypatch):
+    watch = W.open_watch(spark, str(tmp_path))
+    watch.add(spark.createDataFrame([row("opens", 1, 10, 5), row("sends", 2, 10, 0), row("sends", None, 10, 0)], ROW), 0)
+
+    def read(*_):
+        raise AssertionError("a batch reads stored rows")
+    with monkeypatch.context() as patch:
+        for name in ("stored", "rows"):
+            patch.setattr(W.MailWatch, name, read, raising=False)
+        watch.add(spark.createDataFrame([row("sends", 1, 10, h) for h in (0, 5, 6)] + [row("opens", 2, 10, 9), row("opens", None, 10, 1)], ROW), 1)
+    assert latency(watch) == {(1, 10, 0): 5, (1, 10, 5): 5, (1, 10, 6): None, (2, 10, 0): 9, (None, 10, 0): None}
