@@ -9,8 +9,8 @@ only once. Each batch
 3. records the batch: its high mark, its send jobs and the parts that are live now.
 
 A batch reads no history but the parts it merges. The fact and the summary are put
-together from the live parts when they are read. Parts are ordered by send id, so a
-filter on ``sendid`` reads only that campaign's share of them.
+together from the live parts when they are read. Each file of a part is ordered by send id,
+so a filter on ``sendid`` reads only that campaign's share of it.
 
 Events keep the first as-of date that counts them. The same parts therefore serve any
 as-of date, earlier or later, and give what a full rebuild at that date gives.
@@ -62,6 +62,9 @@ _PERSON = "subscriberkey string, subscriberid bigint, sendid bigint"
 SENDS_SCHEMA = f"{_PERSON}, eventdate timestamp"
 EVENTS_SCHEMA = (f"table_name string, {_PERSON}, bouncecategory string, counts_from date, events bigint, "
                  "first_time timestamp, last_time timestamp, bouncereason string")
+# Events of a part are rolled up per these columns. The reason of a bounce is one of them, as
+# Spark sorts all rows to find the greatest of several texts, but not to group by a text.
+PART_KEYS = ["table_name", *ROLLUP_KEYS, "bouncecategory", "bouncereason", "counts_from"]
 JOBS_SCHEMA = "sendid bigint, emailname string, subject string"
 RECORD_SCHEMA = ("batch_id bigint, high_mark timestamp, send_jobs string, "
                  "parts array<struct<folder: string, level: int>>")
@@ -70,12 +73,7 @@ RECORD_SCHEMA = ("batch_id bigint, high_mark timestamp, send_jobs string, "
 def _merge(events: DataFrame, *keys: str) -> DataFrame:
     """Rolled-up events with one row per ``keys``."""
     return events.groupBy(*keys).agg(F.sum("events").alias("events"), F.min("first_time").alias("first_time"),
-                                     F.max("last_time").alias("last_time"), F.max("bouncereason").alias("bouncereason"))
-
-
-def _grouped(df: DataFrame, *columns: str) -> DataFrame:
-    """Rows with equal values together in files of even size, a very large group in several."""
-    return df.hint("rebalance", *columns).sortWithinPartitions(*columns)
+                                     F.max("last_time").alias("last_time"))
 
 
 class IncrementalEngagement:
@@ -130,8 +128,8 @@ class IncrementalEngagement:
 
     def _write_part(self, batch_id: int, sends: DataFrame, events: DataFrame) -> str:
         folder = f"{batch_id:012d}-{uuid.uuid4().hex}"
-        _grouped(sends, "sendid").write.parquet(f"{self.state_dir}/parts/{folder}/sends")
-        _grouped(events, "table_name", "sendid").write.parquet(f"{self.state_dir}/parts/{folder}/events")
+        sends.sortWithinPartitions("sendid").write.parquet(f"{self.state_dir}/parts/{folder}/sends")
+        events.sortWithinPartitions("table_name", "sendid").write.parquet(f"{self.state_dir}/parts/{folder}/events")
         return folder
 
     def _merge_due(self, parts: list[tuple[str, int]]) -> tuple[list[str], int]:
@@ -153,18 +151,18 @@ class IncrementalEngagement:
         before = self._record(batch_id)
         parts = [] if before is None else [(p["folder"], p["level"]) for p in before["parts"]]
 
-        timed = new_rows.withColumn("eventdate", event_time(new_rows)).where(F.col("eventdate").isNotNull())
+        # Rows whose time does not parse are dropped from events after counting and from sends when
+        # read: a filter on the parsed time would make Spark parse every row twice.
+        timed = new_rows.withColumn("eventdate", event_time(new_rows))
         sends = timed.where(F.col("table_name") == SENDS).select(*ROLLUP_KEYS, "eventdate")
-        events = (timed.where(F.col("table_name") != SENDS)
-                  .groupBy("table_name", *ROLLUP_KEYS, "bouncecategory", day_counted("eventdate").alias("counts_from"))
-                  .agg(F.count("eventdate").alias("events"), F.min("eventdate").alias("first_time"),
-                       F.max("eventdate").alias("last_time"), F.max("bouncereason").alias("bouncereason")))
+        events = (timed.where(F.col("table_name") != SENDS).withColumn("counts_from", day_counted("eventdate")).groupBy(*PART_KEYS)
+                  .agg(F.count("eventdate").alias("events"), F.min("eventdate").alias("first_time"), F.max("eventdate").alias("last_time"))
+                  .where(F.col("events") > 0))
         parts.append((self._write_part(batch_id, sends, events), 0))
 
         due, level = self._merge_due(parts)
         if due:
-            merged = _merge(self._read("events", EVENTS_SCHEMA, due),
-                            "table_name", *ROLLUP_KEYS, "bouncecategory", "counts_from")
+            merged = _merge(self._read("events", EVENTS_SCHEMA, due), *PART_KEYS)
             folder = self._write_part(batch_id, self._read("sends", SENDS_SCHEMA, due), merged)
             parts = [p for p in parts if p[0] not in due] + [(folder, level)]
 

@@ -216,3 +216,18 @@ def test_a_micro_batch_is_parsed_once_and_kept_while_in_use(spark, scratch_dir,
     spark.createDataFrame([("k", 1, 5, "2022-06-01 10:00:00")], "subscriberkey string, subscriberid long, sendid long, eventdate string").write.parquet(f"{landing}/email_sends")
     run_campaign_summary_stream(spark, landing, lambda: spark.createDataFrame([(5, "mail", "hello")], "sendid long, emailname string, subject string"), os.path.join(scratch_dir, "state-kept"))
     assert seen == [(True, "timestamp")]
+
+
+def test_a_batch_is_rolled_up_without_sorting_or_parsing_twice(spark, scratch_dir, monkeypatch):
+    t, jobs = tables(spark)
+    plans = []
+    write = IncrementalEngagement._write_part
+
+    def seen(self, batch, *frames):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in frames)
+        return write(self, batch, *frames)
+    monkeypatch.setattr(IncrementalEngagement, "_write_part", seen)
+    IncrementalEngagement(spark, os.path.join(scratch_dir, "plans")).refresh(t, jobs, day(200))
+    assert len(plans) == 2 and all("RLIKE" in p for p in plans)
+    assert not any("SortAggregate" in p for p in plans)
+    assert not [line for p in plans for line in p.splitlines() if "Filter" in line and "RLIKE" in line]
